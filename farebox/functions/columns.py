@@ -122,8 +122,14 @@ def surrogate_key(*cols: ColumnLike) -> Column:
 
 
 def hash_key(*cols: ColumnLike, separator: str = "||") -> Column:
-    """64-bit hash of the values joined by ``separator``; NULL values are skipped."""
-    return F.xxhash64(F.concat_ws(separator, *[_col(c).cast("string") for c in cols]))
+    """64-bit key of the values joined by ``separator``; NULL values are skipped.
+
+    The key is the first 60 bits of the MD5 of that text, read as a
+    ``bigint``: equal values give equal keys, and other SQL engines can
+    compute the same number from the same text.
+    """
+    text = F.concat_ws(separator, *[_col(c).cast("string") for c in cols])
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
 
 
 def vendor_name(c: ColumnLike) -> Column:
