@@ -421,3 +421,29 @@ def refresh_fact_trips(spark: SparkSession, root: str) -> DataFrame:
     return wh.read_fact(spark, path).select(
         "trip_id", "vendor_id", "service_type", "pickup_location_id", "pickup_datetime", "dropoff_datetime",
         "trip_duration_minutes", "total_amount", "payment_type", "payment_type_description")
+
+
+MERGE_UPSERT_TRIPS_SQL = f"""
+SELECT trip_id, service_type, pickup_datetime, total_amount FROM ({FACT_TRIPS_SQL}) f
+WHERE pickup_datetime < TIMESTAMP '2022-01-01'
+"""
+
+APPEND_NEW_COLUMNS_SQL = f"""
+SELECT trip_id, pickup_datetime,
+       CASE WHEN pickup_datetime >= TIMESTAMP '2021-01-01' THEN payment_type_description END
+         AS payment_type_description
+FROM ({FACT_TRIPS_SQL}) f
+"""
+
+NEW_TRIPS_SINCE_HIGH_WATER_SQL = f"""
+WITH c AS ({CONFORMED_TRIPS_SQL})
+SELECT trip_id, service_type, pickup_datetime FROM c
+WHERE pickup_datetime > coalesce((SELECT max(pickup_datetime) FROM c WHERE pickup_datetime < TIMESTAMP '2021-01-01'),
+                                 TIMESTAMP '0001-01-01')
+"""
+
+REFRESH_FACT_TRIPS_SQL = f"""
+SELECT trip_id, vendor_id, service_type, pickup_location_id, pickup_datetime, dropoff_datetime,
+       trip_duration_minutes, total_amount, payment_type, payment_type_description
+FROM ({FACT_TRIPS_SQL}) f
+"""

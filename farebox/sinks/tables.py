@@ -22,9 +22,14 @@ from farebox.operators.filters import filter_time_range, time_literal
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table folder; files written before a column was added read NULL for it."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+def read_parquet_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
+    """Read a table folder.
+
+    With ``merge_schema`` (the default) files written before a column was
+    added read NULL for it; tables whose layout never changes can skip the
+    footer scan that this needs.
+    """
+    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
