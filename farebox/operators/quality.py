@@ -103,7 +103,8 @@ def check_non_negative(df: DataFrame, columns: Sequence[str], check: str = "non_
 
 def any_negative(columns: Sequence[str]) -> Column:
     """True when at least one non-NULL value among ``columns`` is below 0."""
-    return F.least(*[F.col(c) for c in columns]) < 0
+    cols = [F.col(c) for c in columns]
+    return (F.least(*cols) if len(cols) > 1 else cols[0]) < 0
 
 
 def trip_check_counts(df: DataFrame, pickup: str, dropoff: str, amounts: Sequence[str],

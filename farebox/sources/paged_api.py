@@ -7,9 +7,9 @@ Two ways in:
 
 * :class:`PagedJsonDataSource` (format ``paged_json``) fetches pages over
   HTTP (or any URL scheme ``urllib`` opens).  The last page is found on the
-  driver with O(log n) probes, by doubling and then bisection, which
-  assumes pages are numbered without gaps; page ranges are then fetched in
-  parallel by the executors.
+  driver with O(log n) probes, by doubling and then bisection; page ranges
+  are then fetched in parallel by the executors, and the stop rule below
+  still cuts the result at the first missing or empty page.
 * :func:`readable_pages` applies the same stop rule to pages already stored
   as a ``(page_number, body)`` table, with joins instead of probes.
 
@@ -149,9 +149,11 @@ class _PagedJsonReader(DataSourceReader):
                 for p in range(self.first, last + 1, self.per_partition)]
 
     def read(self, partition: _PageRange) -> Iterator[tuple]:
+        # Empty pages are returned too: the stop rule is applied afterwards,
+        # in case a page inside the probed range turns out empty or missing.
         for page in range(partition.first, partition.last + 1):
             body = _fetch(self.url, page, self.timeout)
-            if _has_rows(body):
+            if body is not None:
                 yield (page, body)
 
 
@@ -179,4 +181,4 @@ def read_paged_api(spark, url_template: str, **options) -> DataFrame:
     reader = spark.read.format("paged_json").option("url", url_template)
     for k, v in options.items():
         reader = reader.option(k, str(v))
-    return parse_trip_pages(reader.load())
+    return parse_trip_pages(readable_pages(reader.load()))
