@@ -13,12 +13,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     Trip times are wall-clock values without a zone; stream windows need a
     zoned event time, so the session zone is pinned to UTC to make the round
     trip exact.  Adaptive execution stays on so that shuffle partitions are
-    coalesced and skewed joins are split at run time.
+    coalesced and skewed joins are split at run time.  Partition folders are
+    listed by about one task per core.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # List partition folders with about one task per core rather than one
+    # task per folder: day-partitioned tables have thousands of folders.
+    cores = max(8, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
     return spark
 
 

@@ -170,19 +170,17 @@ def replace_interval(spark: SparkSession, path: str, source: DataFrame, ts_col:
 
 
 def merge_insert_only(spark: SparkSession, path: str, source: DataFrame, key: str,
-                      partition_by: Sequence[str] = ()) -> int | None:
+                      partition_by: Sequence[str] = ()) -> None:
     """Append the source rows whose ``key`` is absent from the table; never update.
 
-    Copies of one key inside the source are all inserted.  The rows to add
-    are checkpointed before the append so the plan does not read the files
-    it adds to.
+    Copies of one key inside the source are all inserted.  An append stages
+    its files and commits them when the job ends, so the plan may read the
+    table it appends to.
     """
     if table_exists(spark, path):
         existing = read_parquet_table(spark, path).select(key).distinct()
         source = source.join(existing, key, "left_anti")
-    new_rows = source.checkpoint(eager=True)
-    append_table(new_rows, path, partition_by)
-    return None
+    append_table(source, path, partition_by)
 
 
 def append_new_columns(spark: SparkSession, path: str, source: DataFrame,
