@@ -447,3 +447,37 @@ SELECT trip_id, vendor_id, service_type, pickup_location_id, pickup_datetime, dr
        trip_duration_minutes, total_amount, payment_type, payment_type_description
 FROM ({FACT_TRIPS_SQL}) f
 """
+
+
+COUNT_MART_ROWS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS rows FROM ({MONTHLY_ZONE_REVENUE_SQL}) m
+"""
+
+
+def count_mart_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rows of the revenue mart (one per zone name, month and service)."""
+    start(spark)
+    return _stored_mart(spark, root).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def model_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared data test of every warehouse model, one row per test.
+
+    Staged layouts, conformed trips, both dimensions, the fact and the mart;
+    the conformed trips and fact are stored once and tested from storage.
+    """
+    start(spark)
+    green = staging.stage_green(load(spark, root, t.GREEN))
+    yellow = staging.stage_yellow(load(spark, root, t.YELLOW))
+    fhv = staging.stage_fhv(load(spark, root, t.FHV))
+    conformed = spark.read.parquet(_conformed_path(spark, root))
+    zone_dim = lookups.dim_zones(load(spark, root, t.ZONES))
+    fact = wh.fact_trips(conformed, load(spark, root, t.ZONES))
+    path = f"{work_dir(spark, 'model_tests')}/fact_trips"
+    replace_table(fact, path)
+    fact = spark.read.parquet(path)
+    return (wh.staging_tests(green, yellow, fhv)
+            .unionByName(wh.conformed_tests(conformed))
+            .unionByName(wh.dimension_tests(zone_dim, wh.dim_vendors(fact)))
+            .unionByName(wh.fact_tests(fact, zone_dim))
+            .unionByName(wh.mart_tests(wh.monthly_zone_revenue(fact))))

@@ -123,6 +123,38 @@ def mart_tests(mart: DataFrame) -> DataFrame:
     return _union(parts).select(F.lit("monthly_zone_revenue").alias("model"), "*")
 
 
+def staging_tests(green: DataFrame, yellow: DataFrame, fhv: DataFrame) -> DataFrame:
+    """Declared not-null tests of the three staged layouts."""
+    parts = [
+        not_null_counts(green, ["vendor_id", "pickup_datetime"]).select(F.lit("stage_green_trips").alias("model"), "*"),
+        not_null_counts(yellow, ["vendor_id", "pickup_datetime"]).select(F.lit("stage_yellow_trips").alias("model"), "*"),
+        not_null_counts(fhv, ["dispatching_base_num", "affiliated_base_number", "pickup_datetime"])
+        .select(F.lit("stage_fhv_trips").alias("model"), "*"),
+    ]
+    return _union(parts)
+
+
+def conformed_tests(conformed: DataFrame) -> DataFrame:
+    """Declared tests of the conformed trips."""
+    parts = [
+        not_null_counts(conformed, ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]),
+        check_unique(conformed, "trip_id"),
+        check_accepted_values(conformed, "service_type", SERVICES),
+    ]
+    return _union(parts).select(F.lit("conformed_trips").alias("model"), "*")
+
+
+def dimension_tests(zone_dim: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Declared key tests of the zone and vendor dimensions."""
+    parts = [
+        not_null_counts(zone_dim, ["location_id"]).unionByName(check_unique(zone_dim, "location_id"))
+        .select(F.lit("dim_zones").alias("model"), "*"),
+        not_null_counts(vendors, ["vendor_id"]).unionByName(check_unique(vendors, "vendor_id"))
+        .select(F.lit("dim_vendors").alias("model"), "*"),
+    ]
+    return _union(parts)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
