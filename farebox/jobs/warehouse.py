@@ -393,7 +393,8 @@ def merge_upsert_trips(spark: SparkSession, root: str) -> DataFrame:
     replace_table(target.withColumn(wh.FACT_PARTITION, part), target_path, [wh.FACT_PARTITION])
     source = fact.where((F.col("pickup_datetime") >= F.lit("2021-06-01").cast("timestamp_ntz"))
                         & (F.col("pickup_datetime") < F.lit("2022-01-01").cast("timestamp_ntz")))
-    merge_upsert(spark, target_path, source.withColumn(wh.FACT_PARTITION, part), ["trip_id"], wh.FACT_PARTITION)
+    merge_upsert(spark, target_path, source.withColumn(wh.FACT_PARTITION, part), ["trip_id"], wh.FACT_PARTITION,
+                 partition_follows_key=True)
     return read_parquet_table(spark, target_path).select("trip_id", "service_type", "pickup_datetime", "total_amount")
 
 

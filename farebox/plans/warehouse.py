@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import boundary_diff, surrogate_key, vendor_name
 from farebox.operators.dedupe import dedupe_first
-from farebox.operators.filters import filter_after_high_water, time_literal
+from farebox.operators.filters import time_literal
 from farebox.operators.lookups import add_zone_roles, dim_zones, join_payment_lookup
 from farebox.operators.quality import (
     DataQualityError,
@@ -27,7 +27,7 @@ from farebox.operators.quality import (
 )
 from farebox.operators.staging import stage_fhv, stage_green, stage_yellow, union_services
 from farebox.schemas import FACT_TRIPS, STAGED_GREEN_COLUMNS, TRIP_KEY
-from farebox.sinks.tables import merge_upsert, read_parquet_table, replace_table, table_exists
+from farebox.sinks.tables import high_water_mark, merge_upsert, read_parquet_table, replace_table, table_exists
 
 CONFORMED_COLUMNS = ["trip_id", "vendor_id", "service_type", *[c for c in STAGED_GREEN_COLUMNS if c != "vendor_id"],
                      "payment_type_description"]
@@ -244,7 +244,8 @@ def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zon
     An absent or empty table gets a full build.  Otherwise only conformed
     trips picked up strictly after the table's latest pickup are built and
     merged on ``trip_id`` (matches replaced, others inserted), rewriting only
-    the months they fall in.  ``look_back`` (e.g. ``"3 days"``) widens the
+    the months they fall in.  The mark is read from the newest month
+    partition, not from the whole table.  ``look_back`` (e.g. ``"3 days"``) widens the
     mark to catch late rows; the default keeps the strict rule.  The fact
     contract is checked before every write.
     """
@@ -256,17 +257,17 @@ def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zon
         assert_contract(fact, FACT_TRIPS, "fact_trips")
         replace_table(_with_partition(fact), path, [FACT_PARTITION])
         return
+    mark = high_water_mark(spark, path, "pickup_datetime", FACT_PARTITION)
     source = conformed
-    if look_back:
-        mark = existing.agg(F.max("pickup_datetime")).collect()[0][0]
-        if mark is not None:
-            source = conformed.where(F.col("pickup_datetime") > time_literal(mark)
-                                     - F.expr(f"INTERVAL {look_back}"))
-    else:
-        source = filter_after_high_water(conformed, existing, "pickup_datetime")
+    if mark is not None:
+        bound = time_literal(mark)
+        if look_back:
+            bound = bound - F.expr(f"INTERVAL {look_back}")
+        source = conformed.where(F.col("pickup_datetime") > bound)
     fact = fact_trips(source, zones)
     assert_contract(fact, FACT_TRIPS, "fact_trips")
-    merge_upsert(spark, path, _with_partition(fact), ["trip_id"], FACT_PARTITION)
+    # trip_id is a key of (vendor, pickup, location, service), so a trip never changes month.
+    merge_upsert(spark, path, _with_partition(fact), ["trip_id"], FACT_PARTITION, partition_follows_key=True)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

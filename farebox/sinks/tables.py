@@ -111,23 +111,27 @@ def _distinct_values(df: DataFrame, column: str) -> list:
 
 
 def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
-                 partition_col: str) -> None:
+                 partition_col: str, partition_follows_key: bool = False, merge_schema: bool = True) -> None:
     """Upsert ``source`` into a partitioned table on ``keys``.
 
     Each source row replaces the target row with its key or is inserted;
     other target rows stay.  Only partitions that receive a source row, or
-    that hold a row whose key moves, are rewritten.  New source columns are
-    added to the table (old rows read NULL); none is dropped.  Merging the
-    same source again changes nothing.
+    that hold a row whose key moves, are rewritten.  When the partition is a
+    function of the key (``partition_follows_key``), no key can move and the
+    target is read only in the partitions the source touches.  New source
+    columns are added to the table (old rows read NULL); none is dropped.
+    Merging the same source again changes nothing.
     """
     keys = list(keys)
     if not table_exists(spark, path):
         replace_table(source, path, [partition_col])
         return
-    target = read_parquet_table(spark, path)
+    target = read_parquet_table(spark, path, merge_schema)
     src_keys = source.select(*keys).distinct()
-    moved = target.join(src_keys, keys, "left_semi").select(partition_col)
-    affected = _distinct_values(source.select(partition_col).unionByName(moved), partition_col)
+    touched = source.select(partition_col)
+    if not partition_follows_key:
+        touched = touched.unionByName(target.join(src_keys, keys, "left_semi").select(partition_col))
+    affected = _distinct_values(touched, partition_col)
     if not affected:
         return
     in_affected = _in_values(F.col(partition_col), affected)
@@ -136,6 +140,34 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequen
     _overwrite_partitions(spark, content, path, partition_col, affected)
 
 
+def partition_values(spark: SparkSession, path: str, partition_col: str) -> list[str]:
+    """Values of a partition column, from the folder listing alone (no data is read)."""
+    if not table_exists(spark, path):
+        return []
+    prefix = f"{partition_col}="
+    found = set()
+    for f in spark.read.parquet(path).inputFiles():
+        for part in f.split("/"):
+            if part.startswith(prefix):
+                found.add(part[len(prefix):])
+    return sorted(found)
+
+
+def high_water_mark(spark: SparkSession, path: str, ts_col: str, partition_col: str):
+    """Latest ``ts_col`` of a table partitioned by a floor of it (a day or month of ``ts_col``).
+
+    Partitions are tried from the newest down, so usually only the newest
+    partition is read instead of the whole column.  ``None`` for an empty table.
+    """
+    values = [v for v in partition_values(spark, path, partition_col) if v != HIVE_NULL_PARTITION]
+    table = read_parquet_table(spark, path, merge_schema=False)
+    for v in sorted(values, reverse=True):
+        mark = table.where(F.col(partition_col) == F.lit(v).cast("date")).agg(F.max(ts_col)).collect()[0][0]
+        if mark is not None:
+            return mark
+    return None
+
+
 def _in_values(col: Column, values: list) -> Column:
     non_null = [v for v in values if v is not None]
     cond = col.isin(non_null) if non_null else F.lit(False)
@@ -144,19 +176,31 @@ def _in_values(col: Column, values: list) -> Column:
     return cond
 
 
+def _floor(value, grain: str):
+    import datetime as dt
+    d = dt.date.fromisoformat(str(value)[:10])
+    return d.replace(day=1) if grain == "month" else d
+
+
 def replace_interval(spark: SparkSession, path: str, source: DataFrame, ts_col: str, start, end,
-                     partition_col: str) -> None:
+                     partition_col: str, partition_grain: str | None = "day") -> None:
     """Delete the table's rows with ``ts_col`` in ``[start, end)`` and insert the source's rows in it.
 
     Both sides use the same half-open window; source rows outside it are
     ignored.  Only partitions overlapping the window are rewritten, and a
-    partition left without rows reads as empty afterwards.
+    partition left without rows reads as empty afterwards.  When the
+    partition column is the day or month of ``ts_col`` (``partition_grain``),
+    the table is read only in the partitions the window can reach.
     """
     incoming = filter_time_range(source, ts_col, start, end)
     if not table_exists(spark, path):
         replace_table(incoming, path, [partition_col])
         return
     target = read_parquet_table(spark, path)
+    if partition_grain:
+        lo, hi = _floor(start, partition_grain), _floor(end, partition_grain)
+        target = target.where(F.col(partition_col).between(F.lit(lo.isoformat()).cast("date"),
+                                                           F.lit(hi.isoformat()).cast("date")))
     inside = filter_time_range(target, ts_col, start, end)
     affected = _distinct_values(inside.select(partition_col).unionByName(incoming.select(partition_col)),
                                 partition_col)

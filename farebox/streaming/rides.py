@@ -206,14 +206,16 @@ def upsert_batches(spark: SparkSession, path: str, keys: Sequence[str], partitio
                    partition_expr: Column) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function upserting each micro-batch into a keyed table.
 
-    Only the partitions (days of the window) that a batch touches are
-    rewritten, and replaying a batch leaves the table unchanged.
+    Only the partitions (days of the window) that a batch touches are read
+    and rewritten; the partition must follow from the key (the day of the
+    window start).  Replaying a batch leaves the table unchanged.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(partition_col, partition_expr).persist()
         try:
             if rows.limit(1).count():
-                merge_upsert(spark, path, rows, keys, partition_col)
+                merge_upsert(spark, path, rows, keys, partition_col, partition_follows_key=True,
+                             merge_schema=False)
         finally:
             rows.unpersist()
     return write
