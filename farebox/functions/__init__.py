@@ -2,6 +2,9 @@
 
 from farebox.functions.columns import (
     boundary_diff,
+    calendar_parts,
+    fill_default,
+    safe_cast,
     elapsed_diff,
     file_month,
     fingerprint_text,
@@ -18,6 +21,9 @@ from farebox.functions.columns import (
 
 __all__ = [
     "boundary_diff",
+    "calendar_parts",
+    "fill_default",
+    "safe_cast",
     "elapsed_diff",
     "file_month",
     "fingerprint_text",

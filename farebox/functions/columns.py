@@ -151,3 +151,21 @@ def file_month(path: ColumnLike) -> Column:
     """First day of the ``YYYY-MM`` month named in a monthly file name."""
     month = F.regexp_extract(_col(path), r"(\d{4}-\d{2})", 1)
     return F.to_date(F.concat(month, F.lit("-01")))
+
+
+def safe_cast(c: ColumnLike, data_type: str, strict: bool = True) -> Column:
+    """Cast a column; bad input fails the job when ``strict``, else becomes NULL."""
+    col = _col(c)
+    return col.cast(data_type) if strict else col.try_cast(data_type)
+
+
+def fill_default(c: ColumnLike, *fallbacks) -> Column:
+    """First non-NULL of a column and fallbacks (columns, names or literals)."""
+    rest = [f if isinstance(f, Column) else F.lit(f) for f in fallbacks]
+    return F.coalesce(_col(c), *rest)
+
+
+def calendar_parts(c: ColumnLike) -> tuple[Column, Column, Column]:
+    """Date of a wall-clock time, first day of its month, and its year."""
+    day = _col(c).cast("date")
+    return day, F.trunc(day, "month"), F.year(day)

@@ -14,7 +14,6 @@ from farebox.functions.columns import boundary_diff, elapsed_diff
 from farebox.jobs.common import load, start
 from farebox.operators.quality import (
     any_negative,
-    check_accepted_values,
     check_unique,
     not_null_counts,
     relationship_counts,

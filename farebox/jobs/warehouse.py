@@ -8,6 +8,8 @@ compares the jobs with them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from farebox import tables as t
 from farebox.jobs.common import load, start, work_dir
 from farebox.operators import lookups, staging
 from farebox.operators.dedupe import dedupe_first
+from farebox.operators.filters import filter_after_high_water
 from farebox.operators.quality import assert_contract, check_unique, check_unique_combination, contract_rows
 from farebox.plans import warehouse as wh
 from farebox.schemas import FACT_TRIPS, TRIP_KEY
@@ -354,24 +357,20 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "raw")
     inputs = {"yellow": load(spark, root, t.YELLOW), "green": load(spark, root, t.GREEN),
               "fhv": load(spark, root, t.FHV)}
-    paths = wh.load_raw_tables(spark, inputs, out)
+    database = f"raw_{os.path.basename(out).split('-')[-1]}"
+    wh.load_raw_tables(spark, inputs, out, database)
     rows = []
-    for service, path in paths.items():
-        stored = spark.read.parquet(path)
+    for service in inputs:
+        stored = spark.table(f"{database}.{service}_tripdata")
         rows.append((service, stored.count(), len(stored.columns)))
     return spark.createDataFrame(rows, "service string, rows_loaded bigint, columns_loaded int")
 
 
-def _fact_split(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_fact(spark, root)
-
-
 def new_trips_since_high_water(spark: SparkSession, root: str) -> DataFrame:
     """Conformed trips picked up after the latest pickup of a 2020 fact table."""
     start(spark)
     fact = _stored_fact(spark, root)
     target = fact.where(F.col("pickup_datetime") < F.lit("2021-01-01").cast("timestamp_ntz"))
-    from farebox.operators.filters import filter_after_high_water
     conformed = spark.read.parquet(_conformed_path(spark, root))
     return filter_after_high_water(conformed, target, "pickup_datetime").select(
         "trip_id", "service_type", "pickup_datetime")

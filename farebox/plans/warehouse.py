@@ -27,7 +27,14 @@ from farebox.operators.quality import (
 )
 from farebox.operators.staging import stage_fhv, stage_green, stage_yellow, union_services
 from farebox.schemas import FACT_TRIPS, STAGED_GREEN_COLUMNS, TRIP_KEY
-from farebox.sinks.tables import high_water_mark, merge_upsert, read_parquet_table, replace_table, table_exists
+from farebox.sinks.tables import (
+    high_water_mark,
+    merge_upsert,
+    read_parquet_table,
+    replace_catalog_table,
+    replace_table,
+    table_exists,
+)
 
 CONFORMED_COLUMNS = ["trip_id", "vendor_id", "service_type", *[c for c in STAGED_GREEN_COLUMNS if c != "vendor_id"],
                      "payment_type_description"]
@@ -171,16 +178,22 @@ class BuildResult:
     ok: bool = True
 
 
-def load_raw_tables(spark: SparkSession, inputs: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+def load_raw_tables(spark: SparkSession, inputs: dict[str, DataFrame], out_dir: str,
+                    database: str | None = None) -> dict[str, str]:
     """Write one raw table per service, replacing any earlier one; returns their paths.
 
     Each input frame stands for a service's monthly files, already aligned
-    by column name.
+    by column name (see ``sources.files.scan_union_by_name``).  With
+    ``database``, the tables are also registered there, creating the
+    database when it is absent.
     """
     paths = {}
     for service, df in inputs.items():
         path = f"{out_dir}/raw_{service}"
-        replace_table(df, path)
+        if database:
+            replace_catalog_table(spark, df, database, f"{service}_tripdata", path, f"{out_dir}/{database}.db")
+        else:
+            replace_table(df, path)
         paths[service] = path
     return paths
 

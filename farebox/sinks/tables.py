@@ -74,17 +74,31 @@ def write_repartitioned(df: DataFrame, path: str, n: int = 4) -> None:
     df.repartition(n).write.mode("overwrite").parquet(path)
 
 
-def write_partitioned_clustered(df: DataFrame, path: str, partition_col: str, cluster_by: Sequence[str]) -> None:
-    """Replace a table partitioned by ``partition_col``, rows sorted by ``cluster_by`` inside each file.
-
-    Sorting within partitions gives tight Parquet min/max statistics on the
-    clustering columns, so filters on them skip row groups.
+def write_partitioned_clustered(df: DataFrame, path: str, partition_col: str, cluster_by: Sequence[str],
+                                split_by: Sequence[str] = ()) -> None:
+    """Replace a table partitioned by ``partition_col``, rows ordered by ``cluster_by`` in each partition.
+
+    Rows are range-partitioned on the partition column, the clustering
+    columns and ``split_by``, so a partition holding a large share of the
+    rows is spread over several tasks whose files hold consecutive vendor
+    ranges; sorting within files gives tight Parquet min/max statistics, so
+    filters on the clustering columns skip row groups.
     """
-    (df.repartition(F.col(partition_col))
-       .sortWithinPartitions(partition_col, *cluster_by)
+    order = [partition_col, *cluster_by, *split_by]
+    (df.repartitionByRange(*order)
+       .sortWithinPartitions(*order)
        .write.mode("overwrite").partitionBy(partition_col).parquet(path))
 
 
+def replace_catalog_table(spark: SparkSession, df: DataFrame, database: str, name: str, location: str,
+                          database_location: str | None = None) -> DataFrame:
+    """Create the database if absent, then create or replace ``database.name`` stored at ``location``."""
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    df.write.mode("overwrite").option("path", location).saveAsTable(f"{database}.{name}")
+    return spark.table(f"{database}.{name}")
+
+
 def _partition_dir(path: str, column: str, value) -> str:
     text = HIVE_NULL_PARTITION if value is None else str(value)
     return f"{path.rstrip('/')}/{column}={text}"

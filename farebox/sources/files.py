@@ -114,3 +114,37 @@ def file_inventory(spark: SparkSession, folder: str, glob: str = "*.parquet") ->
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     return files.select(F.substring_index(F.col("path"), "/", -1).alias("file"),
                         (F.col("length") / F.lit(1048576.0)).alias("size_mib"))
+
+
+def load_seed(spark: SparkSession, path: str, schema: T.StructType, target: str) -> DataFrame:
+    """Load a lookup CSV with declared types and store it as a Parquet table; returns the stored table."""
+    scan_csv_typed(spark, [path], schema).coalesce(1).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def sql_over_frames(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL (CTEs included) in which ``{name}`` refers to a bound DataFrame."""
+    return spark.sql(query, **frames)
+
+
+def create_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query for SQL without storing its rows."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def csv_to_parquet(spark: SparkSession, months: dict[str, str], infer: bool = True) -> list[str]:
+    """Convert monthly CSV files (plain or gzipped) to Parquet folders, skipping done months.
+
+    ``months`` maps each CSV path to its Parquet folder.  A folder that
+    already holds data is left untouched; CSV files are kept.  Returns the
+    folders written by this call.  Each month is one Spark job, reading and
+    writing in parallel; a gzipped file is read by a single task.
+    """
+    written = []
+    for csv_path, folder in months.items():
+        if _exists(spark, folder, "parquet"):
+            continue
+        scan_csv_inferred(spark, [csv_path], infer).write.mode("ignore").parquet(folder)
+        written.append(folder)
+    return written

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import parse_timestamp_text, time_text
@@ -244,6 +244,18 @@ def run_until_caught_up(result: DataFrame, sink: Callable[[DataFrame, int], None
     return RunReport(len(q.recentProgress), dropped)
 
 
+def start_continuous(result: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                     output_mode: str, every: str = "10 seconds"):
+    """Start a long-running windowed job that triggers every ``every``; returns the query.
+
+    The checkpoint holds offsets and window state, so after a failure or a
+    stop the job restarts from it without losing or recounting rides.
+    Callers should watch ``query.exception()`` and fail loudly.
+    """
+    return (result.writeStream.outputMode(output_mode).foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
 def window_day(column: str = "window_start") -> Column:
     return F.col(column).cast("date")
 
@@ -271,7 +283,6 @@ def watermark_dropped(decoded: DataFrame, delay_seconds: int = 5, size: str = "5
     span = stats["hi"] - stats["lo"] + 1
     bucket = ((F.col("msg_offset") - F.lit(stats["lo"])) * F.lit(buckets) / F.lit(span)).cast("long")
     rows = decoded.select("msg_offset", "pickup_time").withColumn("_b", bucket)
-    from pyspark.sql import Window
     per_bucket = rows.groupBy("_b").agg(F.max("pickup_time").alias("_bmax"))
     earlier = per_bucket.select(
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"))

@@ -105,3 +105,28 @@ def test_partition_filter_prunes_partitions(spark, tmp_dir):
     assert "PartitionFilters" in plan
     assert q.select("_metadata.file_path").distinct().count() == 15
     assert len([p for p in os.listdir(path) if p.startswith("d=")]) == 90
+
+
+def test_clustered_files_are_ordered_by_vendor(spark, tmp_dir):
+    import pyarrow.parquet as pq
+    path = f"{tmp_dir}/c"
+    df = spark.range(3000).select(F.lit("2021-03-01").cast("date").alias("d"),
+                                  ((F.col("id") * 7919) % 5).alias("vendor"), F.col("id"))
+    tables.write_partitioned_clustered(df, path, "d", ["vendor"], ["id"])
+    folder = f"{path}/d=2021-03-01"
+    parts = sorted(p for p in os.listdir(folder) if p.endswith(".parquet"))
+    last = -1
+    for p in parts:
+        vendors = pq.read_table(os.path.join(folder, p)).column("vendor").to_pylist()
+        assert vendors == sorted(vendors) and vendors[0] >= last
+        last = vendors[-1]
+
+
+def test_high_water_mark_reads_the_newest_partition(spark, tmp_dir):
+    path = f"{tmp_dir}/hw"
+    rows = trips(spark, [("a", ts("2021-01-01 10:00:00"), 1), ("b", ts("2042-05-02 10:00:00"), 2),
+                         ("c", ts("2021-06-03 10:00:00"), 3)])
+    tables.replace_table(rows, path, ["pickup_date"])
+    assert tables.high_water_mark(spark, path, "pickup_datetime", "pickup_date") == ts("2042-05-02 10:00:00")
+    tables.replace_interval(spark, path, rows.limit(0), "pickup_datetime", "2042-05-02", "2042-05-03", "pickup_date")
+    assert tables.high_water_mark(spark, path, "pickup_datetime", "pickup_date") == ts("2021-06-03 10:00:00")
