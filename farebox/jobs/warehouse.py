@@ -224,7 +224,10 @@ def _stored_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_mart(spark: SparkSession, root: str) -> DataFrame:
-    mart = wh.monthly_zone_revenue(_stored_fact(spark, root))
+    """Build the mart straight from the fact plan (dedup shuffle, then aggregate) and store it."""
+    fact = _fact(spark, root)
+    assert_contract(fact, FACT_TRIPS, "fact_trips")
+    mart = wh.monthly_zone_revenue(fact)
     path = f"{work_dir(spark, 'monthly_zone_revenue')}/monthly_zone_revenue"
     replace_table(mart, path)
     return spark.read.parquet(path)

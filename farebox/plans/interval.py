@@ -144,10 +144,15 @@ def refresh_window(spark: SparkSession, raw_path: str, staged_path: str, report_
     months = month_starts(start, end)
     m_start = months[0].isoformat()
     m_end = (months[-1].replace(day=28) + dt.timedelta(days=4)).replace(day=1).isoformat()
-    report = payment_report(staged, m_start, m_end)
-    assert_checks_pass(report_checks(report), "payment report")
-    replace_interval(spark, report_path, report.withColumn("_month", F.col("date")), "date", m_start, m_end, "_month",
-                     partition_grain="month")
+    # The report has one row per month, service and payment method: small enough to cache
+    # while it is checked and written.
+    report = payment_report(staged, m_start, m_end).cache()
+    try:
+        assert_checks_pass(report_checks(report), "payment report")
+        replace_interval(spark, report_path, report.withColumn("_month", F.col("date")), "date", m_start, m_end,
+                         "_month", partition_grain="month")
+    finally:
+        report.unpersist()
     return read_parquet_table(spark, report_path).drop("_month")
 
 
