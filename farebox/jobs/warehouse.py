@@ -484,3 +484,65 @@ def model_tests(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(wh.dimension_tests(zone_dim, wh.dim_vendors(fact)))
             .unionByName(wh.fact_tests(fact, zone_dim))
             .unionByName(wh.mart_tests(wh.monthly_zone_revenue(fact))))
+
+
+def _test_rows(model: str, checks: list[tuple[str, str, str]]) -> str:
+    parts = [f"SELECT '{model}' AS model, '{c}' AS \"check\", '{col}' AS \"column\", CAST(({expr}) AS BIGINT) AS failures"
+             for c, col, expr in checks]
+    return " UNION ALL ".join(parts)
+
+
+_FACT_CHECKS = [("not_null", c, f"SELECT count(*) FROM fact WHERE {c} IS NULL")
+                for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")] + [
+    ("unique", "trip_id", "SELECT count(*) FROM (SELECT trip_id FROM fact WHERE trip_id IS NOT NULL "
+                          "GROUP BY trip_id HAVING count(*) > 1)"),
+    ("accepted_values", "service_type", "SELECT count(DISTINCT service_type) FROM fact "
+                                        "WHERE service_type NOT IN ('Green', 'Yellow')"),
+    ("relationships", "pickup_location_id", "SELECT count(*) FROM fact WHERE pickup_location_id IS NOT NULL "
+                                            "AND pickup_location_id NOT IN (SELECT LocationID FROM taxi_zones)"),
+    ("relationships", "dropoff_location_id", "SELECT count(*) FROM fact WHERE dropoff_location_id IS NOT NULL "
+                                             "AND dropoff_location_id NOT IN (SELECT LocationID FROM taxi_zones)"),
+]
+_MART_CHECKS = [("not_null", c, f"SELECT count(*) FROM mart WHERE {c} IS NULL")
+                for c in ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount",
+                          "total_monthly_trips")] + [
+    ("accepted_values", "service_type", "SELECT count(DISTINCT service_type) FROM mart "
+                                        "WHERE service_type NOT IN ('Green', 'Yellow')"),
+    ("unique_combination", "pickup_zone,revenue_month,service_type",
+     "SELECT count(*) FROM (SELECT 1 FROM mart GROUP BY pickup_zone, revenue_month, service_type "
+     "HAVING count(*) > 1)"),
+]
+
+WAREHOUSE_TESTS_SQL = f"""
+WITH fact AS ({FACT_TRIPS_SQL}), mart AS ({MONTHLY_ZONE_REVENUE_SQL}),
+t AS ({_test_rows("fact_trips", _FACT_CHECKS)} UNION ALL {_test_rows("monthly_zone_revenue", _MART_CHECKS)})
+SELECT model, "check", "column", failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t
+"""
+
+LOAD_RAW_TABLES_SQL = """
+SELECT 'yellow' AS service, CAST(count(*) AS BIGINT) AS rows_loaded,
+       CAST((SELECT count(*) FROM (DESCRIBE yellow_trips)) AS INTEGER) AS columns_loaded FROM yellow_trips
+UNION ALL SELECT 'green', CAST(count(*) AS BIGINT), CAST((SELECT count(*) FROM (DESCRIBE green_trips)) AS INTEGER)
+FROM green_trips
+UNION ALL SELECT 'fhv', CAST(count(*) AS BIGINT), CAST((SELECT count(*) FROM (DESCRIBE fhv_trips)) AS INTEGER)
+FROM fhv_trips
+"""
+
+WAREHOUSE_BUILD_SQL = f"""
+WITH fact AS ({FACT_TRIPS_SQL}),
+orphans AS (SELECT count(*) AS n FROM fact
+            WHERE (pickup_location_id IS NOT NULL AND pickup_location_id NOT IN (SELECT LocationID FROM taxi_zones))
+               OR (dropoff_location_id IS NOT NULL AND dropoff_location_id NOT IN (SELECT LocationID FROM taxi_zones))
+               OR trip_id IS NULL OR vendor_id IS NULL OR service_type IS NULL OR pickup_datetime IS NULL
+               OR total_amount IS NULL)
+SELECT 'dim_zones' AS model, 'success' AS status, CAST(count(*) AS BIGINT) AS rows FROM taxi_zones
+UNION ALL SELECT 'stage_fhv_trips', 'success', CAST(count(*) AS BIGINT) FROM ({STAGED_FHV_SQL}) s
+UNION ALL SELECT 'conformed_trips', 'success', CAST(count(*) AS BIGINT) FROM fact
+UNION ALL SELECT 'fact_trips', 'success', CAST(count(*) AS BIGINT) FROM fact
+UNION ALL SELECT 'dim_vendors', CASE WHEN (SELECT n FROM orphans) > 0 THEN 'skipped' ELSE 'success' END,
+                 CASE WHEN (SELECT n FROM orphans) > 0 THEN NULL
+                      ELSE (SELECT CAST(count(DISTINCT vendor_id) AS BIGINT) FROM fact) END
+UNION ALL SELECT 'monthly_zone_revenue', CASE WHEN (SELECT n FROM orphans) > 0 THEN 'skipped' ELSE 'success' END,
+                 CASE WHEN (SELECT n FROM orphans) > 0 THEN NULL
+                      ELSE (SELECT CAST(count(*) AS BIGINT) FROM ({MONTHLY_ZONE_REVENUE_SQL}) m) END
+"""

@@ -140,6 +140,8 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequen
     if not table_exists(spark, path):
         replace_table(source, path, [partition_col])
         return
+    # The source is used three times below; materialize it once.
+    source = source.checkpoint(eager=True)
     target = read_parquet_table(spark, path, merge_schema)
     src_keys = source.select(*keys).distinct()
     touched = source.select(partition_col)
@@ -210,6 +212,8 @@ def replace_interval(spark: SparkSession, path: str, source: DataFrame, ts_col:
     if not table_exists(spark, path):
         replace_table(incoming, path, [partition_col])
         return
+    # The recomputed window is used twice below; materialize it once.
+    incoming = incoming.checkpoint(eager=True)
     target = read_parquet_table(spark, path)
     if partition_grain:
         lo, hi = _floor(start, partition_grain), _floor(end, partition_grain)
