@@ -19,6 +19,7 @@ def ts(text):
 
 
 def zones(spark):
+    # Made-up zones; two ids share one name, as real lookups allow.
     rows = [(1, "Manhattan", "Midtown", "Yellow Zone"), (2, "Queens", "Midtown", "Boro Zone"),
             (3, "Bronx", "Fordham", "Boro Zone"), (264, "Unknown", "NA", "N/A"), (265, "N/A", None, None)]
     return spark.createDataFrame(rows, "LocationID int, Borough string, Zone string, service_zone string")

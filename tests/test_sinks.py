@@ -69,6 +69,7 @@ def test_new_columns_are_added_and_old_rows_read_null(spark, tmp_dir):
 
 
 def test_monthly_load_is_rerunnable_and_first_file_wins(spark, tmp_dir):
+    # Made-up trips: a copy inside one file, a fingerprint collision across files, a NULL drop-off.
     rows = [(1, ts("2021-01-01 10:00:00"), ts("2021-01-01 10:10:00"), 1, 23, "yellow_tripdata_2021-01.csv"),
             (1, ts("2021-01-01 10:00:00"), ts("2021-01-01 10:10:00"), 1, 23, "yellow_tripdata_2021-01.csv"),
             (1, ts("2021-01-01 10:00:00"), ts("2021-01-01 10:10:00"), 12, 3, "yellow_tripdata_2021-02.csv"),

@@ -25,6 +25,7 @@ ZONES = T.StructType([T.StructField("LocationID", T.IntegerType()), T.StructFiel
 
 
 def test_typed_csv_keeps_na_text_and_ignores_extra_fields(spark, tmp_dir):
+    # A made-up zone lookup in the seed's CSV layout.
     p = write(f"{tmp_dir}/zones.csv", "LocationID,Borough,Zone,service_zone\n1,EWR,Newark Airport,EWR\n"
                                       "264,Unknown,NA,N/A,extra\n265,N/A,,\n")
     rows = sorted(tuple(r) for r in files.scan_csv_typed(spark, [p], ZONES).collect())

@@ -26,6 +26,7 @@ FHV = ("dispatching_base_num string, pickup_datetime timestamp_ntz, dropOff_date
 
 
 def tables(spark, pickup_zone: int):
+    # Made-up raw trips, zones and payment codes in the raw layouts.
     green = spark.createDataFrame([
         (2, ts("2021-01-01 10:00:00"), ts("2021-01-01 10:10:00"), "N", 1.0, 1, 2, 1.0, 1.2, 7.0, 0.5, 0.5, 1.0, 0.0,
          None, 0.3, 9.3, 1, 1.0, 0.0, "green_tripdata_2021-01.csv"),
