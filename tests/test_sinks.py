@@ -131,3 +131,16 @@ def test_high_water_mark_reads_the_newest_partition(spark, tmp_dir):
     assert tables.high_water_mark(spark, path, "pickup_datetime", "pickup_date") == ts("2042-05-02 10:00:00")
     tables.replace_interval(spark, path, rows.limit(0), "pickup_datetime", "2042-05-02", "2042-05-03", "pickup_date")
     assert tables.high_water_mark(spark, path, "pickup_datetime", "pickup_date") == ts("2021-06-03 10:00:00")
+
+
+def test_monthly_target_is_declared_with_descriptions(spark, tmp_dir):
+    # A made-up trip in the yellow layout.
+    df = spark.createDataFrame([(1, ts("2021-01-01 10:00:00"), ts("2021-01-01 10:10:00"), 1, 2,
+                                 "yellow_tripdata_2021-01.csv")],
+                               "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+                               "PULocationID int, DOLocationID int, source_file string")
+    monthly_load.load_months(spark, df, f"{tmp_dir}/y", table_name="yellow_declared_test")
+    cols = {c.name: c for c in spark.catalog.listColumns("yellow_declared_test")}
+    assert cols["pickup_date"].isPartition
+    assert "fingerprint" in (cols["unique_row_id"].description or "").lower()
+    assert spark.table("yellow_declared_test").count() == 1
