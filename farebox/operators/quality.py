@@ -151,7 +151,8 @@ class ContractError(DataQualityError):
 
 
 def _type_name(t: T.DataType) -> str:
-    return t.simpleString()
+    # SQL spelling of a type: STRING, INT, BIGINT, DECIMAL(18,3), TIMESTAMP_NTZ.
+    return t.simpleString().upper()
 
 
 def contract_rows(spark: SparkSession, df: DataFrame, declared: T.StructType) -> DataFrame:

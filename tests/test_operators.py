@@ -139,6 +139,8 @@ def test_contract_blocks_a_wrong_layout(spark):
         quality.assert_contract(df, FACT_TRIPS)
     rows = {r["column"]: r for r in quality.contract_rows(spark, df, FACT_TRIPS).collect()}
     assert rows["trip_id"]["status"] == "fail" and rows["vendor_id"]["actual_type"] is None
+    assert (rows["trip_id"]["declared_type"], rows["trip_id"]["actual_type"]) == ("STRING", "INT")
+    assert rows["fare_amount"]["declared_type"] == "DECIMAL(18,3)"
 
 
 def test_month_helpers():

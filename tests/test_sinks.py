@@ -144,3 +144,18 @@ def test_monthly_target_is_declared_with_descriptions(spark, tmp_dir):
     assert cols["pickup_date"].isPartition
     assert "fingerprint" in (cols["unique_row_id"].description or "").lower()
     assert spark.table("yellow_declared_test").count() == 1
+
+
+def test_month_copies_are_written_once(spark, tmp_dir):
+    from farebox.jobs.storage import copy_new_months
+    # Made-up raw rows of two monthly files.
+    rows = spark.createDataFrame([(1, "green_tripdata_2021-01.csv"), (2, "green_tripdata_2021-01.csv"),
+                                  (3, "green_tripdata_2021-02.csv")], "v int, source_file string")
+    folder = f"{tmp_dir}/copies"
+    copy_new_months(spark, rows, folder)
+    changed = spark.createDataFrame([(9, "green_tripdata_2021-01.csv"), (4, "green_tripdata_2021-03.csv")],
+                                    "v int, source_file string")
+    copy_new_months(spark, changed, folder)
+    got = sorted(tuple(r) for r in spark.read.parquet(folder).select("source_file", "v").collect())
+    assert got == [("green_tripdata_2021-01.csv", 1), ("green_tripdata_2021-01.csv", 2),
+                   ("green_tripdata_2021-02.csv", 3), ("green_tripdata_2021-03.csv", 4)]
