@@ -23,7 +23,7 @@ from farebox.plans import warehouse as wh
 from farebox.schemas import FACT_TRIPS, TRIP_KEY
 from farebox.sinks.tables import append_new_columns, merge_upsert, read_parquet_table, replace_table
 
-# --- reference SQL building blocks -------------------------------------------------
+# --- SQL statements of the results ----------------------------------------------
 
 _MONEY = "CAST({c} AS DECIMAL(18,3)) AS {c}"
 
