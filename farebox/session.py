@@ -22,11 +22,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     # List partition folders with about one task per core rather than one
     # task per folder: day-partitioned tables have thousands of folders.
-    cores = max(8, spark.sparkContext.defaultParallelism)
+    cores = max(8, _default_parallelism(spark))
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
     return spark
 
 
+def _default_parallelism(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", "8") or 8)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -35,7 +42,10 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
