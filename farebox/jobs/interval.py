@@ -209,3 +209,19 @@ def replace_interval_job(spark: SparkSession, root: str) -> DataFrame:
     replace_interval(spark, path, empty, "pickup_datetime", "2021-02-10", "2021-02-11", iv.STAGED_PARTITION)
     return read_parquet_table(spark, path).select("trip_id", "service_type", "pickup_datetime", "total_amount")
 
+
+
+DAILY_PAYMENT_REPORT_SQL = f"""
+SELECT CAST(pickup_datetime AS DATE) AS date, service_type, payment_type, payment_description,
+       CAST(count(*) AS BIGINT) AS total_rides, CAST(round(sum(total_amount), 2) AS DECIMAL(28,2)) AS revenue
+FROM ({CLEANSED_TRIPS_SQL}) c
+GROUP BY 1, 2, 3, 4
+ORDER BY date
+"""
+
+
+def daily_payment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rides and revenue per day, service and payment method over the cleansed first quarter of 2021."""
+    start(spark)
+    staged = read_parquet_table(spark, _staged_table(spark, root))
+    return iv.payment_report(staged, *WINDOW, grain="day")
