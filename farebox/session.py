@@ -14,7 +14,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     zoned event time, so the session zone is pinned to UTC to make the round
     trip exact.  Adaptive execution stays on so that shuffle partitions are
     coalesced and skewed joins are split at run time.  Partition folders are
-    listed by about one task per core.
+    listed by about one task per core, and stream sessions are pre-merged
+    before their shuffle.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -24,6 +25,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     # task per folder: day-partitioned tables have thousands of folders.
     cores = max(8, _default_parallelism(spark))
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+    # Merge a micro-batch's rows into sessions inside each input partition before
+    # the shuffle, so a busy pickup location ships sessions instead of rows.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     return spark
 
 
