@@ -219,8 +219,9 @@ def _stored_fact(spark: SparkSession, root: str) -> DataFrame:
     fact = _fact(spark, root)
     assert_contract(fact, FACT_TRIPS, "fact_trips")
     path = f"{work_dir(spark, 'fact_trips')}/fact_trips"
-    replace_table(fact, path)
-    return spark.read.parquet(path)
+    # Stored by pickup month, the layout the incremental refresh merges into.
+    replace_table(wh.with_partition(fact), path, [wh.FACT_PARTITION])
+    return wh.read_fact(spark, path)
 
 
 def _stored_mart(spark: SparkSession, root: str) -> DataFrame:

@@ -246,7 +246,8 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
 FACT_PARTITION = "pickup_month"
 
 
-def _with_partition(fact: DataFrame) -> DataFrame:
+def with_partition(fact: DataFrame) -> DataFrame:
+    """The fact with its storage partition column, the first day of the pickup month."""
     return fact.withColumn(FACT_PARTITION, F.trunc(F.col("pickup_datetime").cast("date"), "month"))
 
 
@@ -268,7 +269,7 @@ def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zon
     if existing is None:
         fact = fact_trips(conformed, zones)
         assert_contract(fact, FACT_TRIPS, "fact_trips")
-        replace_table(_with_partition(fact), path, [FACT_PARTITION])
+        replace_table(with_partition(fact), path, [FACT_PARTITION])
         return
     mark = high_water_mark(spark, path, "pickup_datetime", FACT_PARTITION)
     source = conformed
@@ -280,7 +281,7 @@ def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zon
     fact = fact_trips(source, zones)
     assert_contract(fact, FACT_TRIPS, "fact_trips")
     # trip_id is a key of (vendor, pickup, location, service), so a trip never changes month.
-    merge_upsert(spark, path, _with_partition(fact), ["trip_id"], FACT_PARTITION, partition_follows_key=True)
+    merge_upsert(spark, path, with_partition(fact), ["trip_id"], FACT_PARTITION, partition_follows_key=True)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
