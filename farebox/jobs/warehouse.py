@@ -221,7 +221,7 @@ def _stored_fact(spark: SparkSession, root: str) -> DataFrame:
     path = f"{work_dir(spark, 'fact_trips')}/fact_trips"
     # Stored by pickup month, the layout the incremental refresh merges into.
     replace_table(wh.with_partition(fact), path, [wh.FACT_PARTITION])
-    return wh.read_fact(spark, path)
+    return wh.read_fact(spark, path, merge_schema=False)
 
 
 def _stored_mart(spark: SparkSession, root: str) -> DataFrame:

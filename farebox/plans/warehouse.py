@@ -284,9 +284,13 @@ def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zon
     merge_upsert(spark, path, with_partition(fact), ["trip_id"], FACT_PARTITION, partition_follows_key=True)
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact without its partition column."""
-    return read_parquet_table(spark, path).drop(FACT_PARTITION)
+def read_fact(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
+    """The stored fact without its partition column.
+
+    Schema merging picks up columns added by later refreshes; a fact written
+    once under its fixed layout can skip it.
+    """
+    return read_parquet_table(spark, path, merge_schema).drop(FACT_PARTITION)
 
 
 __all__ = [
