@@ -6,6 +6,10 @@ those partitions is computed, checkpointed into ``spark.checkpoint.dir``
 (which cuts the plan's lineage to the files about to be replaced) and then
 written with dynamic partition overwrite.  A partition that ends up with no
 rows is overwritten by an empty file set, so that it reads as empty.
+
+Every merge is idempotent: if a job dies part-way (say between the
+overwrite and the emptying of partitions), running the same merge again
+completes it.  There is no transaction log; one writer per table is assumed.
 """
 
 from __future__ import annotations
