@@ -42,13 +42,53 @@ def money(c: ColumnLike, precision: int = 18, scale: int = 3) -> Column:
     return _col(c).cast(f"decimal({precision},{scale})")
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+_UTC_NAMES = {"UTC", "Z", "GMT", "+00:00", "Etc/UTC", "Etc/GMT", "UTC+00:00"}
+
+
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is None:
+        return False
+    return (active.conf.get("spark.sql.session.timeZone", "") or "") in _UTC_NAMES
+
+
+def _micros_since_epoch(c: ColumnLike) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock time, whatever the session zone.
+
+    Under a UTC session this is plain arithmetic on the values.  Under any
+    other zone, differences of ``timestamp_ntz`` values go through that zone
+    and shift wall-clock times it skips (a spring-forward hour), so the time
+    is read back from its text with an explicit UTC offset instead.  The
+    choice is made when the expression is built.
+    """
+    ntz = _col(c).cast("timestamp_ntz")
+    if _session_is_utc():
+        return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ntz)
+    return F.unix_micros(F.concat(ntz.cast("string"), F.lit("Z")).cast("timestamp"))
+
+
 def _epoch_seconds(c: ColumnLike) -> Column:
-    # Seconds since 1970-01-01 of a wall-clock time, independent of any zone.
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c).cast("timestamp_ntz"))
+    # Whole seconds since 1970-01-01 of a wall-clock time, independent of any zone.
+    return _floor_div(_micros_since_epoch(c), 1_000_000)
+
+
+def wall_clock_as_utc(c: ColumnLike) -> Column:
+    """The instant at which a wall-clock time (``timestamp_ntz``) reads the same in UTC."""
+    return F.timestamp_micros(_micros_since_epoch(c))
+
+
+def utc_as_wall_clock(c: ColumnLike) -> Column:
+    """Inverse of :func:`wall_clock_as_utc`: the UTC reading of an instant as ``timestamp_ntz``."""
+    seconds = (F.unix_micros(_col(c)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def _floor_div(x: Column, n: int) -> Column:
-    return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
+    # Floor division of a long; the dividend is made divisible first, so decimal division is exact.
+    return ((x - F.pmod(x, F.lit(n))).cast("decimal(20,0)") / F.lit(n)).cast("long")
 
 
 def boundary_diff(unit: str, start: ColumnLike, end: ColumnLike) -> Column:

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import parse_timestamp_text, time_text
+from farebox.functions.columns import parse_timestamp_text, time_text, utc_as_wall_clock, wall_clock_as_utc
 from farebox.operators.lookups import bounded_broadcast
 from farebox.schemas import RIDE_MESSAGE, TOPIC_MESSAGE
 from farebox.sinks.tables import merge_upsert
@@ -165,17 +165,17 @@ def with_event_time(rides: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame
     """Event time from the pickup with a watermark trailing it by ``delay``.
 
     A watermark needs a zoned timestamp, so the wall-clock pickup is read
-    as UTC.  Rows are never dropped here; the marker is removed after the
-    watermark (by an event-time predicate, which Spark does not push below
-    the watermark), so it still advances it.
+    as UTC, whatever the session zone.  Rows are never dropped here; the
+    marker is removed after the watermark (by an event-time predicate,
+    which Spark does not push below the watermark), so it still advances it.
     """
-    ev = rides.withColumn("event_time", F.col("pickup_time").cast("timestamp")).withWatermark("event_time", delay)
-    marker = F.lit(END_OF_INPUT_TIME).cast("timestamp_ntz").cast("timestamp")
+    ev = rides.withColumn("event_time", wall_clock_as_utc("pickup_time")).withWatermark("event_time", delay)
+    marker = wall_clock_as_utc(F.lit(END_OF_INPUT_TIME).cast("timestamp_ntz"))
     return ev.where((F.col("event_time") < marker) | F.col("event_time").isNull())
 
 
 def _ntz(c: Column) -> Column:
-    return c.cast("timestamp_ntz")
+    return utc_as_wall_clock(c)
 
 
 def tumbling_trip_counts(rides: DataFrame, size: str = "5 minutes") -> DataFrame:
@@ -292,6 +292,6 @@ def watermark_dropped(decoded: DataFrame, delay_seconds: int = 5, size: str = "5
         Window.partitionBy("_b").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1))
     scanned = rows.withColumn("_in", within).join(bounded_broadcast(earlier), "_b")
     mark = F.greatest(F.col("_in"), F.col("_prev")) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    w = F.window(F.col("pickup_time"), size)
-    out = scanned.withColumn("_w", w).where(F.col("_w.end").cast("timestamp_ntz") <= mark)
-    return out.select("msg_offset", "pickup_time", F.col("_w.start").cast("timestamp_ntz").alias("window_start"))
+    w = F.window(wall_clock_as_utc("pickup_time"), size)
+    out = scanned.withColumn("_w", w).where(utc_as_wall_clock(F.col("_w.end")) <= mark)
+    return out.select("msg_offset", "pickup_time", utc_as_wall_clock(F.col("_w.start")).alias("window_start"))

@@ -125,3 +125,24 @@ def test_publish_orders_by_pickup_and_reads_back(spark, tmp_dir):
         rs.parse_payload(F.col("payload")).alias("r")).select("r.*").collect()
     assert [r["PULocationID"] for r in msgs] == [4, 2]
     assert msgs[0]["passenger_count"] == 2 and msgs[0]["tip_amount"] == 0.0
+
+
+def test_windows_do_not_depend_on_the_session_zone(spark, tmp_dir):
+    # Made-up rides around the night New York clocks go forward.
+    rows = [message(i, t) for i, t in enumerate(["2021-03-14 01:58:00", "2021-03-14 02:01:00",
+                                                  "2021-03-14 02:31:00", "2021-03-14 03:02:00"])]
+    msgs = spark.createDataFrame(rows, rs.TOPIC_MESSAGE)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            rides = rs.with_event_time(rs.decode_rides(msgs))
+            results.append(sorted(tuple(r) for r in rs.tumbling_trip_counts(rides).collect()))
+            results.append(sorted(tuple(r) for r in rs.watermark_dropped(rs.decode_rides(msgs)).collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[2] and results[1] == results[3]
+    assert results[0][0] == (ts("2021-03-14 01:55:00"), 7, 1)
+    assert [r[0] for r in results[0]] == [ts("2021-03-14 01:55:00"), ts("2021-03-14 02:00:00"),
+                                          ts("2021-03-14 02:30:00"), ts("2021-03-14 03:00:00")]
