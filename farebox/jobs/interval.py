@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox import tables as t
 from farebox.jobs.common import load, start, work_dir
 from farebox.plans import interval as iv
-from farebox.sinks.tables import append_table, read_parquet_table, replace_interval
+from farebox.sinks.tables import read_parquet_table, replace_interval
 
 WINDOW = ("2021-01-01", "2021-04-01")
 EXTRACTED_AT = "2022-01-05 00:00:00"
@@ -161,8 +161,8 @@ def ingest_trip_months(spark: SparkSession, root: str) -> DataFrame:
     """Append the 2021-01 to 2021-03 green and yellow files to a normalized raw table."""
     start(spark)
     path = f"{work_dir(spark, 'ingest')}/raw_trips"
-    append_table(_ingested(spark, root), path)
-    return spark.read.parquet(path)
+    iv.append_raw(_ingested(spark, root), path)
+    return iv.read_raw(spark, path)
 
 
 def cleanse_trips(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,7 @@ from farebox.schemas import CLEANSED_AMOUNTS, NORMALIZED_TRIPS
 from farebox.sinks.tables import append_table, read_parquet_table, replace_interval
 
 CLEANSE_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
+RAW_PARTITION = "pickup_month"
 STAGED_PARTITION = "pickup_date"
 REPORT_KEY = ["date", "service_type", "payment_type"]
 
@@ -125,6 +126,25 @@ def report_checks(report: DataFrame) -> DataFrame:
             .unionByName(check_non_negative(report, ["total_rides", "revenue"])))
 
 
+def append_raw(rows: DataFrame, raw_path: str) -> None:
+    """Append normalized rows to the raw table, stored by month of pickup.
+
+    Appending the same months twice stores them twice; the cleansing's
+    deduplication removes the copies.
+    """
+    month = F.trunc(F.col("pickup_datetime").cast("date"), "month")
+    append_table(rows.withColumn(RAW_PARTITION, month), raw_path, [RAW_PARTITION])
+
+
+def read_raw(spark: SparkSession, raw_path: str, start=None, end=None) -> DataFrame:
+    """The raw table, read only in the pickup months that ``[start, end)`` touches."""
+    raw = read_parquet_table(spark, raw_path, merge_schema=False)
+    if start is not None and end is not None:
+        months = month_starts(start, end)
+        raw = raw.where(F.col(RAW_PARTITION).isin([m.isoformat() for m in months]))
+    return raw.drop(RAW_PARTITION)
+
+
 def with_pickup_date(df: DataFrame) -> DataFrame:
     return df.withColumn(STAGED_PARTITION, F.col("pickup_datetime").cast("date"))
 
@@ -136,7 +156,7 @@ def refresh_window(spark: SparkSession, raw_path: str, staged_path: str, report_
     Returns the report rows of the refreshed months.  Any failing check
     raises before the report is written.
     """
-    raw = read_parquet_table(spark, raw_path)
+    raw = read_raw(spark, raw_path, start, end)
     cleansed = with_pickup_date(cleanse_trips(raw, payment_methods, start, end))
     replace_interval(spark, staged_path, cleansed, "pickup_datetime", start, end, STAGED_PARTITION)
     staged = read_parquet_table(spark, staged_path)
@@ -160,5 +180,5 @@ def run_interval(spark: SparkSession, tables: dict[str, DataFrame], payment_meth
                  start, end, work: str, extracted_at: str | None = None) -> DataFrame:
     """One interval run: append the window's raw months, then :func:`refresh_window`."""
     raw_path, staged_path, report_path = f"{work}/raw_trips", f"{work}/trips", f"{work}/trips_report"
-    append_table(normalize_months(tables, month_starts(start, end), extracted_at), raw_path)
+    append_raw(normalize_months(tables, month_starts(start, end), extracted_at), raw_path)
     return refresh_window(spark, raw_path, staged_path, report_path, payment_methods, start, end)
