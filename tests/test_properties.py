@@ -26,7 +26,7 @@ def elapsed(a, b, unit):
     return int(micros / (unit * 1_000_000))
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(times, times), min_size=50, max_size=50))
 def test_durations_match_brute_force(spark, pairs):
     df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
