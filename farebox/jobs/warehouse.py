@@ -547,3 +547,29 @@ UNION ALL SELECT 'monthly_zone_revenue', CASE WHEN (SELECT n FROM orphans) > 0 T
                  CASE WHEN (SELECT n FROM orphans) > 0 THEN NULL
                       ELSE (SELECT CAST(count(*) AS BIGINT) FROM ({MONTHLY_ZONE_REVENUE_SQL}) m) END
 """
+
+
+FHV_TRIPS_BY_BASE_SQL = f"""
+SELECT upper(trim(dispatching_base_num)) AS base, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month,
+       CAST(count(DISTINCT dispatching_base_num) AS BIGINT) AS spellings, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE shared_ride_flag = 1) AS BIGINT) AS shared_trips
+FROM ({STAGED_FHV_SQL}) s
+GROUP BY 1, 2
+"""
+
+
+def fhv_trips_by_base(spark: SparkSession, root: str) -> DataFrame:
+    """Staged for-hire trips per dispatching base and pickup month.
+
+    Base numbers arrive in several spellings (lower case, trailing spaces);
+    they are compared trimmed and upper-cased, and ``spellings`` says how
+    many raw spellings each base merged.
+    """
+    start(spark)
+    staged = staging.stage_fhv(load(spark, root, t.FHV))
+    base = F.upper(F.trim(F.col("dispatching_base_num")))
+    month = F.trunc(F.col("pickup_datetime").cast("date"), "month")
+    return staged.groupBy(base.alias("base"), month.alias("month")).agg(
+        F.count_distinct("dispatching_base_num").alias("spellings"),
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("shared_ride_flag") == 1).alias("shared_trips"))
