@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import parse_timestamp_text, time_text, utc_as_wall_clock, wall_clock_as_utc
-from farebox.operators.lookups import bounded_broadcast
+from farebox.operators.lookups import MAX_BROADCAST_ROWS
 from farebox.schemas import RIDE_MESSAGE, TOPIC_MESSAGE
 from farebox.sinks.tables import merge_upsert
 
@@ -275,7 +275,7 @@ def watermark_dropped(decoded: DataFrame, delay_seconds: int = 5, size: str = "5
     contiguous buckets of about ``rows_per_bucket`` messages, each bucket's
     running maximum is a window over that bucket alone, and the maxima of
     all earlier buckets come from a table with one row per bucket (broadcast
-    while it stays under the lookup bound).
+    while the bucket count stays under the lookup bound).
     """
     stats = decoded.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"),
                         F.count(F.lit(1)).alias("n")).collect()[0]
@@ -290,7 +290,9 @@ def watermark_dropped(decoded: DataFrame, delay_seconds: int = 5, size: str = "5
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"))
     within = F.max("pickup_time").over(
         Window.partitionBy("_b").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1))
-    scanned = rows.withColumn("_in", within).join(bounded_broadcast(earlier), "_b")
+    # ``earlier`` has exactly ``buckets`` rows, so its size is known without running it.
+    small = F.broadcast(earlier) if buckets <= MAX_BROADCAST_ROWS else earlier
+    scanned = rows.withColumn("_in", within).join(small, "_b")
     mark = F.greatest(F.col("_in"), F.col("_prev")) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     w = F.window(wall_clock_as_utc("pickup_time"), size)
     out = scanned.withColumn("_w", w).where(utc_as_wall_clock(F.col("_w.end")) <= mark)
