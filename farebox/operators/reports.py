@@ -85,12 +85,15 @@ def least_frequent_locations(trips: DataFrame, zones: DataFrame, location: str)
 def share_by_value(df: DataFrame, column: str, out_name: str) -> DataFrame:
     """Rows and percentage of all rows per exact value (NULL is one value), largest first.
 
-    The grand total is one scalar aggregate, so no single-partition window
-    over the rows is needed.
+    Meant for low-cardinality columns such as payment types: the grand total
+    is a window over the aggregated rows (one per distinct value), so the
+    input is scanned once.
     """
+    from pyspark.sql import Window
+
     counts = df.groupBy(F.col(column).alias(out_name)).agg(F.count(F.lit(1)).alias("trips"))
-    total = df.agg(F.count(F.lit(1))).collect()[0][0] or 0
-    pct = F.round(F.lit(100.0) * F.col("trips") / F.lit(max(total, 1)), 2)
+    total = F.sum("trips").over(Window.partitionBy())
+    pct = F.round(F.lit(100.0) * F.col("trips") / total, 2)
     return counts.select(out_name, "trips", pct.alias("pct")).orderBy(F.col("trips").desc())
 
 

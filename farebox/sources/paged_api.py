@@ -64,8 +64,12 @@ def _is_empty_body(body):
 
 
 def readable_pages(pages: DataFrame) -> DataFrame:
-    """Pages from 1 up to, not including, the first missing or empty page number."""
-    nums = pages.select("page_number", _is_empty_body(F.col("body")).alias("_empty"))
+    """Pages from 1 up to, not including, the first missing or empty page number.
+
+    The page numbers and their emptiness (one small row per page) are
+    materialized once; the stop page is found from them with an anti join.
+    """
+    nums = pages.select("page_number", _is_empty_body(F.col("body")).alias("_empty")).checkpoint(eager=True)
     present = nums.select(F.col("page_number").alias("_p"))
     gaps = nums.select((F.col("page_number") + 1).alias("_next")).join(
         present, F.col("_next") == F.col("_p"), "left_anti")
@@ -98,6 +102,8 @@ def parse_trip_pages(pages: DataFrame, drop_empty_columns: bool = True) -> DataF
     rows = objs.select(*cols)
     if not drop_empty_columns:
         return rows
+    # Parse once: the rows are materialized, then both the check and the result read them.
+    rows = rows.checkpoint(eager=True)
     filled = rows.agg(*[F.count(F.col(c)).alias(c) for c in rows.columns]).collect()[0]
     return rows.select(*[c for c in rows.columns if filled[c] > 0])
 
