@@ -11,7 +11,7 @@ from farebox.schemas import NORMALIZED_TRIPS, STAGED_GREEN_COLUMNS
 _AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"]
 
 
-def _staged(raw: DataFrame, pickup: str, dropoff: str, with_green_only: bool) -> list[Column]:
+def _staged(pickup: str, dropoff: str, with_green_only: bool) -> list[Column]:
     cols = [
         whole_number("VendorID").alias("vendor_id"),
         whole_number("RatecodeID").alias("rate_code_id"),
@@ -39,13 +39,13 @@ def _staged(raw: DataFrame, pickup: str, dropoff: str, with_green_only: bool) ->
 def stage_green(raw: DataFrame) -> DataFrame:
     """Raw green trips with a vendor, renamed and cast; nothing else is filtered."""
     return raw.where(F.col("VendorID").isNotNull()).select(
-        *_staged(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime", True))
+        *_staged("lpep_pickup_datetime", "lpep_dropoff_datetime", True))
 
 
 def stage_yellow(raw: DataFrame) -> DataFrame:
     """Raw yellow trips with a vendor; 17 columns, no trip type or e-hail fee."""
     return raw.where(F.col("VendorID").isNotNull()).select(
-        *_staged(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", False))
+        *_staged("tpep_pickup_datetime", "tpep_dropoff_datetime", False))
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:
