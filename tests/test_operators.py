@@ -148,3 +148,27 @@ def test_month_helpers():
     assert interval.month_starts("2021-01-15", "2021-02-02") == [dt.date(2021, 1, 1), dt.date(2021, 2, 1)]
     from farebox.sources.files import calendar_months
     assert calendar_months("2021-01-15", "2021-02-01") == [dt.date(2021, 1, 1), dt.date(2021, 2, 1)]
+
+
+def _conformed(spark, rows):
+    # Made-up conformed trips: (vendor, pickup, total).
+    df = spark.createDataFrame(rows, "vendor_id int, pickup_datetime timestamp_ntz, total_amount decimal(18,3)")
+    for col in warehouse.CONFORMED_COLUMNS:
+        if col not in df.columns:
+            dtype = FACT_TRIPS[col].dataType if col in FACT_TRIPS.names else "string"
+            df = df.withColumn(col, F.lit(None).cast(dtype))
+    df = df.withColumns({"service_type": F.lit("Green"), "pickup_location_id": F.lit(1),
+                         "trip_id": F.concat_ws("-", "vendor_id", F.col("pickup_datetime").cast("string"))})
+    return df.select(*warehouse.CONFORMED_COLUMNS)
+
+
+def test_refresh_is_strict_unless_given_a_look_back(spark, tmp_dir):
+    first = [(1, ts("2021-01-01 10:00:00"), Decimal("1")), (1, ts("2021-02-01 10:00:00"), Decimal("2"))]
+    later = first + [(2, ts("2021-02-01 09:00:00"), Decimal("3")), (1, ts("2021-02-02 10:00:00"), Decimal("4"))]
+    strict, relaxed = f"{tmp_dir}/strict", f"{tmp_dir}/relaxed"
+    for path, look_back in ((strict, None), (relaxed, "2 hours")):
+        warehouse.refresh_fact_trips(spark, path, _conformed(spark, first), zones(spark))
+        warehouse.refresh_fact_trips(spark, path, _conformed(spark, later), zones(spark), look_back=look_back)
+    got = {p: sorted(r["trip_id"] for r in warehouse.read_fact(spark, p).collect()) for p in (strict, relaxed)}
+    assert len(got[strict]) == 3 and not any(t.startswith("2-") for t in got[strict])
+    assert len(got[relaxed]) == 4
