@@ -42,14 +42,20 @@ def scan_with_filename(df: DataFrame, column: str = "filename") -> DataFrame:
 
 def scan_union_by_name(spark: SparkSession, paths: Sequence[str], file_format: str = "parquet",
                        filename_column: str | None = None) -> DataFrame:
-    """Files whose columns drift: one scan per file, aligned by name, gaps NULL.
+    """Files whose columns drift: one scan per distinct layout, aligned by name, gaps NULL.
 
+    Files are grouped by the schema their own metadata declares (for CSV,
+    the header), so years of monthly files become a handful of scans.
     Unioning by name widens numeric types (a long and a double column give
     a double) where a merged Parquet schema would fail.
     """
-    out = None
+    groups: dict[str, list[str]] = {}
     for p in paths:
-        df = spark.read.format(file_format).option("header", "true").load(p)
+        schema = spark.read.format(file_format).option("header", "true").load(p).schema
+        groups.setdefault(schema.json(), []).append(p)
+    out = None
+    for group in groups.values():
+        df = spark.read.format(file_format).option("header", "true").load(group)
         if filename_column:
             df = scan_with_filename(df, filename_column)
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)

@@ -80,3 +80,16 @@ def test_sql_over_frames_and_small_column_helpers(spark):
     day, month, year = calendar_parts(F.lit("2021-03-14 10:00:00").cast("timestamp_ntz"))
     r = spark.range(1).select(day, month, year).collect()[0]
     assert (str(r[0]), str(r[1]), r[2]) == ("2021-03-14", "2021-03-01", 2021)
+
+
+def test_files_with_one_layout_share_a_scan(spark, tmp_dir):
+    for m in ("01", "02", "03"):
+        spark.createDataFrame([(1, 2.0)], "VendorID long, fare double").write.parquet(f"{tmp_dir}/y_2021-{m}")
+    spark.createDataFrame([(2, 3, 0.5)], "VendorID long, fare long, airport_fee double").write.parquet(
+        f"{tmp_dir}/y_2021-04")
+    paths = [f"{tmp_dir}/y_2021-{m}" for m in ("01", "02", "03", "04")]
+    df = files.scan_union_by_name(spark, paths, filename_column="filename")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 2
+    assert sorted((r["VendorID"], r["fare"], r["airport_fee"]) for r in df.collect()) == [
+        (1, 2.0, None), (1, 2.0, None), (1, 2.0, None), (2, 3.0, 0.5)]
