@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farebox import tables as t
 from farebox.functions.columns import boundary_diff, elapsed_diff
 from farebox.jobs.common import load, start
+from farebox.sinks.tables import table_exists
 from farebox.operators.quality import (
     any_negative,
     check_unique,
@@ -186,11 +187,14 @@ def check_negative_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
-    """Each source table has at least one row."""
+    """Each source table has at least one row; a missing table counts 0 rows and fails."""
     start(spark)
     parts = []
     for name in t.SOURCE_TABLES:
-        agg = load(spark, root, name).agg(F.count(F.lit(1)).alias("row_count"))
+        if table_exists(spark, t.table_path(root, name)):
+            agg = load(spark, root, name).agg(F.count(F.lit(1)).alias("row_count"))
+        else:
+            agg = spark.range(1).select(F.lit(0).cast("long").alias("row_count"))
         parts.append(agg.select(F.lit(name).alias("table_name"), "row_count",
                                 F.when(F.col("row_count") > 0, "pass").otherwise("fail").alias("status")))
     return _union(parts)

@@ -90,7 +90,8 @@ def parse_trip_pages(pages: DataFrame, drop_empty_columns: bool = True) -> DataF
 
     Names become snake_case; times are read as UTC instants.  Like schema
     inference on the loaded records, fields that are NULL in every record
-    are left out (one aggregation decides which).
+    are left out (one aggregation decides which); with no records at all,
+    every field is kept.
     """
     objs = pages.select(F.explode(F.from_json(F.col("body"), T.ArrayType(TRIP_OBJECT))).alias("o"))
     cols = []
@@ -104,7 +105,10 @@ def parse_trip_pages(pages: DataFrame, drop_empty_columns: bool = True) -> DataF
         return rows
     # Parse once: the rows are materialized, then both the check and the result read them.
     rows = rows.checkpoint(eager=True)
-    filled = rows.agg(*[F.count(F.col(c)).alias(c) for c in rows.columns]).collect()[0]
+    filled = rows.agg(F.count(F.lit(1)).alias("_rows"),
+                      *[F.count(F.col(c)).alias(c) for c in rows.columns]).collect()[0]
+    if not filled["_rows"]:
+        return rows
     return rows.select(*[c for c in rows.columns if filled[c] > 0])
 
 

@@ -46,3 +46,9 @@ def test_snake_case():
     assert paged_api.snake_case("Trip_Pickup_DateTime") == "trip_pickup_date_time"
     assert paged_api.snake_case("Total_Amt") == "total_amt"
     assert paged_api.snake_case("vendor_name") == "vendor_name"
+
+
+def test_endpoint_without_pages_keeps_every_field(spark):
+    pages = spark.createDataFrame([(2, json.dumps([trip(0)]))], paged_api.PAGE_SCHEMA)
+    rows = paged_api.parse_trip_pages(paged_api.readable_pages(pages))
+    assert rows.count() == 0 and "trip_pickup_date_time" in rows.columns

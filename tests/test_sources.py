@@ -93,3 +93,10 @@ def test_files_with_one_layout_share_a_scan(spark, tmp_dir):
     assert plan.count("Relation") == 2
     assert sorted((r["VendorID"], r["fare"], r["airport_fee"]) for r in df.collect()) == [
         (1, 2.0, None), (1, 2.0, None), (1, 2.0, None), (2, 3.0, 0.5)]
+
+
+def test_missing_source_table_fails_the_not_empty_check(spark, tmp_dir):
+    from farebox.jobs import checks
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{tmp_dir}/taxi_zones.parquet")
+    got = {r["table_name"]: (r["row_count"], r["status"]) for r in checks.check_not_empty(spark, tmp_dir).collect()}
+    assert got["taxi_zones"] == (1, "pass") and got["yellow_trips"] == (0, "fail")
