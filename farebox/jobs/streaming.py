@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox import tables as t
 from farebox.jobs.common import load, start, work_dir
-from farebox.sinks.tables import read_parquet_table, replace_table
+from farebox.sinks.tables import read_parquet_table, replace_table, table_exists
 from farebox.streaming import rides as rs
 
 TUMBLING_KEY = ["window_start", "location_id"]
@@ -114,6 +114,11 @@ def _rides(spark: SparkSession, topic: rs.Topic, control: rs.Topic | None = None
     return rs.with_event_time(rs.decode_rides(msgs))
 
 
+TUMBLING_SCHEMA = "window_start timestamp_ntz, location_id int, num_trips bigint"
+TIPS_SCHEMA = "window_start timestamp_ntz, tip_amount double"
+SESSION_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, location_id int, num_trips bigint"
+
+
 def run_tumbling_counts(spark: SparkSession, topic: rs.Topic, result: str, checkpoint: str) -> rs.RunReport:
     """Stream 5-minute counts per pickup location into a table keyed by window and location."""
     counts = rs.tumbling_trip_counts(_rides(spark, topic))
@@ -121,14 +126,17 @@ def run_tumbling_counts(spark: SparkSession, topic: rs.Topic, result: str, check
     return rs.run_until_caught_up(counts, sink, checkpoint, "update")
 
 
-def read_result(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+def read_result(spark: SparkSession, path: str, *columns: str, schema=None) -> DataFrame:
+    """A stream's result table; empty (with ``schema``) when the stream never wrote a batch."""
+    if schema is not None and not table_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*columns)
     return read_parquet_table(spark, path).select(*columns)
 
 
 def _tumbling(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "tumbling")
     run_tumbling_counts(spark, ride_topic(root), f"{work}/counts", f"{work}/checkpoint")
-    return read_result(spark, f"{work}/counts", "window_start", "location_id", "num_trips")
+    return read_result(spark, f"{work}/counts", "window_start", "location_id", "num_trips", schema=TUMBLING_SCHEMA)
 
 
 def _hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +144,7 @@ def _hourly(spark: SparkSession, root: str) -> DataFrame:
     tips = rs.tumbling_tip_totals(_rides(spark, ride_topic(root)), "1 hour")
     sink = rs.upsert_batches(spark, f"{work}/tips", ["window_start"], "window_date", rs.window_day())
     rs.run_until_caught_up(tips, sink, f"{work}/checkpoint", "update")
-    return read_result(spark, f"{work}/tips", "window_start", "tip_amount")
+    return read_result(spark, f"{work}/tips", "window_start", "tip_amount", schema=TIPS_SCHEMA)
 
 
 def _sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +154,8 @@ def _sessions(spark: SparkSession, root: str) -> DataFrame:
     sessions = rs.session_trip_counts(_rides(spark, ride_topic(root), control))
     sink = rs.upsert_batches(spark, f"{work}/sessions", TUMBLING_KEY, "window_date", rs.window_day())
     rs.run_until_caught_up(sessions, sink, f"{work}/checkpoint", "append")
-    return read_result(spark, f"{work}/sessions", "window_start", "window_end", "location_id", "num_trips")
+    return read_result(spark, f"{work}/sessions", "window_start", "window_end", "location_id", "num_trips",
+                       schema=SESSION_SCHEMA)
 
 
 def decode_ride_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -157,6 +166,8 @@ def decode_ride_stream(spark: SparkSession, root: str) -> DataFrame:
     q = (decoded.writeStream.format("parquet").option("path", f"{work}/rides")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
+    if not table_exists(spark, f"{work}/rides"):
+        return spark.createDataFrame([], decoded.schema)
     return spark.read.parquet(f"{work}/rides")
 
 
@@ -171,6 +182,8 @@ def count_long_rides(spark: SparkSession, root: str) -> DataFrame:
         replace_table(batch, f"{work}/count")
 
     rs.run_until_caught_up(total, replace, f"{work}/checkpoint", "complete")
+    if not table_exists(spark, f"{work}/count"):
+        return spark.range(1).select(F.lit(0).cast("long").alias("rides"))
     return spark.read.parquet(f"{work}/count")
 
 
@@ -220,7 +233,7 @@ def upsert_window_results(spark: SparkSession, root: str) -> DataFrame:
     topic = ride_topic(root)
     run_tumbling_counts(spark, topic, f"{work}/counts", f"{work}/checkpoint-1")
     run_tumbling_counts(spark, topic, f"{work}/counts", f"{work}/checkpoint-2")
-    return read_result(spark, f"{work}/counts", "window_start", "location_id", "num_trips")
+    return read_result(spark, f"{work}/counts", "window_start", "location_id", "num_trips", schema=TUMBLING_SCHEMA)
 
 
 def watermark_dropped_rides(spark: SparkSession, root: str) -> DataFrame:

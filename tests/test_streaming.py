@@ -146,3 +146,13 @@ def test_windows_do_not_depend_on_the_session_zone(spark, tmp_dir):
     assert results[0][0] == (ts("2021-03-14 01:55:00"), 7, 1)
     assert [r[0] for r in results[0]] == [ts("2021-03-14 01:55:00"), ts("2021-03-14 02:00:00"),
                                           ts("2021-03-14 02:30:00"), ts("2021-03-14 03:00:00")]
+
+
+def test_jobs_over_an_empty_topic_return_empty_results(spark, tmp_dir):
+    empty = f"{tmp_dir}/data"
+    spark.createDataFrame([], rs.TOPIC_MESSAGE).write.parquet(f"{empty}/ride_messages.parquet")
+    assert jobs.tumbling_trip_counts(spark, empty).count() == 0
+    assert jobs.session_trip_counts(spark, empty).count() == 0
+    assert jobs.hourly_tip_totals(spark, empty).count() == 0
+    assert jobs.decode_ride_stream(spark, empty).count() == 0
+    assert [tuple(r) for r in jobs.count_long_rides(spark, empty).collect()] == [(0,)]
