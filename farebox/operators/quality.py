@@ -23,7 +23,7 @@ def status(failures: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail"))
 
 
-def _rows_from_counts(agg: DataFrame, specs: Sequence[tuple[str, str | None, str]]) -> DataFrame:
+def rows_from_counts(agg: DataFrame, specs: Sequence[tuple[str, str | None, str]]) -> DataFrame:
     """Turn one aggregated row into one row per (check, column).
 
     ``specs`` holds ``(check, column, alias of the count in agg)``.
@@ -40,7 +40,7 @@ def _rows_from_counts(agg: DataFrame, specs: Sequence[tuple[str, str | None, str
 def not_null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """NULL rows per column; one pass over ``df``."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_nn{i}") for i, c in enumerate(columns)])
-    return _rows_from_counts(agg, [("not_null", c, f"_nn{i}") for i, c in enumerate(columns)])
+    return rows_from_counts(agg, [("not_null", c, f"_nn{i}") for i, c in enumerate(columns)])
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,7 +51,7 @@ def check_unique(df: DataFrame, column: str, check: str = "unique") -> DataFrame
     """Distinct non-NULL values occurring in more than one row."""
     dup = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
     agg = dup.agg(F.count(F.lit(1)).alias("_f"))
-    return _rows_from_counts(agg, [(check, column, "_f")])
+    return rows_from_counts(agg, [(check, column, "_f")])
 
 
 def check_unique_combination(df: DataFrame, columns: Sequence[str],
@@ -59,14 +59,14 @@ def check_unique_combination(df: DataFrame, columns: Sequence[str],
     """Key combinations (NULL a value) that occur in more than one row."""
     dup = df.groupBy(*columns).count().where(F.col("count") > 1)
     agg = dup.agg(F.count(F.lit(1)).alias("_f"))
-    return _rows_from_counts(agg, [(check, ",".join(columns), "_f")])
+    return rows_from_counts(agg, [(check, ",".join(columns), "_f")])
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence, check: str = "accepted_values") -> DataFrame:
     """Distinct non-NULL values outside ``values``; NULL passes."""
     c = F.col(column)
     agg = df.agg(F.count_distinct(F.when(~c.isin(list(values)), c)).alias("_f"))
-    return _rows_from_counts(agg, [(check, column, "_f")])
+    return rows_from_counts(agg, [(check, column, "_f")])
 
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str,
@@ -75,7 +75,7 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
     keys = bounded_broadcast(parent.select(F.col(field).alias("_pk")).distinct())
     orphans = child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_pk"), "left_anti")
     agg = orphans.agg(F.count(F.lit(1)).alias("_f"))
-    return _rows_from_counts(agg, [(check, column, "_f")])
+    return rows_from_counts(agg, [(check, column, "_f")])
 
 
 def relationship_counts(child: DataFrame, columns: Sequence[str], parent: DataFrame, field: str,
@@ -92,13 +92,13 @@ def relationship_counts(child: DataFrame, columns: Sequence[str], parent: DataFr
         df = df.join(k, F.col(f"_c{i}") == F.col(f"_k{i}"), "left")
     agg = df.agg(*[F.count_if(F.col(f"_c{i}").isNotNull() & F.col(f"_k{i}").isNull()).alias(f"_f{i}")
                    for i in range(len(columns))])
-    return _rows_from_counts(agg, [(check, c, f"_f{i}") for i, c in enumerate(columns)])
+    return rows_from_counts(agg, [(check, c, f"_f{i}") for i, c in enumerate(columns)])
 
 
 def check_non_negative(df: DataFrame, columns: Sequence[str], check: str = "non_negative") -> DataFrame:
     """Rows below zero per column; NULL passes."""
     agg = df.agg(*[F.count_if(F.col(c) < 0).alias(f"_neg{i}") for i, c in enumerate(columns)])
-    return _rows_from_counts(agg, [(check, c, f"_neg{i}") for i, c in enumerate(columns)])
+    return rows_from_counts(agg, [(check, c, f"_neg{i}") for i, c in enumerate(columns)])
 
 
 def any_negative(columns: Sequence[str]) -> Column:
@@ -131,7 +131,7 @@ def trip_check_counts(df: DataFrame, pickup: str, dropoff: str, amounts: Sequenc
         ("trip_duration", None, "_dur"),
         ("non_negative_amounts", None, "_neg"),
     ]
-    return _rows_from_counts(df.agg(*aggs), specs)
+    return rows_from_counts(df.agg(*aggs), specs)
 
 
 def assert_checks_pass(checks: DataFrame, what: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import boundary_diff, surrogate_key, vendor_name
 from farebox.operators.dedupe import dedupe_first
 from farebox.operators.filters import time_literal
-from farebox.operators.lookups import add_zone_roles, dim_zones, join_payment_lookup
+from farebox.operators.lookups import add_zone_roles, bounded_broadcast, dim_zones, join_payment_lookup
 from farebox.operators.quality import (
     DataQualityError,
     assert_contract,
@@ -23,7 +23,7 @@ from farebox.operators.quality import (
     check_unique,
     check_unique_combination,
     not_null_counts,
-    relationship_counts,
+    rows_from_counts,
 )
 from farebox.operators.staging import stage_fhv, stage_green, stage_yellow, union_services
 from farebox.schemas import FACT_TRIPS, STAGED_GREEN_COLUMNS, TRIP_KEY
@@ -108,15 +108,29 @@ def best_zone_of_year(mart: DataFrame, service: str, year: int) -> DataFrame:
 
 
 def fact_tests(fact: DataFrame, zone_dim: DataFrame) -> DataFrame:
-    """The declared data tests of the trip fact; ``zone_dim`` is the zone dimension."""
-    dim = zone_dim
-    parts = [
-        not_null_counts(fact, ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]),
-        check_unique(fact, "trip_id"),
-        check_accepted_values(fact, "service_type", SERVICES),
-        relationship_counts(fact, ["pickup_location_id", "dropoff_location_id"], dim, "location_id"),
-    ]
-    return _union(parts).select(F.lit("fact_trips").alias("model"), "*")
+    """The declared data tests of the trip fact; ``zone_dim`` is the zone dimension.
+
+    Not-null, accepted values and both zone relationships share one pass
+    over the fact (zone ids are broadcast after a size check); uniqueness
+    of ``trip_id`` is a second, grouped pass.
+    """
+    required = ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]
+    keys = bounded_broadcast(zone_dim.select(F.col("location_id").alias("_k")).distinct())
+    df = fact.select(*required, "pickup_location_id", "dropoff_location_id")
+    df = df.join(keys.select(F.col("_k").alias("_kp")), F.col("pickup_location_id") == F.col("_kp"), "left")
+    df = df.join(keys.select(F.col("_k").alias("_kd")), F.col("dropoff_location_id") == F.col("_kd"), "left")
+    service = F.col("service_type")
+    agg = df.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"_nn{i}") for i, c in enumerate(required)],
+        F.count_distinct(F.when(~service.isin(SERVICES), service)).alias("_acc"),
+        F.count_if(F.col("pickup_location_id").isNotNull() & F.col("_kp").isNull()).alias("_rp"),
+        F.count_if(F.col("dropoff_location_id").isNotNull() & F.col("_kd").isNull()).alias("_rd"),
+    )
+    one_pass = rows_from_counts(agg, [("not_null", c, f"_nn{i}") for i, c in enumerate(required)]
+                                + [("accepted_values", "service_type", "_acc"),
+                                   ("relationships", "pickup_location_id", "_rp"),
+                                   ("relationships", "dropoff_location_id", "_rd")])
+    return one_pass.unionByName(check_unique(fact, "trip_id")).select(F.lit("fact_trips").alias("model"), "*")
 
 
 def mart_tests(mart: DataFrame) -> DataFrame:
