@@ -43,6 +43,17 @@ def not_null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows_from_counts(agg, [("not_null", c, f"_nn{i}") for i, c in enumerate(columns)])
 
 
+def column_checks(df: DataFrame, not_null: Sequence[str] = (), accepted: dict | None = None) -> DataFrame:
+    """Not-null and accepted-values checks of one table in a single aggregation."""
+    accepted = accepted or {}
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"_nn{i}") for i, c in enumerate(not_null)]
+    aggs += [F.count_distinct(F.when(~F.col(c).isin(list(v)), F.col(c))).alias(f"_av{i}")
+             for i, (c, v) in enumerate(accepted.items())]
+    specs = [("not_null", c, f"_nn{i}") for i, c in enumerate(not_null)]
+    specs += [("accepted_values", c, f"_av{i}") for i, c in enumerate(accepted)]
+    return rows_from_counts(df.agg(*aggs), specs)
+
+
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return not_null_counts(df, columns)
 

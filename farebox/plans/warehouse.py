@@ -19,7 +19,7 @@ from farebox.operators.lookups import add_zone_roles, bounded_broadcast, dim_zon
 from farebox.operators.quality import (
     DataQualityError,
     assert_contract,
-    check_accepted_values,
+    column_checks,
     check_unique,
     check_unique_combination,
     not_null_counts,
@@ -136,9 +136,8 @@ def fact_tests(fact: DataFrame, zone_dim: DataFrame) -> DataFrame:
 def mart_tests(mart: DataFrame) -> DataFrame:
     """The declared data tests of the revenue mart."""
     parts = [
-        not_null_counts(mart, ["pickup_zone", "revenue_month", "service_type",
-                               "revenue_monthly_total_amount", "total_monthly_trips"]),
-        check_accepted_values(mart, "service_type", SERVICES),
+        column_checks(mart, ["pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount",
+                             "total_monthly_trips"], {"service_type": SERVICES}),
         check_unique_combination(mart, ["pickup_zone", "revenue_month", "service_type"]),
     ]
     return _union(parts).select(F.lit("monthly_zone_revenue").alias("model"), "*")
@@ -158,9 +157,9 @@ def staging_tests(green: DataFrame, yellow: DataFrame, fhv: DataFrame) -> DataFr
 def conformed_tests(conformed: DataFrame) -> DataFrame:
     """Declared tests of the conformed trips."""
     parts = [
-        not_null_counts(conformed, ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]),
+        column_checks(conformed, ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"],
+                      {"service_type": SERVICES}),
         check_unique(conformed, "trip_id"),
-        check_accepted_values(conformed, "service_type", SERVICES),
     ]
     return _union(parts).select(F.lit("conformed_trips").alias("model"), "*")
 
