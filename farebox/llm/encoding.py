@@ -57,7 +57,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode_strings: Callable[[list[str]], Encoded],
-                 encode_words: Callable[[list[str]], Encoded] | None = None, limit: int = 1_000_000,
+                 encode_words: Callable[[list[str]], Encoded] | None = None, limit: int = 700_000,
                  narrow: bool = False):
         self.narrow = narrow  # whether every id fits two bytes
         self.encode_strings, self.encode_words, self.limit = encode_strings, encode_words or encode_strings, limit

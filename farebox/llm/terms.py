@@ -33,8 +33,8 @@ class Words:
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
     """Split texts at ASCII white space; ``lower`` turns A-Z into a-z first.  A null text has no words."""
     texts = pc.cast(texts, pa.large_string()).fill_null("")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
-    coded = lists.values.dictionary_encode()
+    lists = pc.ascii_split_whitespace(texts)
+    coded = (pc.ascii_lower(lists.values) if lower else lists.values).dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
     doc = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
     # White space at the ends of a text leaves empty words.
