@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     nothing changes: about log2 of the longest chain rounds.  Rounds are written to the shared folder.  A hub's
     neighbours are reduced to their minimum before the shuffle, and its rows in the join can be split.
     """
-    edges, before = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), None
+    ordered = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges, before = stored(ordered.distinct(), "components"), None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
