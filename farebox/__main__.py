@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -40,12 +41,17 @@ def main(argv: list[str] | None = None) -> int:
     if job is None:
         parser.error(f"unknown job {args.job!r}")
     spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
-    result = job(spark, args.data_dir)
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always", warehouse.DataTestsFailed)
+        result = job(spark, args.data_dir)
+    failures = [str(w.message) for w in caught if issubclass(w.category, warehouse.DataTestsFailed)]
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    for text in failures:
+        print(text, file=sys.stderr)
+    return int(bool(failures))
 
 
 if __name__ == "__main__":

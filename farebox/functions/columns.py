@@ -87,8 +87,8 @@ def utc_as_wall_clock(c: ColumnLike) -> Column:
 
 
 def _floor_div(x: Column, n: int) -> Column:
-    # Floor division of a long; the dividend is made divisible first, so decimal division is exact.
-    return ((x - F.pmod(x, F.lit(n))).cast("decimal(20,0)") / F.lit(n)).cast("long")
+    # Whole-number division truncates; a dividend made divisible first gives the floor.
+    return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n))
 
 
 def boundary_diff(unit: str, start: ColumnLike, end: ColumnLike) -> Column:
@@ -164,12 +164,9 @@ def surrogate_key(*cols: ColumnLike) -> Column:
 def hash_key(*cols: ColumnLike, separator: str = "||") -> Column:
     """64-bit key of the values joined by ``separator``; NULL values are skipped.
 
-    The key is the first 60 bits of the MD5 of that text, read as a
-    ``bigint``: equal values give equal keys, and other SQL engines can
-    compute the same number from the same text.
+    Equal values give equal keys.
     """
-    text = F.concat_ws(separator, *[_col(c).cast("string") for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+    return F.xxhash64(F.concat_ws(separator, *[_col(c).cast("string") for c in cols]))
 
 
 def vendor_name(c: ColumnLike) -> Column:

@@ -75,15 +75,12 @@ ranked AS (
                                         {", ".join(c.strip() + " ASC NULLS LAST" for c in _TIE.split(","))}) AS rn
   FROM labelled
 )
-SELECT CAST(('0x' || substr(md5(concat_ws('||', service_type, CAST(pickup_datetime AS VARCHAR),
-                                          CAST(pickup_location_id AS VARCHAR), CAST(dropoff_location_id AS VARCHAR),
-                                          CAST(vendor_id AS VARCHAR))), 1, 15)) AS BIGINT) AS trip_id,
-       * EXCLUDE (rn)
+SELECT * EXCLUDE (rn)
 FROM ranked WHERE rn = 1
 """
 
 CLEANSE_TRIPS_SQL = f"""
-SELECT {", ".join(CLEANSED_COLUMNS)} FROM ({CLEANSED_TRIPS_SQL}) c
+SELECT {", ".join(CLEANSED_COLUMNS[1:])} FROM ({CLEANSED_TRIPS_SQL}) c
 """
 
 PAYMENT_REPORT_SQL = f"""
@@ -97,7 +94,7 @@ ORDER BY date
 REFRESH_PAYMENT_REPORT_SQL = PAYMENT_REPORT_SQL
 
 REPLACE_INTERVAL_SQL = f"""
-SELECT trip_id, service_type, pickup_datetime, total_amount FROM ({CLEANSED_TRIPS_SQL}) c
+SELECT service_type, pickup_datetime, total_amount FROM ({CLEANSED_TRIPS_SQL}) c
 WHERE NOT (pickup_datetime >= TIMESTAMP '2021-02-10' AND pickup_datetime < TIMESTAMP '2021-02-11')
 """
 

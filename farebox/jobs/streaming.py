@@ -103,8 +103,11 @@ FROM green_trips WHERE source_file = 'green_tripdata_2021-10.csv'
 
 
 def ride_topic(root: str) -> rs.Topic:
-    """The ``ride_messages`` table of a data folder, read as a topic."""
-    return rs.Topic(path=root.rstrip("/"), glob=f"{t.RIDE_MESSAGES}.parquet")
+    """The ``ride_messages`` table of a data folder, one file or a folder of part files, read as a topic.
+
+    A stream source takes a pattern where it would refuse a single file, hence the one-letter class.
+    """
+    return rs.Topic(path=f"{root.rstrip('/')}/{t.RIDE_MESSAGES}.parque[t]")
 
 
 def _rides(spark: SparkSession, topic: rs.Topic, control: rs.Topic | None = None) -> DataFrame:
@@ -120,10 +123,17 @@ SESSION_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, location
 
 
 def run_tumbling_counts(spark: SparkSession, topic: rs.Topic, result: str, checkpoint: str) -> rs.RunReport:
-    """Stream 5-minute counts per pickup location into a table keyed by window and location."""
-    counts = rs.tumbling_trip_counts(_rides(spark, topic))
-    sink = rs.upsert_batches(spark, result, TUMBLING_KEY, "window_date", rs.window_day())
-    return rs.run_until_caught_up(counts, sink, checkpoint, "update")
+    """Stream 5-minute counts per pickup location, one part per micro-batch; ``read_counts`` adds them up.
+
+    No state is kept between batches, so a late ride is counted like any other, also after a restart.
+    """
+    return rs.run_until_caught_up(_rides(spark, topic), rs.store_batches(result, rs.tumbling_trip_counts), checkpoint, "append")
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Trips per window and location over all stored batches."""
+    parts = read_result(spark, path, "window_start", "location_id", "num_trips", schema=TUMBLING_SCHEMA)
+    return parts.groupBy("window_start", "location_id").agg(F.sum("num_trips").alias("num_trips"))
 
 
 def read_result(spark: SparkSession, path: str, *columns: str, schema=None) -> DataFrame:
@@ -136,15 +146,15 @@ def read_result(spark: SparkSession, path: str, *columns: str, schema=None) -> D
 def _tumbling(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "tumbling")
     run_tumbling_counts(spark, ride_topic(root), f"{work}/counts", f"{work}/checkpoint")
-    return read_result(spark, f"{work}/counts", "window_start", "location_id", "num_trips", schema=TUMBLING_SCHEMA)
+    return read_counts(spark, f"{work}/counts")
 
 
 def _hourly(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "hourly_tips")
-    tips = rs.tumbling_tip_totals(_rides(spark, ride_topic(root)), "1 hour")
-    sink = rs.upsert_batches(spark, f"{work}/tips", ["window_start"], "window_date", rs.window_day())
-    rs.run_until_caught_up(tips, sink, f"{work}/checkpoint", "update")
-    return read_result(spark, f"{work}/tips", "window_start", "tip_amount", schema=TIPS_SCHEMA)
+    sink = rs.store_batches(f"{work}/tips", lambda rides: rs.tumbling_tip_totals(rides, "1 hour"))
+    rs.run_until_caught_up(_rides(spark, ride_topic(root)), sink, f"{work}/checkpoint", "append")
+    parts = read_result(spark, f"{work}/tips", "window_start", "tip_amount", schema=TIPS_SCHEMA)
+    return parts.groupBy("window_start").agg(F.sum("tip_amount").alias("tip_amount"))
 
 
 def _sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +243,7 @@ def upsert_window_results(spark: SparkSession, root: str) -> DataFrame:
     topic = ride_topic(root)
     run_tumbling_counts(spark, topic, f"{work}/counts", f"{work}/checkpoint-1")
     run_tumbling_counts(spark, topic, f"{work}/counts", f"{work}/checkpoint-2")
-    return read_result(spark, f"{work}/counts", "window_start", "location_id", "num_trips", schema=TUMBLING_SCHEMA)
+    return read_counts(spark, f"{work}/counts")
 
 
 def watermark_dropped_rides(spark: SparkSession, root: str) -> DataFrame:

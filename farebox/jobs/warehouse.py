@@ -9,6 +9,7 @@ compares the jobs with them.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -345,6 +346,10 @@ def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     return wh.fact_tests(fact, lookups.dim_zones(load(spark, root, t.ZONES))).unionByName(wh.mart_tests(mart))
 
 
+class DataTestsFailed(UserWarning):
+    """A run finished, but data tests failed; the command line then exits with 1."""
+
+
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """Whole warehouse run; one row per model with its status and stored rows."""
     start(spark)
@@ -352,6 +357,8 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     result = wh.build_warehouse(
         spark, load(spark, root, t.GREEN), load(spark, root, t.YELLOW), load(spark, root, t.FHV),
         load(spark, root, t.ZONES), load(spark, root, t.PAYMENT_TYPES), out)
+    if not result.ok:
+        warnings.warn("data tests failed; see warehouse_tests", DataTestsFailed, stacklevel=2)
     return spark.createDataFrame(result.models, "model string, status string, rows bigint")
 
 

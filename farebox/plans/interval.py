@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import hash_key
 from farebox.operators.dedupe import dedupe_first
-from farebox.operators.filters import absolute_amounts, filter_time_range, filter_valid_trips
+from farebox.operators.filters import absolute_amounts, filter_time_range, filter_valid_trips, time_literal
 from farebox.operators.lookups import join_payment_lookup
 from farebox.operators.quality import (
     CHECK_COLUMNS,
@@ -28,7 +28,7 @@ from farebox.operators.quality import (
 )
 from farebox.operators.staging import normalize_trips
 from farebox.schemas import CLEANSED_AMOUNTS, NORMALIZED_TRIPS
-from farebox.sinks.tables import append_table, read_parquet_table, replace_interval
+from farebox.sinks.tables import append_table, read_parquet_table, replace_interval, table_exists
 
 CLEANSE_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 RAW_PARTITION = "pickup_month"
@@ -154,16 +154,25 @@ def refresh_window(spark: SparkSession, raw_path: str, staged_path: str, report_
     """Replace the cleansed window and the report months it touches; check both.
 
     Returns the report rows of the refreshed months.  Any failing check
-    raises before the report is written.
+    raises before the report is written.  Where the rest of the window's months
+    has no cleansed trips yet, whole months are cleansed, so that the report
+    never holds a part of a month.
     """
+    months = month_starts(start, end)
+    m_start = months[0].isoformat()
+    m_end = (months[-1].replace(day=28) + dt.timedelta(days=4)).replace(day=1).isoformat()
+    for edge in {months[0], months[-1]}:
+        after = (edge.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        known = read_parquet_table(spark, staged_path) if table_exists(spark, staged_path) else None
+        inside = (F.col("pickup_datetime") >= time_literal(start)) & (F.col("pickup_datetime") < time_literal(end))
+        if known is None or not filter_time_range(known, "pickup_datetime", edge.isoformat(), after.isoformat()) \
+                .where(~inside).limit(1).count():
+            start, end = min(str(start), edge.isoformat()), max(str(end), after.isoformat())
     raw = read_raw(spark, raw_path, start, end)
     cleansed = with_pickup_date(cleanse_trips(raw, payment_methods, start, end))
     replace_interval(spark, staged_path, cleansed, "pickup_datetime", start, end, STAGED_PARTITION)
     staged = read_parquet_table(spark, staged_path)
     assert_checks_pass(staging_checks(filter_time_range(staged, "pickup_datetime", start, end)), "cleansed trips")
-    months = month_starts(start, end)
-    m_start = months[0].isoformat()
-    m_end = (months[-1].replace(day=28) + dt.timedelta(days=4)).replace(day=1).isoformat()
     # The report has one row per month, service and payment method: small enough to cache
     # while it is checked and written.
     report = payment_report(staged, m_start, m_end).cache()

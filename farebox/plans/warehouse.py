@@ -222,9 +222,9 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
     result = BuildResult()
     raw = load_raw_tables(spark, {"green": green_raw, "yellow": yellow_raw, "fhv": fhv_raw}, out_dir)
 
-    def write(name: str, df: DataFrame) -> DataFrame:
+    def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         path = f"{out_dir}/{name}"
-        replace_table(df, path)
+        replace_table(df, path, partition_by)
         stored = spark.read.parquet(path)
         result.models.append((name, "success", stored.count()))
         return stored
@@ -239,7 +239,8 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
     conformed = write("conformed_trips", conformed_trips(unioned, payment_types))
     fact_frame = fact_trips(conformed, zones)
     assert_contract(fact_frame, FACT_TRIPS, "fact_trips")
-    fact = write("fact_trips", fact_frame)
+    # Stored as refresh_fact_trips keeps it, so that later runs can merge into it.
+    fact = write("fact_trips", with_partition(fact_frame), (FACT_PARTITION,)).drop(FACT_PARTITION)
     tests = fact_tests(fact, zones_t).cache()
     result.tests.append(tests)
     fact_ok = tests.where(F.col("status") != "pass").limit(1).count() == 0

@@ -15,6 +15,8 @@ completes it.  There is no transaction log; one writer per table is assumed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +39,14 @@ def read_parquet_table(spark: SparkSession, path: str, merge_schema: bool = True
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a table; any other failure to read it is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -138,39 +143,37 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequen
     function of the key (``partition_follows_key``), no key can move and the
     target is read only in the partitions the source touches.  New source
     columns are added to the table (old rows read NULL); none is dropped.
-    Merging the same source again changes nothing.
+    Merging the same source again changes nothing.  NULL matches NULL in a key;
+    a key that occurs twice in the source raises.
     """
     keys = list(keys)
+    source = source.checkpoint(eager=True)  # used several times below
+    if source.groupBy(*keys).count().where("count > 1").limit(1).count():
+        raise ValueError(f"the source has several rows with one key ({', '.join(keys)})")
     if not table_exists(spark, path):
         replace_table(source, path, [partition_col])
         return
-    # The source is used three times below; materialize it once.
-    source = source.checkpoint(eager=True)
     target = read_parquet_table(spark, path, merge_schema)
-    src_keys = source.select(*keys).distinct()
+    src_keys = source.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
     touched = source.select(partition_col)
     if not partition_follows_key:
-        touched = touched.unionByName(target.join(src_keys, keys, "left_semi").select(partition_col))
+        touched = touched.unionByName(target.join(src_keys, same_key, "left_semi").select(partition_col))
     affected = _distinct_values(touched, partition_col)
     if not affected:
         return
     in_affected = _in_values(F.col(partition_col), affected)
-    keep = target.where(in_affected).join(src_keys, keys, "left_anti")
+    keep = target.where(in_affected).join(src_keys, same_key, "left_anti")
     content = keep.unionByName(source, allowMissingColumns=True)
     _overwrite_partitions(spark, content, path, partition_col, affected)
 
 
 def partition_values(spark: SparkSession, path: str, partition_col: str) -> list[str]:
-    """Values of a partition column, from the folder listing alone (no data is read)."""
+    """Values of a partition column as text, nulls left out; no data column is read."""
     if not table_exists(spark, path):
         return []
-    prefix = f"{partition_col}="
-    found = set()
-    for f in spark.read.parquet(path).inputFiles():
-        for part in f.split("/"):
-            if part.startswith(prefix):
-                found.add(part[len(prefix):])
-    return sorted(found)
+    values = spark.read.parquet(path).select(F.col(partition_col).cast("string")).distinct()
+    return sorted(r[0] for r in values.collect() if r[0] is not None)
 
 
 def high_water_mark(spark: SparkSession, path: str, ts_col: str, partition_col: str):
@@ -179,7 +182,7 @@ def high_water_mark(spark: SparkSession, path: str, ts_col: str, partition_col:
     Partitions are tried from the newest down, so usually only the newest
     partition is read instead of the whole column.  ``None`` for an empty table.
     """
-    values = [v for v in partition_values(spark, path, partition_col) if v != HIVE_NULL_PARTITION]
+    values = partition_values(spark, path, partition_col)
     table = read_parquet_table(spark, path, merge_schema=False)
     for v in sorted(values, reverse=True):
         mark = table.where(F.col(partition_col) == F.lit(v).cast("date")).agg(F.max(ts_col)).collect()[0][0]

@@ -19,7 +19,7 @@ Either way, :func:`parse_trip_pages` turns page bodies into rows.
 from __future__ import annotations
 
 import re
-import urllib.error
+import time
 import urllib.request
 from collections.abc import Iterator
 
@@ -85,31 +85,20 @@ def readable_pages(pages: DataFrame) -> DataFrame:
     return keep if stop is None else keep.where(F.col("page_number") < stop)
 
 
-def parse_trip_pages(pages: DataFrame, drop_empty_columns: bool = True) -> DataFrame:
+def parse_trip_pages(pages: DataFrame) -> DataFrame:
     """One row per trip object of each page, repeats kept.
 
-    Names become snake_case; times are read as UTC instants.  Like schema
-    inference on the loaded records, fields that are NULL in every record
-    are left out (one aggregation decides which); with no records at all,
-    every field is kept.
+    Names become snake_case; times are read as UTC instants.  The columns are the same for any pages.  A page
+    that is cut off, or holds a value of another type, fails the job.
     """
-    objs = pages.select(F.explode(F.from_json(F.col("body"), T.ArrayType(TRIP_OBJECT))).alias("o"))
+    objs = pages.select(F.explode(F.from_json(F.col("body"), T.ArrayType(TRIP_OBJECT), {"mode": "FAILFAST"})).alias("o"))
     cols = []
     for f in TRIP_OBJECT.fields:
         c = F.col(f"o.{f.name}")
         if f.name in _TIME_FIELDS:
             c = F.to_timestamp(F.concat(c, F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
         cols.append(c.alias(snake_case(f.name)))
-    rows = objs.select(*cols)
-    if not drop_empty_columns:
-        return rows
-    # Parse once: the rows are materialized, then both the check and the result read them.
-    rows = rows.checkpoint(eager=True)
-    filled = rows.agg(F.count(F.lit(1)).alias("_rows"),
-                      *[F.count(F.col(c)).alias(c) for c in rows.columns]).collect()[0]
-    if not filled["_rows"]:
-        return rows
-    return rows.select(*[c for c in rows.columns if filled[c] > 0])
+    return objs.select(*cols)
 
 
 class _PageRange(InputPartition):
@@ -117,13 +106,19 @@ class _PageRange(InputPartition):
         self.first, self.last = first, last
 
 
-def _fetch(url_template: str, page: int, timeout: float) -> str | None:
+def _fetch(url_template: str, page: int, timeout: float, attempts: int = 4) -> str | None:
+    """A page's body, or ``None`` if the endpoint has no such page.  Other errors are retried, then raised."""
     url = url_template.format(page=page)
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.read().decode("utf-8")
-    except (urllib.error.HTTPError, FileNotFoundError, urllib.error.URLError):
-        return None
+    for attempt in range(1, attempts + 1):
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.read().decode("utf-8")
+        except OSError as e:
+            if getattr(e, "code", None) in (404, 410) or isinstance(getattr(e, "reason", e), FileNotFoundError):
+                return None
+            if attempt == attempts:
+                raise
+            time.sleep(0.5 * 2 ** attempt)
 
 
 def _has_rows(body: str | None) -> bool:
@@ -191,4 +186,5 @@ def read_paged_api(spark, url_template: str, **options) -> DataFrame:
     reader = spark.read.format("paged_json").option("url", url_template)
     for k, v in options.items():
         reader = reader.option(k, str(v))
-    return parse_trip_pages(readable_pages(reader.load()))
+    # Stored once, so that the stop rule and the parsing fetch no page again.
+    return parse_trip_pages(readable_pages(reader.load().checkpoint(eager=True)))

@@ -77,8 +77,14 @@ def parse_payload(payload: Column) -> Column:
 
 
 def decode_rides(messages: DataFrame) -> DataFrame:
-    """Typed ride columns, with both times parsed, for each message (batch or stream)."""
-    r = messages.select("msg_offset", parse_payload(F.col("payload")).alias("r"))
+    """Typed ride columns, with both times parsed, for each message (batch or stream).
+
+    A payload that is blank, or an object without a pickup time, fails the job as a malformed one does.
+    """
+    ride = parse_payload(F.col("payload"))
+    checked = F.when(ride["lpep_pickup_datetime"].isNull(),
+                     F.raise_error(F.concat(F.lit("not a ride, at offset "), F.col("msg_offset")))).otherwise(ride)
+    r = messages.select("msg_offset", checked.alias("r"))
     return r.select(
         "msg_offset",
         parse_timestamp_text(F.col("r.lpep_pickup_datetime")).alias("pickup_time"),
@@ -222,6 +228,19 @@ def upsert_batches(spark: SparkSession, path: str, keys: Sequence[str], partitio
     return write
 
 
+def store_batches(path: str, summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each micro-batch's summary under its batch number.
+
+    A replayed batch replaces its own part.  Batch 0 belongs to a fresh checkpoint, which reads the topic from its
+    start, so it replaces the whole table.  Readers add the parts up.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        mode = "static" if batch_id == 0 else "dynamic"
+        (summarize(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", mode).partitionBy("batch").parquet(path))
+    return write
+
+
 @dataclass
 class RunReport:
     batches: int

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
+import urllib.error
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.sources import paged_api
@@ -25,7 +28,7 @@ def test_stop_rule_on_stored_pages(spark):
          (4, json.dumps([trip(3)])), (6, json.dumps([trip(4)]))], paged_api.PAGE_SCHEMA)
     rows = paged_api.parse_trip_pages(paged_api.readable_pages(pages))
     assert rows.count() == 3
-    assert "rate_code" not in rows.columns and "trip_pickup_date_time" in rows.columns
+    assert "rate_code" in rows.columns and "trip_pickup_date_time" in rows.columns
     gap = spark.createDataFrame([(1, json.dumps([trip(0)])), (3, json.dumps([trip(1)]))], paged_api.PAGE_SCHEMA)
     assert paged_api.parse_trip_pages(paged_api.readable_pages(gap)).count() == 1
 
@@ -52,3 +55,34 @@ def test_endpoint_without_pages_keeps_every_field(spark):
     pages = spark.createDataFrame([(2, json.dumps([trip(0)]))], paged_api.PAGE_SCHEMA)
     rows = paged_api.parse_trip_pages(paged_api.readable_pages(pages))
     assert rows.count() == 0 and "trip_pickup_date_time" in rows.columns
+
+
+class Failing:
+    """Answers like an endpoint that is overloaded for the first ``failures`` requests."""
+
+    def __init__(self, failures, code=503):
+        self.failures, self.code = failures, code
+
+    def __call__(self, url, timeout):
+        if self.failures:
+            self.failures -= 1
+            raise urllib.error.HTTPError(url, self.code, "busy", {}, None)
+        return io.BytesIO(b"[1]")
+
+
+def test_only_a_missing_page_ends_the_read(monkeypatch):
+    monkeypatch.setattr(paged_api.time, "sleep", lambda seconds: None)
+    monkeypatch.setattr(paged_api.urllib.request, "urlopen", Failing(2))
+    assert paged_api._fetch("http://example.org/{page}", 1, 1.0) == "[1]"
+    monkeypatch.setattr(paged_api.urllib.request, "urlopen", Failing(1, code=404))
+    assert paged_api._fetch("http://example.org/{page}", 1, 1.0) is None
+    monkeypatch.setattr(paged_api.urllib.request, "urlopen", Failing(99))
+    with pytest.raises(urllib.error.HTTPError):
+        paged_api._fetch("http://example.org/{page}", 1, 1.0)
+
+
+def test_a_page_that_is_cut_off_fails(spark):
+    # Deliberately truncated page, made up for the test.
+    pages = spark.createDataFrame([(1, json.dumps([trip(0), trip(1)])[:-30])], paged_api.PAGE_SCHEMA)
+    with pytest.raises(Exception):
+        paged_api.parse_trip_pages(pages).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import monthly_load
@@ -159,3 +160,13 @@ def test_month_copies_are_written_once(spark, tmp_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(folder).select("source_file", "v").collect())
     assert got == [("green_tripdata_2021-01.csv", 1), ("green_tripdata_2021-01.csv", 2),
                    ("green_tripdata_2021-02.csv", 3), ("green_tripdata_2021-03.csv", 4)]
+
+
+def test_upsert_matches_null_keys_and_rejects_repeated_ones(spark, tmp_dir):
+    path, columns = f"{tmp_dir}/t", "id int, day date, amount int"
+    day = dt.date(2021, 1, 1)
+    for amount in (1, 2):
+        tables.merge_upsert(spark, path, spark.createDataFrame([(None, day, amount), (1, day, amount)], columns), ["id"], "day")
+    assert sorted((r.id or 0, r.amount) for r in spark.read.parquet(path).collect()) == [(0, 2), (1, 2)]
+    with pytest.raises(ValueError):
+        tables.merge_upsert(spark, path, spark.createDataFrame([(1, day, 3), (1, day, 4)], columns), ["id"], "day")

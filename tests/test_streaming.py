@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,11 +45,31 @@ def test_codec_round_trip_and_missing_values(spark):
     assert r["pickup_time"] == ts("2021-10-01 00:00:05") and r["dropoff_time"] is None and r["passenger_count"] == 0
 
 
-def test_malformed_message_fails_the_job(spark):
-    # Deliberately broken payload, made up for the test.
-    msgs = spark.createDataFrame([(1, ts("2021-10-01 00:00:00"), "not json")], rs.TOPIC_MESSAGE)
+@pytest.mark.parametrize("payload", ["not json", "", "{}"])
+def test_malformed_message_fails_the_job(spark, payload):
+    # Deliberately broken payloads, made up for the test.
+    msgs = spark.createDataFrame([(1, ts("2021-10-01 00:00:00"), payload)], rs.TOPIC_MESSAGE)
     with pytest.raises(Exception):
-        rs.decode_rides(msgs).collect()
+        rs.decode_rides(msgs).select("trip_distance").collect()
+
+
+def test_a_topic_of_part_files_gives_what_one_file_gives(spark, tmp_dir):
+    # Made-up rides: five in the first window of location 7, one of them late, and one elsewhere.
+    rides = [message(i, f"2021-10-01 00:0{i}:00") for i in range(4)] + [
+        message(4, "2021-10-01 00:07:00", location=9, tip=5.0), message(5, "2021-10-01 00:04:30")]
+    one, many = f"{tmp_dir}/one", f"{tmp_dir}/many"
+    table = spark.createDataFrame(rides, rs.TOPIC_MESSAGE)
+    table.repartition(3).write.parquet(f"{many}/ride_messages.parquet")
+    table.coalesce(1).write.parquet(f"{tmp_dir}/staging")
+    os.makedirs(one)
+    (part,) = glob.glob(f"{tmp_dir}/staging/part-*")
+    shutil.copy(part, f"{one}/ride_messages.parquet")
+    for root in (one, many):
+        assert jobs.decode_ride_stream(spark, root).count() == 6
+        assert jobs.count_long_rides(spark, root).collect()[0][0] == 6
+        counts = sorted(tuple(r) for r in jobs.tumbling_trip_counts(spark, root).collect())
+        assert counts == [(ts("2021-10-01 00:00:00"), 7, 5), (ts("2021-10-01 00:05:00"), 9, 1)]
+        assert [tuple(r) for r in jobs.hourly_tip_totals(spark, root).collect()] == [(ts("2021-10-01 00:00:00"), 10.0)]
 
 
 def test_session_gap_of_exactly_five_minutes_continues(spark, tmp_dir):
@@ -64,20 +87,16 @@ def test_session_gap_of_exactly_five_minutes_continues(spark, tmp_dir):
                    (ts("2021-10-01 00:10:01"), ts("2021-10-01 00:15:01"), 7, 1)]
 
 
-def test_late_row_of_a_closed_window_is_dropped(spark, tmp_dir):
+def test_late_rides_are_counted_over_restarts(spark, tmp_dir):
     topic = rs.Topic(path=f"{tmp_dir}/topic")
     batches = [[message(1, "2021-10-01 00:00:10"), message(2, "2021-10-01 00:04:00")],
                [message(3, "2021-10-01 00:01:00")], [message(4, "2021-10-01 00:06:00")],
                [message(5, "2021-10-01 00:07:00")], [message(6, "2021-10-01 00:02:00")]]
-    dropped = 0
-    for i, rows in enumerate(batches):
+    for rows in batches:
         write_batch(spark, topic, rows)
-        report = jobs.run_tumbling_counts(spark, topic, f"{tmp_dir}/counts", f"{tmp_dir}/ck")
-        dropped += report.rows_dropped_by_watermark
-    got = sorted(tuple(r) for r in jobs.read_result(spark, f"{tmp_dir}/counts", "window_start", "location_id",
-                                                      "num_trips").collect())
-    assert got == [(ts("2021-10-01 00:00:00"), 7, 3), (ts("2021-10-01 00:05:00"), 7, 2)]
-    assert dropped == 1
+        jobs.run_tumbling_counts(spark, topic, f"{tmp_dir}/counts", f"{tmp_dir}/ck")
+    got = sorted(tuple(r) for r in jobs.read_counts(spark, f"{tmp_dir}/counts").collect())
+    assert got == [(ts("2021-10-01 00:00:00"), 7, 4), (ts("2021-10-01 00:05:00"), 7, 2)]
 
 
 def test_restart_from_checkpoint_neither_loses_nor_recounts(spark, tmp_dir):
@@ -87,8 +106,7 @@ def test_restart_from_checkpoint_neither_loses_nor_recounts(spark, tmp_dir):
     write_batch(spark, topic, [message(i, f"2021-10-01 00:0{i}:30") for i in range(5, 10)])
     jobs.run_tumbling_counts(spark, topic, f"{tmp_dir}/counts", f"{tmp_dir}/ck")
     jobs.run_tumbling_counts(spark, topic, f"{tmp_dir}/counts", f"{tmp_dir}/ck-replay")
-    got = sorted(tuple(r) for r in jobs.read_result(spark, f"{tmp_dir}/counts", "window_start", "location_id",
-                                                      "num_trips").collect())
+    got = sorted(tuple(r) for r in jobs.read_counts(spark, f"{tmp_dir}/counts").collect())
     assert got == [(ts("2021-10-01 00:00:00"), 7, 5), (ts("2021-10-01 00:05:00"), 7, 5)]
 
 
