@@ -33,7 +33,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int, end_id: i
         encoder, part, made = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], 8 << 20):
                 ids, offsets = encoder.encode(batch["text"][a:b])
                 ended, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 pieces = -(-sizes // capacity)

@@ -46,7 +46,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                 path, out = new_file(folder, f"ids-{block:06d}")
             nulls += batch["key"].null_count
             keys.append(batch["key"].drop_null().to_numpy())
-            for start, stop in slices(batch["text"]):
+            for start, stop in slices(batch["text"], 8 << 20):
                 ids, offsets = encoder.encode(batch["text"][start:stop])
                 ended = np.insert(ids, offsets[1:], end_id)
                 out.write(ended.astype("<u2" if encoder.narrow else "<u4").tobytes())

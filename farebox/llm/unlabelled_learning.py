@@ -114,14 +114,15 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, np.ndarra
     """The features of all documents, stored, and the weights learned from them.
 
     ``labels`` (doc_id, quality) holds the rows to learn from: those of quality 1 are the trusted positives, and
-    their share among all labelled rows estimates the share of positives in the text.  A null doc_id matches no label.
+    their share among the labelled ones of ``documents`` estimates the share of positives in all.  So a corpus that
+    was filtered before is known to hold few bad texts.  A null doc_id matches no label.
     """
-    rated = labels.where("doc_id is not null and quality is not null")
-    prior = rated.agg(F.avg((F.col("quality") == 1).cast("double"))).collect()[0][0]
+    rated = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     features = stored(document_features(documents), "features")
-    trusted = rated.where("quality = 1").select("doc_id").distinct().withColumn("positive", F.lit(True))
-    rows = stored(features.join(trusted, "doc_id", "left").withColumn("positive", F.coalesce("positive", F.lit(False))), "features")
-    return rows, fit(rows, min(max(prior if prior is not None else 0.5, 0.01), 0.99))
+    rows = stored(features.join(rated, "doc_id", "left").withColumn("positive", F.coalesce(F.col("quality") == 1, F.lit(False))),
+                  "features")
+    prior = rows.agg(F.avg((F.col("quality") == 1).cast("double"))).collect()[0][0]
+    return rows, fit(rows, min(max(prior if prior is not None else 0.5, 0.001), 0.999))
 
 
 def classify(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
