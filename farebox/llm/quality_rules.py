@@ -109,7 +109,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
     counts = dict(labels.groupBy("quality").count().collect())
     chosen = [labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for q in (0, 1)]
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    table = rows.select(F.xxhash64("doc_id").alias("at"), "doc_id", "text", "quality").toArrow().sort_by([("at", "ascending"), ("doc_id", "ascending")])
+    # Another hash than the one that chose the rows: by that one, the rarer class would come last.
+    table = rows.select(F.xxhash64(F.lit("order"), "doc_id").alias("at"), "doc_id", "text", "quality").toArrow().sort_by([("at", "ascending"), ("doc_id", "ascending")])
     good = table["quality"].to_numpy() == 1
     text = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     return text, good, counts.get(1, 0) / max(1, sum(counts.values()))

@@ -99,6 +99,13 @@ def test_quality_rules_learn_from_labels(spark, documents):
     assert quality_rules.apply_rules(documents, quality_rules.fit(documents, labels.limit(0))).count() == documents.count()
 
 
+def test_a_small_sample_of_a_common_class_is_mixed_with_the_rare_one(spark):
+    docs, labels = corpus(spark)
+    _, good, share = quality_rules.labelled_sample(docs, labels, per_class=30)
+    assert good.sum() == 30 and (~good).sum() == 30 and share == pytest.approx(150 / 180)
+    assert 0 < good[:45].sum() < 45 and 0 < good[45:].sum() < 15
+
+
 def test_classifier_needs_only_positive_labels_and_a_prior(spark, documents):
     docs, labels = corpus(spark)
     good = {r.doc_id for r in unlabelled_learning.classify(docs, labels).where("predicted = 1").collect()}
