@@ -16,7 +16,8 @@ from farebox.llm.measures import base_counts
 from farebox.llm.terms import Words, mix, words_of
 
 BUCKETS = 1 << 17
-MIN_WORDS, MAX_REPEATED_PERCENT, MIN_PROBABILITY = 10, 20, 0.5
+MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
+MIN_PROBABILITY = 0.05  # a document goes only if the model is 95 % sure that it is bad
 
 
 class HashedGrams:
