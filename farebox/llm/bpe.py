@@ -51,7 +51,7 @@ class BytePairCodec:
         self.word = regex.compile(_WORD)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") \
             if self.special else None
-        self.pieces = PieceEncoder(self.encode_strings, limit=600_000)
+        self.pieces = PieceEncoder(self.encode_strings, limit=500_000)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word.
