@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox import tables as t
+from farebox.jobs import warehouse
 from farebox.jobs.common import load, start, work_dir
+from farebox.operators.filters import filter_time_range
 from farebox.plans import interval as iv
-from farebox.sinks.tables import read_parquet_table, replace_interval
+from farebox.sinks.tables import read_parquet_table, replace_interval, replace_table
 
 WINDOW = ("2021-01-01", "2021-04-01")
 EXTRACTED_AT = "2022-01-05 00:00:00"
@@ -207,7 +209,6 @@ def replace_interval_job(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet_table(spark, path).select("trip_id", "service_type", "pickup_datetime", "total_amount")
 
 
-
 DAILY_PAYMENT_REPORT_SQL = f"""
 SELECT CAST(pickup_datetime AS DATE) AS date, service_type, payment_type, payment_description,
        CAST(count(*) AS BIGINT) AS total_rides, CAST(round(sum(total_amount), 2) AS DECIMAL(28,2)) AS revenue
@@ -222,3 +223,59 @@ def daily_payment_report(spark: SparkSession, root: str) -> DataFrame:
     start(spark)
     staged = read_parquet_table(spark, _staged_table(spark, root))
     return iv.payment_report(staged, *WINDOW, grain="day")
+
+
+_REJECTED_COLUMNS = ("service_type, vendor_id, pickup_location_id, dropoff_location_id, pickup_datetime, "
+                     "dropoff_datetime")
+
+QUARANTINE_TRIPS_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN vendor_id IS NULL THEN 'no_vendor'
+                 WHEN pickup_location_id IS NULL THEN 'no_pickup_location'
+                 WHEN dropoff_location_id IS NULL THEN 'no_dropoff_location'
+                 WHEN dropoff_datetime IS NULL OR dropoff_datetime <= pickup_datetime THEN 'dropoff_not_after_pickup'
+                 WHEN date_diff('hour', pickup_datetime, dropoff_datetime) > 24 THEN 'too_long'
+                 WHEN pickup_datetime < TIMESTAMP '2021-01-01' OR pickup_datetime >= TIMESTAMP '2021-04-01'
+                   THEN 'outside_window' END AS reason
+  FROM ({INGEST_TRIP_MONTHS_SQL}) i
+),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
+                               ORDER BY dropoff_datetime, rate_code_id NULLS LAST, dropoff_location_id) AS rn
+  FROM r WHERE reason IS NULL
+)
+SELECT reason, {_REJECTED_COLUMNS} FROM r WHERE reason IS NOT NULL
+UNION ALL SELECT 'duplicate', {_REJECTED_COLUMNS} FROM v WHERE rn > 1
+"""
+
+
+def quarantine_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Every ingested trip that the cleansing drops, stored with the reason."""
+    start(spark)
+    path = f"{work_dir(spark, 'quarantine')}/rejected_trips"
+    replace_table(iv.rejected_trips(ingest_trip_months(spark, root), *WINDOW), path)
+    return read_parquet_table(spark, path, merge_schema=False)
+
+
+RECONCILE_FACT_AND_REPORT_SQL = f"""
+WITH f AS (SELECT * REPLACE (lower(service_type) AS service_type) FROM ({warehouse.FACT_TRIPS_SQL}) t
+           WHERE pickup_datetime >= TIMESTAMP '2021-01-01' AND pickup_datetime < TIMESTAMP '2021-04-01'),
+j AS (
+  SELECT f.pickup_datetime, f.service_type, f.total_amount AS a, c.total_amount AS b,
+         CASE WHEN c.vendor_id IS NULL THEN 'missing'
+              WHEN f.total_amount IS NOT DISTINCT FROM c.total_amount THEN 'same' ELSE 'changed' END AS outcome
+  FROM f LEFT JOIN ({CLEANSED_TRIPS_SQL}) c
+    ON f.vendor_id = c.vendor_id AND f.pickup_datetime = c.pickup_datetime
+       AND f.pickup_location_id = c.pickup_location_id AND f.service_type = c.service_type
+)
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, service_type, outcome,
+       CAST(count(*) AS BIGINT) AS trips, sum(a) AS fact_revenue, sum(b) AS report_revenue
+FROM j GROUP BY 1, 2, 3
+"""
+
+
+def reconcile_fact_and_report(spark: SparkSession, root: str) -> DataFrame:
+    """Why the trip fact and the payment report disagree over the first quarter of 2021."""
+    start(spark)
+    fact = filter_time_range(warehouse.fact_trips(spark, root), "pickup_datetime", *WINDOW)
+    return iv.reconcile(fact, _cleansed(spark, root))

@@ -260,3 +260,42 @@ def publish_ride_stream(spark: SparkSession, root: str) -> DataFrame:
     rs.publish_rides(trips, topic)
     msgs = spark.read.parquet(topic.path)
     return msgs.select(rs.parse_payload(F.col("payload")).alias("r")).select("r.*")
+
+
+LIVE_ZONE_REVENUE_SQL = f"""
+SELECT date_trunc('hour', strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')) AS window_start,
+       coalesce(z.Zone, 'Unknown Zone') AS pickup_zone, CAST(count(*) AS BIGINT) AS num_trips,
+       round(sum(total_amount), 2) AS revenue, round(sum(tip_amount), 2) AS tip_amount
+FROM ({PUBLISH_RIDE_STREAM_SQL}) m LEFT JOIN taxi_zones z ON m.PULocationID = z.LocationID
+GROUP BY 1, 2
+"""
+
+ZONE_REVENUE_SCHEMA = ("window_start timestamp_ntz, pickup_zone string, num_trips bigint, revenue decimal(38,6), "
+                       "tip_amount decimal(38,6)")
+
+
+def run_zone_revenue(spark: SparkSession, topic: rs.Topic, zones: DataFrame, result: str, checkpoint: str) -> rs.RunReport:
+    """Stream hourly revenue per pickup zone, one part per micro-batch; ``read_zone_revenue`` adds them up."""
+    decoded = rs.decode_rides(rs.read_topic(spark, topic))
+    return rs.run_until_caught_up(decoded, rs.store_batches(result, lambda rides: rs.zone_revenue(rides, zones)),
+                                  checkpoint, "append")
+
+
+def read_zone_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """One row per hour and pickup zone over all stored batches."""
+    parts = read_result(spark, path, "window_start", "pickup_zone", "num_trips", "revenue", "tip_amount",
+                        schema=ZONE_REVENUE_SCHEMA)
+    return parts.groupBy("window_start", "pickup_zone").agg(
+        F.sum("num_trips").alias("num_trips"), F.round(F.sum("revenue"), 2).cast("double").alias("revenue"),
+        F.round(F.sum("tip_amount"), 2).cast("double").alias("tip_amount"))
+
+
+def live_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """October 2021 green trips published to a topic and streamed into hourly revenue per pickup zone."""
+    start(spark)
+    work = work_dir(spark, "zone_revenue")
+    topic = rs.Topic(path=f"{work}/topic")
+    rs.publish_rides(load(spark, root, t.GREEN).where(F.col("source_file") == "green_tripdata_2021-10.csv"), topic)
+    run_zone_revenue(spark, topic, load(spark, root, t.ZONES), f"{work}/revenue", f"{work}/checkpoint")
+    replace_table(read_zone_revenue(spark, f"{work}/revenue"), f"{work}/zone_revenue")
+    return spark.read.parquet(f"{work}/zone_revenue")

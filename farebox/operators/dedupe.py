@@ -22,10 +22,21 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     still tied are ordered by ``tie_columns`` (default: every other column,
     in frame order, NULL last), which makes the choice deterministic.
     """
+    return _numbered(df, keys, order_by, tie_columns).where(F.col("_rn") == 1).drop("_rn")
+
+
+def dropped_by_dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                      tie_columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows that ``dedupe_first`` with the same arguments leaves out."""
+    return _numbered(df, keys, order_by, tie_columns).where(F.col("_rn") > 1).drop("_rn")
+
+
+def _numbered(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+              tie_columns: Sequence[str] | None) -> DataFrame:
     keys = list(keys)
     order = list(order_by)
     if tie_columns is None:
         tie_columns = [c for c in df.columns if c not in keys and c not in order]
     ordering: list[Column] = [F.col(c).asc_nulls_last() for c in [*order, *tie_columns]]
     w = Window.partitionBy(*keys).orderBy(*ordering)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.withColumn("_rn", F.row_number().over(w))

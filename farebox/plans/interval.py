@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import hash_key
-from farebox.operators.dedupe import dedupe_first
+from farebox.functions.columns import boundary_diff, hash_key
+from farebox.operators.dedupe import dedupe_first, dropped_by_dedupe
 from farebox.operators.filters import absolute_amounts, filter_time_range, filter_valid_trips, time_literal
 from farebox.operators.lookups import join_payment_lookup
 from farebox.operators.quality import (
@@ -96,6 +96,47 @@ def cleanse_trips(raw: DataFrame, payment_methods: DataFrame, start, end) -> Dat
     return deduped.select(trip_id.alias("trip_id"), *[f.name for f in NORMALIZED_TRIPS.fields], "payment_description")
 
 
+def rejected_trips(raw: DataFrame, start, end) -> DataFrame:
+    """The rows of ``raw`` that ``cleanse_trips`` drops, each with the first reason that applies.
+
+    Rows here and rows of ``cleanse_trips`` add up to those of ``raw``.  Values are as ingested.
+    """
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    inside = (pickup >= time_literal(start)) & (pickup < time_literal(end))
+    reason = (F.when(F.col("vendor_id").isNull(), "no_vendor")
+              .when(F.col("pickup_location_id").isNull(), "no_pickup_location")
+              .when(F.col("dropoff_location_id").isNull(), "no_dropoff_location")
+              .when(~F.coalesce(dropoff > pickup, F.lit(False)), "dropoff_not_after_pickup")
+              .when(boundary_diff("HOUR", "pickup_datetime", "dropoff_datetime") > 24, "too_long")
+              .when(~inside, "outside_window"))
+    # The columns that decide which row of a key is kept, as far as they can change what is returned.
+    order = ["extracted_at", "rate_code_id", "dropoff_location_id"]
+    columns = ["service_type", "vendor_id", "pickup_location_id", "dropoff_location_id", "pickup_datetime",
+               "dropoff_datetime"]
+    rows = raw.select(reason.alias("reason"), *columns, "extracted_at", "rate_code_id")
+    copies = dropped_by_dedupe(rows.where("reason is null"), CLEANSE_KEY, ["dropoff_datetime"], order)
+    return (rows.where("reason is not null")
+            .unionByName(copies.withColumn("reason", F.lit("duplicate"))).select("reason", *columns))
+
+
+def reconcile(fact: DataFrame, cleansed: DataFrame) -> DataFrame:
+    """Trips and revenue per month, service and outcome: how the fact's trips fare in the cleansed trips.
+
+    ``missing`` trips are not there, ``changed`` ones have another total amount, the others are the ``same``.
+    Services are compared in lower case.  ``report_revenue`` is what the cleansed trips, and so the payment
+    report, count for these trips.
+    """
+    theirs = cleansed.select(F.lower("service_type").alias("service_type"), *CLEANSE_KEY[:3],
+                             F.col("total_amount").alias("_reported"), F.lit(True).alias("_found"))
+    ours = fact.select(F.lower("service_type").alias("service_type"), *CLEANSE_KEY[:3], "total_amount")
+    same = F.col("total_amount").eqNullSafe(F.col("_reported"))
+    outcome = F.when(F.col("_found").isNull(), "missing").when(same, "same").otherwise("changed")
+    return ours.join(theirs, CLEANSE_KEY, "left").groupBy(
+        F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("month"), "service_type", outcome.alias("outcome")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast("decimal(28,3)").alias("fact_revenue"),
+          F.sum("_reported").cast("decimal(28,3)").alias("report_revenue"))
+
+
 def payment_report(cleansed: DataFrame, start, end, grain: str = "month") -> DataFrame:
     """Rides and revenue per period, service and payment method, by date.
 

@@ -8,6 +8,8 @@ broadcast after a size check.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from farebox.operators.quality import (
 from farebox.operators.staging import stage_fhv, stage_green, stage_yellow, union_services
 from farebox.schemas import FACT_TRIPS, STAGED_GREEN_COLUMNS, TRIP_KEY
 from farebox.sinks.tables import (
+    append_table,
     high_water_mark,
     merge_upsert,
     read_parquet_table,
@@ -298,6 +301,40 @@ def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zon
     merge_upsert(spark, path, with_partition(fact), ["trip_id"], FACT_PARTITION, partition_follows_key=True)
 
 
+def backfill_late_trips(spark: SparkSession, path: str, conformed: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the trips whose key the fact table at ``path`` lacks; returns the added rows.
+
+    The strict refresh skips trips that arrive after later pickups were loaded.  Rows already in the table stay as
+    they are, and running this again adds nothing.  Only the table's key columns are read.
+    """
+    known = read_parquet_table(spark, path, merge_schema=False).select(*[F.col(k).alias(f"_{k}") for k in TRIP_KEY])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in TRIP_KEY])
+    fact = fact_trips(conformed.join(known, same, "left_anti"), zones)
+    assert_contract(fact, FACT_TRIPS, "fact_trips")
+    added = with_partition(fact).checkpoint(eager=True)  # fixed before the table that it depends on changes
+    append_table(added, path, [FACT_PARTITION])
+    return added.drop(FACT_PARTITION)
+
+
+def refresh_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataFrame, zones: DataFrame,
+                      payment_types: DataFrame, out_dir: str) -> DataFrame:
+    """Build the warehouse below ``out_dir``, or bring the one there up to date; returns its data tests.
+
+    The first run writes the zone dimension, fact, vendor dimension and revenue mart in full.  Later runs merge
+    newer trips into the fact and replace the others.  Failing tests are reported and hold nothing back.
+    """
+    conformed = conformed_trips(union_services(stage_green(green_raw), stage_yellow(yellow_raw)), payment_types)
+    replace_table(dim_zones(zones), f"{out_dir}/dim_zones")
+    refresh_fact_trips(spark, f"{out_dir}/fact_trips", conformed, zones)
+    fact = read_fact(spark, f"{out_dir}/fact_trips", merge_schema=False)
+    replace_table(dim_vendors(fact), f"{out_dir}/dim_vendors")
+    replace_table(monthly_zone_revenue(fact), f"{out_dir}/monthly_zone_revenue")
+    mart = spark.read.parquet(f"{out_dir}/monthly_zone_revenue")
+    tests = fact_tests(fact, dim_zones(zones)).unionByName(mart_tests(mart))
+    replace_table(tests, f"{out_dir}/data_tests")
+    return spark.read.parquet(f"{out_dir}/data_tests")
+
+
 def read_fact(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """The stored fact without its partition column.
 
@@ -308,6 +345,7 @@ def read_fact(spark: SparkSession, path: str, merge_schema: bool = True) -> Data
 
 
 __all__ = [
-    "BuildResult", "DataQualityError", "build_warehouse", "conformed_trips", "dim_vendors", "fact_trips",
-    "fact_tests", "mart_tests", "monthly_zone_revenue", "refresh_fact_trips", "read_fact",
+    "BuildResult", "DataQualityError", "backfill_late_trips", "build_warehouse", "conformed_trips", "dim_vendors", "fact_trips",
+    "fact_tests", "mart_tests", "monthly_zone_revenue", "refresh_fact_trips", "refresh_warehouse",
+    "read_fact",
 ]

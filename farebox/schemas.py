@@ -101,3 +101,30 @@ TOPIC_MESSAGE = T.StructType([
     T.StructField("published_at", T.TimestampNTZType()),
     T.StructField("payload", T.StringType()),
 ])
+
+# All columns of the monthly green and yellow files; a file holds some of them.
+MONTH_FILES = T.StructType([
+    T.StructField("VendorID", T.IntegerType()),
+    T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
+    T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
+    T.StructField("lpep_pickup_datetime", T.TimestampNTZType()),
+    T.StructField("lpep_dropoff_datetime", T.TimestampNTZType()),
+    T.StructField("passenger_count", T.DoubleType()),
+    T.StructField("trip_distance", T.DoubleType()),
+    T.StructField("RatecodeID", T.DoubleType()),
+    T.StructField("store_and_fwd_flag", T.StringType()),
+    T.StructField("PULocationID", T.IntegerType()),
+    T.StructField("DOLocationID", T.IntegerType()),
+    T.StructField("payment_type", T.LongType()),
+    T.StructField("fare_amount", T.DoubleType()),
+    T.StructField("extra", T.DoubleType()),
+    T.StructField("mta_tax", T.DoubleType()),
+    T.StructField("tip_amount", T.DoubleType()),
+    T.StructField("tolls_amount", T.DoubleType()),
+    T.StructField("ehail_fee", T.DoubleType()),
+    T.StructField("improvement_surcharge", T.DoubleType()),
+    T.StructField("total_amount", T.DoubleType()),
+    T.StructField("trip_type", T.DoubleType()),
+    T.StructField("congestion_surcharge", T.DoubleType()),
+    T.StructField("airport_fee", T.DoubleType()),
+])

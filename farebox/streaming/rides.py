@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import parse_timestamp_text, time_text, utc_as_wall_clock, wall_clock_as_utc
-from farebox.operators.lookups import MAX_BROADCAST_ROWS
+from farebox.operators.lookups import MAX_BROADCAST_ROWS, bounded_broadcast
 from farebox.schemas import RIDE_MESSAGE, TOPIC_MESSAGE
 from farebox.sinks.tables import merge_upsert
 
@@ -197,6 +197,20 @@ def tumbling_tip_totals(rides: DataFrame, size: str = "1 hour") -> DataFrame:
     return agg.select(_ntz(F.col("w.start")).alias("window_start"), "tip_amount")
 
 
+def zone_revenue(rides: DataFrame, zones: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Trips, revenue and tips of decoded rides per tumbling window and pickup zone name.
+
+    Amounts are summed as decimals, so that the order of messages and batches does not matter.
+    """
+    names = bounded_broadcast(zones.select(F.col("LocationID").alias("PULocationID"), F.col("Zone").alias("pickup_zone")))
+    timed = rides.withColumn("w", F.window(wall_clock_as_utc("pickup_time"), size)).join(names, "PULocationID", "left")
+    return timed.groupBy(_ntz(F.col("w.start")).alias("window_start"),
+                         F.coalesce("pickup_zone", F.lit("Unknown Zone")).alias("pickup_zone")).agg(
+        F.count(F.lit(1)).alias("num_trips"),
+        F.sum(F.col("total_amount").cast("decimal(28,6)")).alias("revenue"),
+        F.sum(F.col("tip_amount").cast("decimal(28,6)")).alias("tip_amount"))
+
+
 def session_trip_counts(rides: DataFrame, gap: str = "5 minutes") -> DataFrame:
     """Sessions per pickup location: a gap of more than ``gap`` starts a new one.
 
