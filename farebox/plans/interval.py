@@ -28,7 +28,7 @@ from farebox.operators.quality import (
 )
 from farebox.operators.staging import normalize_trips
 from farebox.schemas import CLEANSED_AMOUNTS, NORMALIZED_TRIPS
-from farebox.sinks.tables import append_table, read_parquet_table, replace_interval, table_exists
+from farebox.sinks.tables import append_table, finish_merge, read_parquet_table, replace_interval, table_exists
 
 CLEANSE_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 RAW_PARTITION = "pickup_month"
@@ -199,6 +199,7 @@ def refresh_window(spark: SparkSession, raw_path: str, staged_path: str, report_
     has no cleansed trips yet, whole months are cleansed, so that the report
     never holds a part of a month.
     """
+    finish_merge(spark, staged_path)
     months = month_starts(start, end)
     m_start = months[0].isoformat()
     m_end = (months[-1].replace(day=28) + dt.timedelta(days=4)).replace(day=1).isoformat()

@@ -2,14 +2,16 @@
 
 Tables are folders of Parquet files, optionally partitioned by a date
 column.  Merges rewrite only the partitions they touch: the new content of
-those partitions is computed, checkpointed into ``spark.checkpoint.dir``
-(which cuts the plan's lineage to the files about to be replaced) and then
+those partitions is computed, stored below ``spark.checkpoint.dir`` and then
 written with dynamic partition overwrite.  A partition that ends up with no
 rows is overwritten by an empty file set, so that it reads as empty.
 
-Every merge is idempotent: if a job dies part-way (say between the
-overwrite and the emptying of partitions), running the same merge again
-completes it.  There is no transaction log; one writer per table is assumed.
+Spark deletes an old partition before it moves the new one in, so a job that
+dies in between leaves partitions missing.  No row is lost then: before it
+touches a partition, a merge notes in the table's ``_merge`` folder, which
+readers skip, where the stored content lies.  The next merge or append
+completes the noted one first, and ``finish_merge`` does so on its own.  One
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.operators.filters import filter_time_range, time_literal
+from farebox.session import new_work_dir
 
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MERGE_NOTE = "content string, partition_col string, emptied array<string>"
 
 
 def read_parquet_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
@@ -68,6 +72,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; running it twice stores the rows twice, by design."""
+    finish_merge(df.sparkSession, path)
     out = df.hint("rebalance", *partition_by) if partition_by else df
     w = out.write.mode("append")
     if partition_by:
@@ -108,24 +113,47 @@ def replace_catalog_table(spark: SparkSession, df: DataFrame, database: str, nam
     return spark.table(f"{database}.{name}")
 
 
-def _partition_dir(path: str, column: str, value) -> str:
-    text = HIVE_NULL_PARTITION if value is None else str(value)
-    return f"{path.rstrip('/')}/{column}={text}"
+def _partition_dir(path: str, column: str, value: str | None) -> str:
+    return f"{path.rstrip('/')}/{column}={HIVE_NULL_PARTITION if value is None else value}"
 
 
 def _overwrite_partitions(spark: SparkSession, content: DataFrame, path: str, partition_col: str,
                           affected: list) -> None:
     """Write ``content`` over exactly the ``affected`` partitions of a table."""
-    content = content.checkpoint(eager=True)
+    stored = new_work_dir(spark, "merge")
+    content.write.parquet(stored)
+    written = set(_distinct_values(spark.read.schema(content.schema).parquet(stored), partition_col))
+    emptied = [None if v is None else str(v) for v in affected if v not in written]
+    note = spark.range(1).select(F.lit(stored).alias("content"), F.lit(partition_col).alias("partition_col"),
+                                 F.array(*map(F.lit, emptied)).cast("array<string>").alias("emptied"))
+    note.coalesce(1).write.mode("overwrite").parquet(f"{path}/_merge")
+    _replace_partitions(spark, stored, path, partition_col, emptied)
+    note.limit(0).write.mode("overwrite").parquet(f"{path}/_merge")
+
+
+def _replace_partitions(spark: SparkSession, stored: str, path: str, partition_col: str,
+                        emptied: Sequence[str | None]) -> None:
+    """Move a merge's stored content into the table; doing it again gives the same table."""
+    content = spark.read.parquet(stored)
     (content.hint("rebalance", partition_col)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col).parquet(path))
-    written = {r[0] for r in content.select(partition_col).distinct().collect()}
-    data_schema = T.StructType([f for f in content.schema.fields if f.name != partition_col])
-    for value in affected:
-        if value not in written:
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
-                _partition_dir(path, partition_col, value))
+    nothing = spark.createDataFrame([], T.StructType([f for f in content.schema.fields if f.name != partition_col]))
+    for value in emptied:
+        nothing.write.mode("overwrite").parquet(_partition_dir(path, partition_col, value))
+
+
+def finish_merge(spark: SparkSession, path: str) -> None:
+    """Complete the merge that was replacing partitions of a table when its job died; else do nothing."""
+    try:
+        notes = spark.read.schema(MERGE_NOTE).parquet(f"{path}/_merge").collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    for note in notes:
+        _replace_partitions(spark, note.content, path, note.partition_col, note.emptied)
+        spark.createDataFrame([], MERGE_NOTE).write.mode("overwrite").parquet(f"{path}/_merge")
 
 
 def _distinct_values(df: DataFrame, column: str) -> list:
@@ -150,6 +178,7 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequen
     source = source.checkpoint(eager=True)  # used several times below
     if source.groupBy(*keys).count().where("count > 1").limit(1).count():
         raise ValueError(f"the source has several rows with one key ({', '.join(keys)})")
+    finish_merge(spark, path)
     if not table_exists(spark, path):
         replace_table(source, path, [partition_col])
         return
@@ -221,6 +250,7 @@ def replace_interval(spark: SparkSession, path: str, source: DataFrame, ts_col:
         return
     # The recomputed window is used twice below; materialize it once.
     incoming = incoming.checkpoint(eager=True)
+    finish_merge(spark, path)
     target = read_parquet_table(spark, path)
     if partition_grain:
         lo, hi = _floor(start, partition_grain), _floor(end, partition_grain)
@@ -246,6 +276,7 @@ def merge_insert_only(spark: SparkSession, path: str, source: DataFrame, key: st
     its files and commits them when the job ends, so the plan may read the
     table it appends to.
     """
+    finish_merge(spark, path)
     if table_exists(spark, path):
         existing = read_parquet_table(spark, path).select(key).distinct()
         source = source.join(existing, key, "left_anti")
@@ -258,6 +289,7 @@ def append_new_columns(spark: SparkSession, path: str, source: DataFrame,
 
     Columns the source lacks are filled with NULL, so no column is dropped.
     """
+    finish_merge(spark, path)
     if table_exists(spark, path):
         target_schema = read_parquet_table(spark, path).schema
         for f in target_schema.fields:
