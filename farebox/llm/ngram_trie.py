@@ -30,6 +30,7 @@ from farebox.llm.terms import words_of
 DISCOUNT = 0.75
 STEPS = 4096  # quantised logarithms are whole multiples of 1 / STEPS
 _HELD = 4 << 20  # distinct keys that a task holds before it passes their counts on
+_SLICE = 4 << 20  # bytes of text per step: every step looks up its distinct words anew
 
 
 @dataclass
@@ -78,7 +79,7 @@ def _count(documents: DataFrame, keys_of, shard_of, shards: int) -> DataFrame:
 
         keys, counts, held = [], [], 0
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], _SLICE):
                 found = np.unique(keys_of(tokens_of(batch["text"][a:b])), return_counts=True)
                 keys.append(found[0])
                 counts.append(found[1])
@@ -245,7 +246,7 @@ def score(documents: DataFrame, words: Vocabulary, pairs: dict[int, str]) -> Dat
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch["text"]):
+            for a, b in slices(batch["text"], _SLICE):
                 t, n = tokens_of(batch["text"][a:b]), b - a
                 number = words.numbers(t.hashes)
                 order = np.argsort(number, kind="stable")
