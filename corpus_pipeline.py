@@ -32,9 +32,10 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of fingerprints that are at most three bits apart.
 
-    Rows are told apart by their place in ``docs``, which must be a stored table; repeated or null ids do no harm.
+    Rows are told apart by a number of their own, so repeated or null ids do no harm.  The numbers depend on how Spark
+    splits the input, which can change between two reads, so they are stored once.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
     groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=3, bits=3)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
     return rows.join(first, "_row", "left_semi").drop("_row")
