@@ -24,8 +24,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier learned from trusted and unlabelled text takes for good ones."""
-    _, weights = unlabelled_learning.train(docs, read_table(spark, sf_dir, "labels"))
+    """Documents that the classifier learned from trusted and unlabelled text takes for good ones.
+
+    It learns from all documents of the data folder: what earlier stages kept may hold too few bad ones to learn from.
+    """
+    _, weights = unlabelled_learning.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return unlabelled_learning.keep_good(docs, weights)
 
 

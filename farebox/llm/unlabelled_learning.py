@@ -114,8 +114,8 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, np.ndarra
     """The features of all documents, stored, and the weights learned from them.
 
     ``labels`` (doc_id, quality) holds the rows to learn from: those of quality 1 are the trusted positives, and
-    their share among the labelled ones of ``documents`` estimates the share of positives in all.  So a corpus that
-    was filtered before is known to hold few bad texts.  A null doc_id matches no label.
+    their share among the labelled ones of ``documents`` estimates the share of positives in all.  Pass the whole
+    corpus: what a filter left of it may hold too few bad texts to learn from.  A null doc_id matches no label.
     """
     rated = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     features = stored(document_features(documents), "features")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import corpus_pipeline
 from farebox.llm import simhash
 from farebox.llm.files import stored
+from tests.llm.test_documents import corpus
 
 
 def test_near_duplicates_are_dropped_though_the_input_is_split_anew(spark, monkeypatch):
@@ -25,3 +26,13 @@ def test_near_duplicates_are_dropped_though_the_input_is_split_anew(spark, monke
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert len(kept) == len(set(kept)) == want
+
+
+def test_classifier_rejects_the_few_bad_documents_that_earlier_stages_left(spark, tmp_dir):
+    docs, labels = corpus(spark)
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    labels.write.parquet(f"{tmp_dir}/labels.parquet")
+    good = docs.where("doc_id < 300").crossJoin(spark.range(10).select()).coalesce(4)
+    left = stored(good.union(docs.where("doc_id = 301")), "left")
+    ids = [r.doc_id for r in corpus_pipeline.apply_quality_classifier(spark, left, tmp_dir).collect()]
+    assert 301 not in ids and len(ids) >= 2970
