@@ -88,7 +88,7 @@ SELECT msg_offset, pickup_time, time_bucket(INTERVAL 5 MINUTE, pickup_time) AS w
 FROM m WHERE time_bucket(INTERVAL 5 MINUTE, pickup_time) + INTERVAL 5 MINUTE <= mark
 """
 
-PUBLISH_RIDE_STREAM_SQL = """
+GREEN_RIDES_SQL = """
 SELECT strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_datetime,
        strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_dropoff_datetime,
        CAST(trunc(coalesce(CAST(PULocationID AS DOUBLE), 0)) AS INTEGER) AS PULocationID,
@@ -98,9 +98,11 @@ SELECT strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_dateti
        CASE WHEN isnan(trip_distance) THEN 0 ELSE coalesce(trip_distance, 0) END AS trip_distance,
        CASE WHEN isnan(tip_amount) THEN 0 ELSE coalesce(tip_amount, 0) END AS tip_amount,
        CASE WHEN isnan(total_amount) THEN 0 ELSE coalesce(total_amount, 0) END AS total_amount
-FROM green_trips WHERE source_file = 'green_tripdata_2021-10.csv'
+FROM green_trips
 """
 
+PUBLISH_RIDE_STREAM_SQL = f"{GREEN_RIDES_SQL}WHERE source_file = 'green_tripdata_2021-10.csv'"
+
 
 def ride_topic(root: str) -> rs.Topic:
     """The ``ride_messages`` table of a data folder, one file or a folder of part files, read as a topic.
@@ -266,7 +268,7 @@ LIVE_ZONE_REVENUE_SQL = f"""
 SELECT date_trunc('hour', strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')) AS window_start,
        coalesce(z.Zone, 'Unknown Zone') AS pickup_zone, CAST(count(*) AS BIGINT) AS num_trips,
        round(sum(total_amount), 2) AS revenue, round(sum(tip_amount), 2) AS tip_amount
-FROM ({PUBLISH_RIDE_STREAM_SQL}) m LEFT JOIN taxi_zones z ON m.PULocationID = z.LocationID
+FROM ({GREEN_RIDES_SQL}) m LEFT JOIN taxi_zones z ON m.PULocationID = z.LocationID
 GROUP BY 1, 2
 """
 
@@ -291,11 +293,11 @@ def read_zone_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 
 def live_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """October 2021 green trips published to a topic and streamed into hourly revenue per pickup zone."""
+    """All green trips published to a topic and streamed into hourly revenue per pickup zone."""
     start(spark)
     work = work_dir(spark, "zone_revenue")
     topic = rs.Topic(path=f"{work}/topic")
-    rs.publish_rides(load(spark, root, t.GREEN).where(F.col("source_file") == "green_tripdata_2021-10.csv"), topic)
+    rs.publish_rides(load(spark, root, t.GREEN), topic)
     run_zone_revenue(spark, topic, load(spark, root, t.ZONES), f"{work}/revenue", f"{work}/checkpoint")
     replace_table(read_zone_revenue(spark, f"{work}/revenue"), f"{work}/zone_revenue")
     return spark.read.parquet(f"{work}/zone_revenue")

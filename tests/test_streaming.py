@@ -174,3 +174,8 @@ def test_jobs_over_an_empty_topic_return_empty_results(spark, tmp_dir):
     assert jobs.hourly_tip_totals(spark, empty).count() == 0
     assert jobs.decode_ride_stream(spark, empty).count() == 0
     assert [tuple(r) for r in jobs.count_long_rides(spark, empty).collect()] == [(0,)]
+
+
+def test_zone_revenue_covers_the_trips_of_all_months(spark, small):
+    total = jobs.live_zone_revenue(spark, small).agg(F.sum("num_trips")).collect()[0][0]
+    assert total == spark.read.parquet(f"{small}/green_trips.parquet").count()
