@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, ngram_trie, packing, quality_rules, simhash, token_files, unlabelled_learning, warc
+from farebox.llm import bpe, ngram_trie, packing, pivot_index, quality_rules, simhash, token_files, unlabelled_learning, warc
 from farebox.llm.files import stored
 from farebox.session import new_work_dir
 from farebox.tables import read_table
@@ -76,3 +76,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ngram_trie.train(documents.where(~F.coalesce(held_out, F.lit(False))), new_work_dir(spark, "ngrams"))
     return ngram_trie.score(documents, *model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                                       "train_tokens", "base_score", "score")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of all vectors whose cosine is at least 0.9."""
+    return pivot_index.near_duplicate_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
