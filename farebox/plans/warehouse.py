@@ -31,7 +31,6 @@ from farebox.operators.staging import stage_fhv, stage_green, stage_yellow, unio
 from farebox.schemas import FACT_TRIPS, STAGED_GREEN_COLUMNS, TRIP_KEY
 from farebox.sinks.tables import (
     append_table,
-    finish_merge,
     high_water_mark,
     merge_upsert,
     read_parquet_table,
@@ -229,7 +228,7 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
     def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         path = f"{out_dir}/{name}"
         replace_table(df, path, partition_by)
-        stored = spark.read.parquet(path)
+        stored = read_parquet_table(spark, path)
         result.models.append((name, "success", stored.count()))
         return stored
 
@@ -281,7 +280,6 @@ def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zon
     mark to catch late rows; the default keeps the strict rule.  The fact
     contract is checked before every write.
     """
-    finish_merge(spark, path)
     existing = read_parquet_table(spark, path) if table_exists(spark, path) else None
     if existing is not None and existing.limit(1).count() == 0:
         existing = None
@@ -309,7 +307,6 @@ def backfill_late_trips(spark: SparkSession, path: str, conformed: DataFrame, zo
     The strict refresh skips trips that arrive after later pickups were loaded.  Rows already in the table stay as
     they are, and running this again adds nothing.  Only the table's key columns are read.
     """
-    finish_merge(spark, path)
     known = read_parquet_table(spark, path, merge_schema=False).select(*[F.col(k).alias(f"_{k}") for k in TRIP_KEY])
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in TRIP_KEY])
     fact = fact_trips(conformed.join(known, same, "left_anti"), zones)

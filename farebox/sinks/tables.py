@@ -1,21 +1,13 @@
 """Parquet tables: replace, append, partition-aware merges and interval refresh.
 
-Tables are folders of Parquet files, optionally partitioned by a date
-column.  Merges rewrite only the partitions they touch: the new content of
-those partitions is computed, stored below ``spark.checkpoint.dir`` and then
-written with dynamic partition overwrite.  A partition that ends up with no
-rows is overwritten by an empty file set, so that it reads as empty.
-
-Spark deletes an old partition before it moves the new one in, so a job that
-dies in between leaves partitions missing.  No row is lost then: before it
-touches a partition, a merge notes in the table's ``_merge`` folder, which
-readers skip, where the stored content lies.  The next merge or append
-completes the noted one first, and ``finish_merge`` does so on its own.  One
-writer per table is assumed.
+Tables partitioned by a column are versioned (see ``farebox.sinks.versions``): a merge writes the new content of the
+partitions that it touches once, and the change takes effect as a whole.  Readers of ``read_parquet_table`` never see a
+part of it.  Tables without partitions are plain folders of Parquet files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -23,27 +15,28 @@ from operator import and_
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.operators.filters import filter_time_range, time_literal
-from farebox.session import new_work_dir
-
-HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-MERGE_NOTE = "content string, partition_col string, emptied array<string>"
+from farebox.sinks.versions import Version, commit, read_version, version
 
 
 def read_parquet_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
-    """Read a table folder.
+    """The newest version of a partitioned table, or a plain folder of Parquet files.
 
-    With ``merge_schema`` (the default) files written before a column was
+    With ``merge_schema`` (the default) files of a plain folder written before a column was
     added read NULL for it; tables whose layout never changes can skip the
-    footer scan that this needs.
+    footer scan that this needs.  Versioned tables know their columns.
     """
+    found = version(spark, path)
+    if found:
+        return read_version(spark, path, found)
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a table; any other failure to read it is raised."""
+    if version(spark, path):
+        return True
     try:
         spark.read.parquet(path).schema
         return True
@@ -53,31 +46,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  rebalance: bool = True) -> None:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Create or replace a table with the rows of ``df``.
 
     With partition columns, rows are first rebalanced on them so each
     partition is written by few tasks, while adaptive execution still splits
     a partition that holds a large share of the rows.
     """
-    out = df
-    if partition_by and rebalance:
-        out = out.hint("rebalance", *partition_by)
-    w = out.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        commit(path, df, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; running it twice stores the rows twice, by design."""
-    finish_merge(df.sparkSession, path)
-    out = df.hint("rebalance", *partition_by) if partition_by else df
-    w = out.write.mode("append")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        commit(path, df, partition_by, _versioned(df.sparkSession, path, partition_by), replaced=())
+    else:
+        df.write.mode("append").parquet(path)
+
+
+def _versioned(spark: SparkSession, path: str, partition_by: Sequence[str]) -> Version | None:
+    """The newest version of a table; a plain folder of Parquet files is copied into its first one."""
+    found = version(spark, path)
+    if found is None and table_exists(spark, path):
+        found = commit(path, read_parquet_table(spark, path), partition_by)
+    return found
 
 
 def write_repartitioned(df: DataFrame, path: str, n: int = 4) -> None:
@@ -113,52 +108,9 @@ def replace_catalog_table(spark: SparkSession, df: DataFrame, database: str, nam
     return spark.table(f"{database}.{name}")
 
 
-def _partition_dir(path: str, column: str, value: str | None) -> str:
-    return f"{path.rstrip('/')}/{column}={HIVE_NULL_PARTITION if value is None else value}"
-
-
-def _overwrite_partitions(spark: SparkSession, content: DataFrame, path: str, partition_col: str,
-                          affected: list) -> None:
-    """Write ``content`` over exactly the ``affected`` partitions of a table."""
-    stored = new_work_dir(spark, "merge")
-    content.write.parquet(stored)
-    written = set(_distinct_values(spark.read.schema(content.schema).parquet(stored), partition_col))
-    emptied = [None if v is None else str(v) for v in affected if v not in written]
-    note = spark.range(1).select(F.lit(stored).alias("content"), F.lit(partition_col).alias("partition_col"),
-                                 F.array(*map(F.lit, emptied)).cast("array<string>").alias("emptied"))
-    note.coalesce(1).write.mode("overwrite").parquet(f"{path}/_merge")
-    _replace_partitions(spark, stored, path, partition_col, emptied)
-    note.limit(0).write.mode("overwrite").parquet(f"{path}/_merge")
-
-
-def _replace_partitions(spark: SparkSession, stored: str, path: str, partition_col: str,
-                        emptied: Sequence[str | None]) -> None:
-    """Move a merge's stored content into the table; doing it again gives the same table."""
-    content = spark.read.parquet(stored)
-    (content.hint("rebalance", partition_col)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col).parquet(path))
-    nothing = spark.createDataFrame([], T.StructType([f for f in content.schema.fields if f.name != partition_col]))
-    for value in emptied:
-        nothing.write.mode("overwrite").parquet(_partition_dir(path, partition_col, value))
-
-
-def finish_merge(spark: SparkSession, path: str) -> None:
-    """Complete the merge that was replacing partitions of a table when its job died; else do nothing."""
-    try:
-        notes = spark.read.schema(MERGE_NOTE).parquet(f"{path}/_merge").collect()
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return
-    for note in notes:
-        _replace_partitions(spark, note.content, path, note.partition_col, note.emptied)
-        spark.createDataFrame([], MERGE_NOTE).write.mode("overwrite").parquet(f"{path}/_merge")
-
-
-def _distinct_values(df: DataFrame, column: str) -> list:
-    # The distinct partition values of a change set: one per day or month.
-    return [r[0] for r in df.select(column).distinct().collect()]
+def _distinct_values(df: DataFrame, column: str) -> set[str | None]:
+    # The distinct partition values of a change set as text: one per day or month.
+    return {r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()}
 
 
 def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
@@ -167,7 +119,7 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequen
 
     Each source row replaces the target row with its key or is inserted;
     other target rows stay.  Only partitions that receive a source row, or
-    that hold a row whose key moves, are rewritten.  When the partition is a
+    that hold a row whose key moves, are written anew.  When the partition is a
     function of the key (``partition_follows_key``), no key can move and the
     target is read only in the partitions the source touches.  New source
     columns are added to the table (old rows read NULL); none is dropped.
@@ -178,27 +130,27 @@ def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequen
     source = source.checkpoint(eager=True)  # used several times below
     if source.groupBy(*keys).count().where("count > 1").limit(1).count():
         raise ValueError(f"the source has several rows with one key ({', '.join(keys)})")
-    finish_merge(spark, path)
-    if not table_exists(spark, path):
-        replace_table(source, path, [partition_col])
+    before = _versioned(spark, path, [partition_col])
+    if before is None:
+        commit(path, source, [partition_col])
         return
-    target = read_parquet_table(spark, path, merge_schema)
     src_keys = source.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
     same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
     touched = source.select(partition_col)
     if not partition_follows_key:
+        target = read_version(spark, path, before)
         touched = touched.unionByName(target.join(src_keys, same_key, "left_semi").select(partition_col))
     affected = _distinct_values(touched, partition_col)
-    if not affected:
-        return
-    in_affected = _in_values(F.col(partition_col), affected)
-    keep = target.where(in_affected).join(src_keys, same_key, "left_anti")
-    content = keep.unionByName(source, allowMissingColumns=True)
-    _overwrite_partitions(spark, content, path, partition_col, affected)
+    if affected:
+        keep = read_version(spark, path, before, affected).join(src_keys, same_key, "left_anti")
+        commit(path, keep.unionByName(source, allowMissingColumns=True), [partition_col], before, affected)
 
 
 def partition_values(spark: SparkSession, path: str, partition_col: str) -> list[str]:
     """Values of a partition column as text, nulls left out; no data column is read."""
+    found = version(spark, path)
+    if found:
+        return sorted(v for v in found.values() if v is not None)
     if not table_exists(spark, path):
         return []
     values = spark.read.parquet(path).select(F.col(partition_col).cast("string")).distinct()
@@ -220,18 +172,14 @@ def high_water_mark(spark: SparkSession, path: str, ts_col: str, partition_col:
     return None
 
 
-def _in_values(col: Column, values: list) -> Column:
-    non_null = [v for v in values if v is not None]
-    cond = col.isin(non_null) if non_null else F.lit(False)
-    if len(non_null) != len(values):
-        cond = cond | col.isNull()
-    return cond
+def _reached(start, end, grain: str) -> tuple[str, str, set[str]]:
+    """First and last day or month that ``[start, end)`` reaches, and those of them that it covers only in part."""
+    def floor(time: dt.datetime) -> dt.datetime:
+        return time.replace(day=1 if grain == "month" else time.day, hour=0, minute=0, second=0, microsecond=0)
 
-
-def _floor(value, grain: str):
-    import datetime as dt
-    d = dt.date.fromisoformat(str(value)[:10])
-    return d.replace(day=1) if grain == "month" else d
+    first, after = (dt.datetime.fromisoformat(str(t)) for t in (start, end))
+    lo, hi = floor(first), floor(after - dt.timedelta(microseconds=1))
+    return f"{lo:%Y-%m-%d}", f"{hi:%Y-%m-%d}", {f"{t:%Y-%m-%d}" for t, cut in ((lo, first != lo), (hi, floor(after) == hi)) if cut}
 
 
 def replace_interval(spark: SparkSession, path: str, source: DataFrame, ts_col: str, start, end,
@@ -240,32 +188,24 @@ def replace_interval(spark: SparkSession, path: str, source: DataFrame, ts_col:
 
     Both sides use the same half-open window; source rows outside it are
     ignored.  Only partitions overlapping the window are rewritten, and a
-    partition left without rows reads as empty afterwards.  When the
-    partition column is the day or month of ``ts_col`` (``partition_grain``),
-    the table is read only in the partitions the window can reach.
+    partition left without rows disappears.  When the partition column is the
+    day or month of ``ts_col`` (``partition_grain``), the window itself tells
+    which partitions it covers; those entirely inside it are replaced unread.
     """
     incoming = filter_time_range(source, ts_col, start, end)
-    if not table_exists(spark, path):
-        replace_table(incoming, path, [partition_col])
-        return
-    # The recomputed window is used twice below; materialize it once.
-    incoming = incoming.checkpoint(eager=True)
-    finish_merge(spark, path)
-    target = read_parquet_table(spark, path)
-    if partition_grain:
-        lo, hi = _floor(start, partition_grain), _floor(end, partition_grain)
-        target = target.where(F.col(partition_col).between(F.lit(lo.isoformat()).cast("date"),
-                                                           F.lit(hi.isoformat()).cast("date")))
-    inside = filter_time_range(target, ts_col, start, end)
-    affected = _distinct_values(inside.select(partition_col).unionByName(incoming.select(partition_col)),
-                                partition_col)
-    if not affected:
+    before = _versioned(spark, path, [partition_col])
+    if before is None:
+        commit(path, incoming, [partition_col])
         return
     in_window = (F.col(ts_col) >= time_literal(start)) & (F.col(ts_col) < time_literal(end))
-    outside = target.where(_in_values(F.col(partition_col), affected)).where(
-        ~in_window | F.col(ts_col).isNull())
-    content = outside.unionByName(incoming, allowMissingColumns=True)
-    _overwrite_partitions(spark, content, path, partition_col, affected)
+    if partition_grain:
+        lo, hi, edges = _reached(start, end, partition_grain)
+        covered = {v for v in before.values() if v is not None and lo <= v <= hi}
+    else:
+        covered = edges = _distinct_values(read_version(spark, path, before).where(in_window), partition_col)
+    outside = read_version(spark, path, before, edges).where(~in_window | F.col(ts_col).isNull())
+    new = outside.unionByName(incoming, allowMissingColumns=True)
+    commit(path, new, [partition_col], before, covered)
 
 
 def merge_insert_only(spark: SparkSession, path: str, source: DataFrame, key: str,
@@ -276,7 +216,6 @@ def merge_insert_only(spark: SparkSession, path: str, source: DataFrame, key: st
     its files and commits them when the job ends, so the plan may read the
     table it appends to.
     """
-    finish_merge(spark, path)
     if table_exists(spark, path):
         existing = read_parquet_table(spark, path).select(key).distinct()
         source = source.join(existing, key, "left_anti")
@@ -289,7 +228,6 @@ def append_new_columns(spark: SparkSession, path: str, source: DataFrame,
 
     Columns the source lacks are filled with NULL, so no column is dropped.
     """
-    finish_merge(spark, path)
     if table_exists(spark, path):
         target_schema = read_parquet_table(spark, path).schema
         for f in target_schema.fields:

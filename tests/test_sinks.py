@@ -167,33 +167,6 @@ def test_upsert_matches_null_keys_and_rejects_repeated_ones(spark, tmp_dir):
     day = dt.date(2021, 1, 1)
     for amount in (1, 2):
         tables.merge_upsert(spark, path, spark.createDataFrame([(None, day, amount), (1, day, amount)], columns), ["id"], "day")
-    assert sorted((r.id or 0, r.amount) for r in spark.read.parquet(path).collect()) == [(0, 2), (1, 2)]
+    assert sorted((r.id or 0, r.amount) for r in tables.read_parquet_table(spark, path).collect()) == [(0, 2), (1, 2)]
     with pytest.raises(ValueError):
         tables.merge_upsert(spark, path, spark.createDataFrame([(1, day, 3), (1, day, 4)], columns), ["id"], "day")
-
-
-@pytest.mark.parametrize("died_after", ["deleting old partitions", "moving some in"])
-def test_a_merge_that_died_while_replacing_partitions_loses_no_row(spark, tmp_dir, monkeypatch, died_after):
-    path, day = f"{tmp_dir}/t", "2021-01-0{} 10:00:00"
-    rows = [(k, ts(day.format(d)), 1) for k, d in (("a", 1), ("b", 1), ("c", 2), ("d", 3), ("e", 4))]
-    tables.replace_table(trips(spark, rows), path, ["pickup_date"])
-    # Updates "a" and "c" and moves "e", which leaves its old day without rows.
-    source = trips(spark, [("a", ts(day.format(1)), 5), ("c", ts(day.format(2)), 6), ("e", ts(day.format(3)), 7)])
-
-    def die(spark, stored, *_):
-        spark.range(0).write.mode("overwrite").parquet(f"{path}/pickup_date=2021-01-01")
-        if died_after == "moving some in":
-            part = spark.read.parquet(stored).where("pickup_date = '2021-01-02'").drop("pickup_date")
-            part.write.mode("overwrite").parquet(f"{path}/pickup_date=2021-01-02")
-        raise RuntimeError("lost")
-
-    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
-        broken.setattr(tables, "_replace_partitions", die)
-        tables.merge_upsert(spark, path, source, ["trip_id"], "pickup_date")
-    assert "b" not in [r[0] for r in read(spark, path)]
-    tables.append_table(trips(spark, [("f", ts(day.format(1)), 8)]), path, ["pickup_date"])
-    want = [("a", ts(day.format(1)), 5), ("b", ts(day.format(1)), 1), ("c", ts(day.format(2)), 6),
-            ("d", ts(day.format(3)), 1), ("e", ts(day.format(3)), 7), ("f", ts(day.format(1)), 8)]
-    assert read(spark, path) == want
-    tables.finish_merge(spark, path)
-    assert read(spark, path) == want
