@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import tables as t
+from farebox.functions.columns import utc_as_wall_clock, wall_clock_as_utc
 from farebox.jobs.common import load, start, work_dir
 from farebox.sinks.tables import read_parquet_table, replace_table, table_exists
+from farebox.streaming import partitions as ps
 from farebox.streaming import rides as rs
+from farebox.streaming import sessions as ss
 
 TUMBLING_KEY = ["window_start", "location_id"]
 
@@ -112,24 +115,22 @@ def ride_topic(root: str) -> rs.Topic:
     return rs.Topic(path=f"{root.rstrip('/')}/{t.RIDE_MESSAGES}.parque[t]")
 
 
-def _rides(spark: SparkSession, topic: rs.Topic, control: rs.Topic | None = None) -> DataFrame:
-    msgs = rs.read_topic(spark, topic)
-    if control is not None:
-        msgs = msgs.unionByName(rs.read_topic(spark, control))
-    return rs.with_event_time(rs.decode_rides(msgs))
+def _rides(spark: SparkSession, topic: rs.Topic, max_files_per_trigger: int | None = None) -> DataFrame:
+    return rs.with_event_time(rs.decode_rides(rs.read_topic(spark, topic, max_files_per_trigger)))
 
 
 TUMBLING_SCHEMA = "window_start timestamp_ntz, location_id int, num_trips bigint"
 TIPS_SCHEMA = "window_start timestamp_ntz, tip_amount double"
-SESSION_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, location_id int, num_trips bigint"
 
 
-def run_tumbling_counts(spark: SparkSession, topic: rs.Topic, result: str, checkpoint: str) -> rs.RunReport:
-    """Stream 5-minute counts per pickup location, one part per micro-batch; ``read_counts`` adds them up.
+def run_tumbling_counts(spark: SparkSession, topic: rs.Topic, result: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> rs.RunReport:
+    """Stream 5-minute counts per pickup location, micro-batch by micro-batch; ``read_counts`` adds them up.
 
     No state is kept between batches, so a late ride is counted like any other, also after a restart.
     """
-    return rs.run_until_caught_up(_rides(spark, topic), rs.store_batches(result, rs.tumbling_trip_counts), checkpoint, "append")
+    sink = rs.store_batches(result, rs.tumbling_trip_counts, TUMBLING_KEY)
+    return rs.run_until_caught_up(_rides(spark, topic, max_files_per_trigger), sink, checkpoint, "append")
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -153,21 +154,22 @@ def _tumbling(spark: SparkSession, root: str) -> DataFrame:
 
 def _hourly(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "hourly_tips")
-    sink = rs.store_batches(f"{work}/tips", lambda rides: rs.tumbling_tip_totals(rides, "1 hour"))
+    sink = rs.store_batches(f"{work}/tips", lambda rides: rs.tumbling_tip_totals(rides, "1 hour"), ["window_start"])
     rs.run_until_caught_up(_rides(spark, ride_topic(root)), sink, f"{work}/checkpoint", "append")
     parts = read_result(spark, f"{work}/tips", "window_start", "tip_amount", schema=TIPS_SCHEMA)
     return parts.groupBy("window_start").agg(F.sum("tip_amount").alias("tip_amount"))
 
 
+def run_sessions(spark: SparkSession, topic: rs.Topic, result: str, checkpoint: str) -> rs.RunReport:
+    """Stream sessions per pickup location into a table that late rides correct, also after a restart."""
+    rides = rs.decode_rides(rs.read_topic(spark, topic)).withColumn("delivery", F.lit("1970-01-01").cast("timestamp_ntz"))
+    return rs.run_until_caught_up(rides, ss.session_sink(spark, result, f"{result}_changes"), checkpoint, "append")
+
+
 def _sessions(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "sessions")
-    control = rs.Topic(path=f"{work}/control")
-    rs.close_input(spark, control)
-    sessions = rs.session_trip_counts(_rides(spark, ride_topic(root), control))
-    sink = rs.upsert_batches(spark, f"{work}/sessions", TUMBLING_KEY, "window_date", rs.window_day())
-    rs.run_until_caught_up(sessions, sink, f"{work}/checkpoint", "append")
-    return read_result(spark, f"{work}/sessions", "window_start", "window_end", "location_id", "num_trips",
-                       schema=SESSION_SCHEMA)
+    run_sessions(spark, ride_topic(root), f"{work}/sessions", f"{work}/checkpoint")
+    return ss.read_sessions(spark, f"{work}/sessions").select("window_start", "window_end", "location_id", "num_trips")
 
 
 def decode_ride_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -279,8 +281,8 @@ ZONE_REVENUE_SCHEMA = ("window_start timestamp_ntz, pickup_zone string, num_trip
 def run_zone_revenue(spark: SparkSession, topic: rs.Topic, zones: DataFrame, result: str, checkpoint: str) -> rs.RunReport:
     """Stream hourly revenue per pickup zone, one part per micro-batch; ``read_zone_revenue`` adds them up."""
     decoded = rs.decode_rides(rs.read_topic(spark, topic))
-    return rs.run_until_caught_up(decoded, rs.store_batches(result, lambda rides: rs.zone_revenue(rides, zones)),
-                                  checkpoint, "append")
+    return rs.run_until_caught_up(decoded, rs.store_batches(result, lambda rides: rs.zone_revenue(rides, zones),
+                                                            ["window_start", "pickup_zone"]), checkpoint, "append")
 
 
 def read_zone_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -301,3 +303,84 @@ def live_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     run_zone_revenue(spark, topic, load(spark, root, t.ZONES), f"{work}/revenue", f"{work}/checkpoint")
     replace_table(read_zone_revenue(spark, f"{work}/revenue"), f"{work}/zone_revenue")
     return spark.read.parquet(f"{work}/zone_revenue")
+
+
+TOPIC_RIDES_SQL = """
+SELECT message_id, partition_id, published_at,
+       strptime(json_extract_string(payload, '$.lpep_pickup_datetime'), '%Y-%m-%d %H:%M:%S') AS pickup_time,
+       CAST(json_extract_string(payload, '$.PULocationID') AS INTEGER) AS location_id
+FROM topic_messages
+"""
+
+LIVE_ZONE_SESSIONS_SQL = f"""
+WITH m AS (SELECT date_trunc('hour', published_at) AS delivery, pickup_time, location_id FROM ({TOPIC_RIDES_SQL}) t),
+d AS (SELECT DISTINCT delivery FROM m),
+seen AS (SELECT d.delivery, location_id, pickup_time FROM m JOIN d ON m.delivery <= d.delivery),
+g AS (
+  SELECT *, CASE WHEN pickup_time - lag(pickup_time) OVER w <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM seen WINDOW w AS (PARTITION BY delivery, location_id ORDER BY pickup_time)
+),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY delivery, location_id ORDER BY pickup_time ROWS UNBOUNDED PRECEDING) AS number FROM g),
+s AS (
+  SELECT delivery, location_id, min(pickup_time) AS window_start, max(pickup_time) + INTERVAL 5 MINUTE AS window_end,
+         CAST(count(*) AS BIGINT) AS num_trips
+  FROM n GROUP BY delivery, location_id, number
+),
+following AS (SELECT delivery, lead(delivery) OVER (ORDER BY delivery) AS next FROM d),
+changes AS (
+  SELECT delivery, location_id, window_start, window_end, num_trips, 1 AS sign FROM s
+  UNION ALL SELECT next, location_id, window_start, window_end, num_trips, -1 FROM s JOIN following USING (delivery) WHERE next IS NOT NULL
+)
+SELECT delivery, CASE WHEN sum(sign) > 0 THEN 'added' ELSE 'removed' END AS change, location_id, window_start, window_end, num_trips
+FROM changes GROUP BY delivery, location_id, window_start, window_end, num_trips HAVING sum(sign) <> 0
+"""
+
+PARTITIONED_WINDOW_COUNTS_SQL = f"""
+WITH m AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, pickup_time) AS window_start FROM ({TOPIC_RIDES_SQL}) t),
+p AS (SELECT DISTINCT partition_id AS p FROM m),
+seen AS (
+  SELECT message_id, p, max(CASE WHEN partition_id = p THEN pickup_time END) OVER (
+           PARTITION BY p ORDER BY message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM m CROSS JOIN p
+),
+w AS (
+  SELECT message_id, CASE WHEN count(latest) = count(*) THEN min(latest) - INTERVAL 5 SECOND END AS mark FROM seen GROUP BY message_id
+)
+SELECT window_start, location_id,
+       CAST(count(*) FILTER (WHERE mark IS NULL OR window_start + INTERVAL 5 MINUTE > mark) AS BIGINT) AS num_trips,
+       CAST(count(*) FILTER (WHERE window_start + INTERVAL 5 MINUTE <= mark) AS BIGINT) AS late_trips
+FROM m JOIN w USING (message_id) GROUP BY 1, 2
+"""
+
+
+def partitioned_topic(root: str) -> str:
+    """The ``topic_messages`` table of a data folder as a stream source, see ``ride_topic``."""
+    return f"{root.rstrip('/')}/{t.TOPIC_MESSAGES}.parque[t]"
+
+
+def run_zone_sessions(spark: SparkSession, messages: DataFrame, result: str, checkpoint: str, restarts: int = 3) -> rs.RunReport:
+    """Stream a topic's messages, delivered by the hour of publishing, into sessions and into what each delivery changed.
+
+    A failed batch is started again from the checkpoint.
+    """
+    hour = F.date_trunc("hour", wall_clock_as_utc("published_at"))
+    rides = rs.decode_rides(messages, "published_at").withColumn("delivery", utc_as_wall_clock(hour))
+    return rs.run_until_caught_up(rides, ss.session_sink(spark, result, f"{result}_changes"), checkpoint, "append", restarts)
+
+
+def live_zone_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every session that an hourly delivery of ride messages added, or removed because late rides changed it."""
+    start(spark)
+    work = work_dir(spark, "zone_sessions")
+    run_zone_sessions(spark, rs.read_partitioned_topic(spark, partitioned_topic(root)), f"{work}/sessions", f"{work}/checkpoint")
+    return ss.read_changes(spark, f"{work}/sessions_changes")
+
+
+def partitioned_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per pickup location and 5-minute window of a topic whose slowest partition closes the windows."""
+    start(spark)
+    work = work_dir(spark, "partitioned_windows")
+    partitions = [r[0] for r in load(spark, root, t.TOPIC_MESSAGES, "partition_id").distinct().collect()]
+    messages = rs.read_partitioned_topic(spark, partitioned_topic(root))
+    ps.run_window_counts(spark, messages, partitions, f"{work}/counts", f"{work}/late_rides", f"{work}/checkpoint")
+    return ps.read_window_counts(spark, f"{work}/counts", f"{work}/late_rides")

@@ -102,6 +102,15 @@ TOPIC_MESSAGE = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+# The same in a topic with several partitions; ``message_id`` rises over all of them.
+PARTITIONED_MESSAGE = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("partition_id", T.IntegerType()),
+    T.StructField("partition_offset", T.LongType()),
+    T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("payload", T.StringType()),
+])
+
 # All columns of the monthly green and yellow files; a file holds some of them.
 MONTH_FILES = T.StructType([
     T.StructField("VendorID", T.IntegerType()),

@@ -3,14 +3,9 @@
 A *topic* is either a Kafka topic or, for replays and tests, a folder of
 Parquet files holding ``(msg_offset, published_at, payload)`` rows.  The
 jobs decode each JSON payload with a fail-fast parser, derive event time
-from the pickup text, hold a 5-second watermark and aggregate tumbling or
-session windows per pickup location.  Results go to a keyed Parquet table
-through ``foreachBatch``: each micro-batch is upserted on the key, so a
-replayed batch overwrites instead of duplicating.
-
-Bounded replays end with an end-of-input marker on a control folder: a
-message dated far in the future that advances the watermark past every
-real window, so that all windows close, and that is itself never counted.
+from the pickup text and sum up each micro-batch per window.  Results go to
+versioned tables through ``foreachBatch``; the version names the last batch
+in it, so a replayed batch is not counted twice.
 """
 
 from __future__ import annotations
@@ -18,18 +13,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.columns import parse_timestamp_text, time_text, utc_as_wall_clock, wall_clock_as_utc
 from farebox.operators.lookups import MAX_BROADCAST_ROWS, bounded_broadcast
-from farebox.schemas import RIDE_MESSAGE, TOPIC_MESSAGE
-from farebox.sinks.tables import merge_upsert
+from farebox.schemas import PARTITIONED_MESSAGE, RIDE_MESSAGE, TOPIC_MESSAGE
+from farebox.sinks.versions import commit, compact, version
 
 WATERMARK_DELAY = "5 seconds"
-# Pickup text of the end-of-input marker; later than any real ride.
-END_OF_INPUT_TIME = "2999-12-31 23:59:59"
-END_OF_INPUT_OFFSET = 9_223_372_036_854_775_807
 
 _RIDE_FIELDS = [f.name for f in RIDE_MESSAGE.fields]
 
@@ -76,17 +70,17 @@ def parse_payload(payload: Column) -> Column:
     return F.from_json(payload, RIDE_MESSAGE, {"mode": "FAILFAST"})
 
 
-def decode_rides(messages: DataFrame) -> DataFrame:
-    """Typed ride columns, with both times parsed, for each message (batch or stream).
+def decode_rides(messages: DataFrame, *kept: str) -> DataFrame:
+    """Typed ride columns, with both times parsed, for each message (batch or stream), after its ``kept`` columns.
 
     A payload that is blank, or an object without a pickup time, fails the job as a malformed one does.
     """
     ride = parse_payload(F.col("payload"))
     checked = F.when(ride["lpep_pickup_datetime"].isNull(),
                      F.raise_error(F.concat(F.lit("not a ride, at offset "), F.col("msg_offset")))).otherwise(ride)
-    r = messages.select("msg_offset", checked.alias("r"))
+    r = messages.select("msg_offset", *kept, checked.alias("r"))
     return r.select(
-        "msg_offset",
+        "msg_offset", *kept,
         parse_timestamp_text(F.col("r.lpep_pickup_datetime")).alias("pickup_time"),
         parse_timestamp_text(F.col("r.lpep_dropoff_datetime")).alias("dropoff_time"),
         F.col("r.PULocationID").alias("PULocationID"),
@@ -130,6 +124,14 @@ def read_topic(spark: SparkSession, topic: Topic, max_files_per_trigger: int | N
     return reader.parquet(topic.path)
 
 
+def read_partitioned_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a folder topic with several partitions from its earliest message; ``msg_offset`` counts over all of them."""
+    reader = spark.readStream.schema(PARTITIONED_MESSAGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path).withColumnRenamed("message_id", "msg_offset")
+
+
 def publish(messages: DataFrame, topic: Topic) -> None:
     """Append ``(msg_offset, published_at, payload)`` messages to a topic (no keys)."""
     if topic.kafka:
@@ -155,29 +157,15 @@ def publish_rides(trips: DataFrame, topic: Topic, pickup: str = "lpep_pickup_dat
     publish(msgs, topic)
 
 
-def close_input(spark: SparkSession, control: Topic) -> None:
-    """Publish the end-of-input marker so every open window closes."""
-    payload = ('{"lpep_pickup_datetime":"%s","lpep_dropoff_datetime":"%s","PULocationID":null,'
-               '"DOLocationID":null,"passenger_count":null,"trip_distance":null,"tip_amount":null,'
-               '"total_amount":null}' % (END_OF_INPUT_TIME, END_OF_INPUT_TIME))
-    row = spark.range(1).select(F.lit(END_OF_INPUT_OFFSET).cast("long").alias("msg_offset"),
-                                F.localtimestamp().alias("published_at"), F.lit(payload).alias("payload"))
-    publish(row, control)
-
-
 # --- windows ----------------------------------------------------------------------
 
 def with_event_time(rides: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Event time from the pickup with a watermark trailing it by ``delay``.
 
     A watermark needs a zoned timestamp, so the wall-clock pickup is read
-    as UTC, whatever the session zone.  Rows are never dropped here; the
-    marker is removed after the watermark (by an event-time predicate,
-    which Spark does not push below the watermark), so it still advances it.
+    as UTC, whatever the session zone.  Rows are never dropped here.
     """
-    ev = rides.withColumn("event_time", wall_clock_as_utc("pickup_time")).withWatermark("event_time", delay)
-    marker = wall_clock_as_utc(F.lit(END_OF_INPUT_TIME).cast("timestamp_ntz"))
-    return ev.where((F.col("event_time") < marker) | F.col("event_time").isNull())
+    return rides.withColumn("event_time", wall_clock_as_utc("pickup_time")).withWatermark("event_time", delay)
 
 
 def _ntz(c: Column) -> Column:
@@ -211,48 +199,41 @@ def zone_revenue(rides: DataFrame, zones: DataFrame, size: str = "1 hour") -> Da
         F.sum(F.col("tip_amount").cast("decimal(28,6)")).alias("tip_amount"))
 
 
-def session_trip_counts(rides: DataFrame, gap: str = "5 minutes") -> DataFrame:
-    """Sessions per pickup location: a gap of more than ``gap`` starts a new one.
+# --- sinks ------------------------------------------------------------------------
 
-    A session ends at its last pickup plus the gap.
-    """
-    agg = rides.groupBy(F.session_window("event_time", gap).alias("s"), F.col("PULocationID")).count()
-    return agg.select(_ntz(F.col("s.start")).alias("window_start"), _ntz(F.col("s.end")).alias("window_end"),
-                      F.col("PULocationID").alias("location_id"), F.col("count").alias("num_trips"))
+DAY = "window_date"
+LOADS = 20  # a result table is compacted when more batches than this have added to it
 
 
-# --- sinks ------------------------------------------------------------------------
+def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key with the sums of all other columns, which keep their types."""
+    others = [f for f in parts.schema.fields if f.name not in keys]
+    return parts.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in others])
 
-def upsert_batches(spark: SparkSession, path: str, keys: Sequence[str], partition_col: str,
-                   partition_expr: Column) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function upserting each micro-batch into a keyed table.
 
-    Only the partitions (days of the window) that a batch touches are read
-    and rewritten; the partition must follow from the key (the day of the
-    window start).  Replaying a batch leaves the table unchanged.
+def store_batches(path: str, summarize: Callable[[DataFrame], DataFrame], keys: Sequence[str],
+                  note: Callable[[], dict] = dict) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each micro-batch's sums per window to a table; readers add them up.
+
+    The table's version names its last batch, so a replayed one is left out.  Batch 0 belongs to a fresh checkpoint,
+    which reads the topic from its start, so it replaces the table.  Compaction keeps the number of files bounded.
+    ``note`` may give more to store with the version.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(partition_col, partition_expr).persist()
-        try:
-            if rows.limit(1).count():
-                merge_upsert(spark, path, rows, keys, partition_col, partition_follows_key=True,
-                             merge_schema=False)
-        finally:
-            rows.unpersist()
+        spark = batch.sparkSession
+        known = version(spark, path) if batch_id else None
+        if known and known.info["batch"] >= batch_id:
+            return
+        rows = summarize(batch).withColumn(DAY, F.col("window_start").cast("date"))
+        known = commit(path, rows, [DAY], known, (), {"batch": batch_id} | note(), one_file=True)
+        if len(known.loads) > LOADS:
+            compact_results(spark, path, keys)
     return write
 
 
-def store_batches(path: str, summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores each micro-batch's summary under its batch number.
-
-    A replayed batch replaces its own part.  Batch 0 belongs to a fresh checkpoint, which reads the topic from its
-    start, so it replaces the whole table.  Readers add the parts up.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        mode = "static" if batch_id == 0 else "dynamic"
-        (summarize(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", mode).partitionBy("batch").parquet(path))
-    return write
+def compact_results(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Leave one row per key and one file per day in a table that ``store_batches`` keeps."""
+    compact(spark, path, lambda parts: add_up(parts, [DAY, *keys]))
 
 
 @dataclass
@@ -261,16 +242,33 @@ class RunReport:
     rows_dropped_by_watermark: int
 
 
+def supervise(start: Callable[[], StreamingQuery], restarts: int = 3) -> StreamingQuery:
+    """Run a query until it ends, and start it again from its checkpoint when a batch fails.
+
+    A query that fails more than ``restarts`` times in a row without finishing a batch raises its last error, so a
+    malformed message still fails the job.
+    """
+    failures = 0
+    while True:
+        query = start()
+        try:
+            query.awaitTermination()
+            return query
+        except StreamingQueryException:
+            failures = 1 if any(p.numInputRows for p in query.recentProgress) else failures + 1
+            if failures > restarts:
+                raise
+
+
 def run_until_caught_up(result: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                        output_mode: str) -> RunReport:
-    """Process everything available, then stop; errors are raised, not swallowed.
+                        output_mode: str, restarts: int = 0) -> RunReport:
+    """Process everything available, then stop; errors are raised, if need be after some ``restarts``.
 
     The checkpoint keeps source offsets and window state, so running again
     with it resumes where the last run stopped without recounting.
     """
-    q = (result.writeStream.outputMode(output_mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    q = supervise(lambda: (result.writeStream.outputMode(output_mode).foreachBatch(sink)
+                           .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()), restarts)
     dropped = 0
     for p in q.recentProgress:
         for op in p.get("stateOperators", []) or []:
@@ -284,16 +282,12 @@ def start_continuous(result: DataFrame, sink: Callable[[DataFrame, int], None],
 
     The checkpoint holds offsets and window state, so after a failure or a
     stop the job restarts from it without losing or recounting rides.
-    Callers should watch ``query.exception()`` and fail loudly.
+    ``supervise(lambda: start_continuous(...))`` does that restart.
     """
     return (result.writeStream.outputMode(output_mode).foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
 
 
-def window_day(column: str = "window_start") -> Column:
-    return F.col(column).cast("date")
-
-
 # --- the late-drop rule, in batch -------------------------------------------------
 
 def watermark_dropped(decoded: DataFrame, delay_seconds: int = 5, size: str = "5 minutes",

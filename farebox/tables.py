@@ -13,6 +13,7 @@ ZONES = "taxi_zones"
 PAYMENT_TYPES = "payment_types"
 PAYMENT_METHODS = "payment_methods"
 RIDE_MESSAGES = "ride_messages"
+TOPIC_MESSAGES = "topic_messages"
 API_PAGES = "api_pages"
 
 TRIP_TABLES = (YELLOW, GREEN, FHV)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 RAW_TABLES = ["yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "payment_types", "payment_methods",
-              "ride_messages", "api_pages"]
+              "ride_messages", "topic_messages", "api_pages"]
 
 
 @pytest.fixture(scope="session")

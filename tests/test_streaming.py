@@ -12,7 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs import streaming as jobs
+from farebox.sinks.versions import version
+from farebox.streaming import partitions as ps
 from farebox.streaming import rides as rs
+from farebox.streaming import sessions as ss
 
 
 def ts(text):
@@ -72,19 +75,121 @@ def test_a_topic_of_part_files_gives_what_one_file_gives(spark, tmp_dir):
         assert [tuple(r) for r in jobs.hourly_tip_totals(spark, root).collect()] == [(ts("2021-10-01 00:00:00"), 10.0)]
 
 
+def sessions(spark, topic, folder):
+    jobs.run_sessions(spark, topic, f"{folder}/s", f"{folder}/ck")
+    return sorted(tuple(r) for r in ss.read_sessions(spark, f"{folder}/s").select("window_start", "window_end", "num_trips").collect())
+
+
 def test_session_gap_of_exactly_five_minutes_continues(spark, tmp_dir):
     topic = rs.Topic(path=f"{tmp_dir}/topic")
     write_batch(spark, topic, [message(1, "2021-10-01 00:00:00"), message(2, "2021-10-01 00:05:00"),
                                message(3, "2021-10-01 00:10:01")])
-    control = rs.Topic(path=f"{tmp_dir}/control")
-    rs.close_input(spark, control)
-    sessions = rs.session_trip_counts(jobs._rides(spark, topic, control))
-    sink = rs.upsert_batches(spark, f"{tmp_dir}/s", jobs.TUMBLING_KEY, "window_date", rs.window_day())
-    rs.run_until_caught_up(sessions, sink, f"{tmp_dir}/ck", "append")
-    got = sorted(tuple(r) for r in jobs.read_result(spark, f"{tmp_dir}/s", "window_start", "window_end",
-                                                      "location_id", "num_trips").collect())
-    assert got == [(ts("2021-10-01 00:00:00"), ts("2021-10-01 00:10:00"), 7, 2),
-                   (ts("2021-10-01 00:10:01"), ts("2021-10-01 00:15:01"), 7, 1)]
+    assert sessions(spark, topic, tmp_dir) == [(ts("2021-10-01 00:00:00"), ts("2021-10-01 00:10:00"), 2),
+                                               (ts("2021-10-01 00:10:01"), ts("2021-10-01 00:15:01"), 1)]
+
+
+def test_late_rides_extend_and_join_sessions_after_a_restart(spark, tmp_dir):
+    topic, day = rs.Topic(path=f"{tmp_dir}/topic"), "2021-10-01 00:{}:00"
+    write_batch(spark, topic, [message(1, day.format("00")), message(2, day.format("10")), message(3, day.format("30"))])
+    assert [s[2] for s in sessions(spark, topic, tmp_dir)] == [1, 1, 1]
+    write_batch(spark, topic, [message(4, day.format("26"))])
+    assert sessions(spark, topic, tmp_dir)[2] == (ts(day.format("26")), ts(day.format("35")), 2)
+    write_batch(spark, topic, [message(5, day.format("05"))])
+    assert sessions(spark, topic, tmp_dir) == [(ts(day.format("00")), ts(day.format("15")), 3), (ts(day.format("26")), ts(day.format("35")), 2)]
+
+
+def rides(spark, rows):
+    return spark.createDataFrame([(ts(d), loc, ts(p)) for d, loc, p in rows],
+                                 "delivery timestamp_ntz, PULocationID int, pickup_time timestamp_ntz")
+
+
+def brute_sessions(rows):
+    found = {}
+    for _, loc, pickup in sorted(rows, key=lambda r: r[2]):
+        mine = found.setdefault(loc, [])
+        if mine and ts(pickup) - mine[-1][1] <= dt.timedelta(minutes=5):
+            mine[-1][1:] = ts(pickup), mine[-1][2] + 1
+        else:
+            mine.append([ts(pickup), ts(pickup), 1])
+    return {(loc, a, b + dt.timedelta(minutes=5), n) for loc, mine in found.items() for a, b, n in mine}
+
+
+def test_session_changes_equal_brute_force_however_batches_are_cut(spark, tmp_dir):
+    import random
+    draw, rows = random.Random(2), []
+    for hour in range(4):
+        for _ in range(40):
+            pickup = ts(f"2021-10-01 {hour:02}:00:00") + dt.timedelta(minutes=draw.choice([draw.randint(-200, 0), draw.randint(0, 59)]))
+            rows.append((f"2021-10-01 {hour:02}:00:00", draw.choice([None, 1, 2]), str(pickup)))
+    want, before = set(), set()
+    for hour in range(4):
+        after = brute_sessions([r for r in rows if r[0] <= f"2021-10-01 {hour:02}:00:00"])
+        want |= {(ts(f"2021-10-01 {hour:02}:00:00"), c, *s) for c, some in (("added", after - before), ("removed", before - after)) for s in some}
+        before = after
+    # The second cut ends in the middle of a delivery; its last batch is replayed.
+    for name, cuts in (("one", [0, 160]), ("many", [0, 70, 100, 160])):
+        sink = ss.session_sink(spark, f"{tmp_dir}/{name}", f"{tmp_dir}/{name}_changes")
+        for batch, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            sink(rides(spark, rows[a:b]), batch)
+        sink(rides(spark, rows[a:b]), batch)
+        assert set(map(tuple, ss.read_sessions(spark, f"{tmp_dir}/{name}").collect())) == before
+        assert set(map(tuple, ss.read_changes(spark, f"{tmp_dir}/{name}_changes").collect())) == want
+
+
+def test_a_failed_batch_is_started_again_and_counted_once(spark, tmp_dir):
+    topic = rs.Topic(path=f"{tmp_dir}/topic")
+    write_batch(spark, topic, [message(i, "2021-10-01 00:00:00") for i in range(3)])
+    store, failures = rs.store_batches(f"{tmp_dir}/c", rs.tumbling_trip_counts, jobs.TUMBLING_KEY), []
+
+    def fails_once(batch, batch_id):
+        store(batch, batch_id)
+        if not failures:
+            failures.append(batch_id)
+            raise RuntimeError("lost after the batch was stored")
+
+    rs.run_until_caught_up(jobs._rides(spark, topic), fails_once, f"{tmp_dir}/ck", "append", restarts=1)
+    assert failures and [r.num_trips for r in jobs.read_counts(spark, f"{tmp_dir}/c").collect()] == [3]
+    write_batch(spark, topic, [(9, ts("2021-10-01 00:00:00"), "not json, made up for the test")])
+    with pytest.raises(Exception):
+        rs.run_until_caught_up(jobs._rides(spark, topic), store, f"{tmp_dir}/ck", "append", restarts=1)
+
+
+def test_many_batches_leave_a_bounded_number_of_files(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(rs, "LOADS", 3)
+    sink = rs.store_batches(f"{tmp_dir}/c", rs.tumbling_trip_counts, jobs.TUMBLING_KEY)
+    for batch in range(9):
+        msgs = spark.createDataFrame([message(batch, f"2021-10-0{1 + batch % 2} 00:00:00")], rs.TOPIC_MESSAGE)
+        sink(rs.with_event_time(rs.decode_rides(msgs)), batch)
+        assert len(version(spark, f"{tmp_dir}/c").folders) <= 5
+    assert sorted(r.num_trips for r in jobs.read_counts(spark, f"{tmp_dir}/c").collect()) == [4, 5]
+
+
+def test_partitioned_watermark_equals_a_brute_force_scan(spark, tmp_dir):
+    import random
+    draw, rows, base = random.Random(4), [], ts("2021-10-15 00:00:00")
+    for i in range(600):
+        part = draw.choice([0, 0, 0, 1, 2]) if i > 50 else draw.choice([0, 1])
+        late = draw.randint(0, 2000) if draw.random() < 0.1 else 0
+        rows.append((i * 3, part, base + dt.timedelta(seconds=i * 10 - part * 200 - late), draw.choice([None, 7])))
+    latest, want = {}, {}
+    for _, part, pickup, loc in rows:
+        start = pickup - dt.timedelta(seconds=(pickup - base).total_seconds() % 300)
+        late = len(latest) == 3 and start + dt.timedelta(minutes=5) <= min(latest.values()) - dt.timedelta(seconds=5)
+        want.setdefault((start, loc), [0, 0])[late] += 1
+        latest[part] = max(latest.get(part, pickup), pickup)
+    assert sum(n for _, n in want.values()) > 10
+    topic, schema = f"{tmp_dir}/topic", rs.PARTITIONED_MESSAGE
+    for name, sizes in (("one", [600]), ("many", [30, 300, 270])):
+        at = 0
+        for size in sizes:
+            some = [(o, p, o, base, message(o, str(t), loc)[2]) for o, p, t, loc in rows[at:at + size]]
+            spark.createDataFrame(some, schema).coalesce(1).write.mode("append").parquet(f"{topic}_{name}")
+            ps.run_window_counts(spark, rs.read_partitioned_topic(spark, f"{topic}_{name}"), [0, 1, 2], f"{tmp_dir}/{name}",
+                                 f"{tmp_dir}/{name}_late", f"{tmp_dir}/{name}_ck")
+            at += size
+        got = {(r.window_start, r.location_id): [r.num_trips, r.late_trips] for r in ps.read_window_counts(
+            spark, f"{tmp_dir}/{name}", f"{tmp_dir}/{name}_late").collect()}
+        assert got == want
 
 
 def test_late_rides_are_counted_over_restarts(spark, tmp_dir):
