@@ -100,26 +100,6 @@ SELECT service_type, pickup_datetime, total_amount FROM ({CLEANSED_TRIPS_SQL}) c
 WHERE NOT (pickup_datetime >= TIMESTAMP '2021-02-10' AND pickup_datetime < TIMESTAMP '2021-02-11')
 """
 
-_AMOUNT_LIST = ", ".join(_AMOUNTS)
-
-STAGING_CHECKS_SQL = f"""
-WITH c AS ({CLEANSED_TRIPS_SQL}),
-counts AS (
-  SELECT 'not_null' AS "check", 'trip_id' AS "column", count(*) FILTER (WHERE trip_id IS NULL) AS failures FROM c
-  UNION ALL SELECT 'not_null', 'service_type', count(*) FILTER (WHERE service_type IS NULL) FROM c
-  UNION ALL SELECT 'not_null', 'pickup_datetime', count(*) FILTER (WHERE pickup_datetime IS NULL) FROM c
-  UNION ALL SELECT 'not_null', 'dropoff_datetime', count(*) FILTER (WHERE dropoff_datetime IS NULL) FROM c
-  UNION ALL SELECT 'not_empty', NULL, CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM c
-  UNION ALL SELECT 'dropoff_after_pickup', NULL,
-    CASE WHEN count(*) = 0 THEN 1 ELSE count(*) FILTER (WHERE NOT (dropoff_datetime > pickup_datetime)) END FROM c
-  UNION ALL SELECT 'trip_duration', NULL,
-    count(*) FILTER (WHERE date_diff('hour', pickup_datetime, dropoff_datetime) > 24) FROM c
-  UNION ALL SELECT 'non_negative_amounts', NULL, count(*) FILTER (WHERE least({_AMOUNT_LIST}) < 0) FROM c
-)
-SELECT "check", "column", CAST(failures AS BIGINT) AS failures,
-       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM counts
-"""
-
 PAYMENT_REPORT_CHECKS_SQL = f"""
 WITH r AS ({PAYMENT_REPORT_SQL}),
 counts AS (

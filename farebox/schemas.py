@@ -137,3 +137,21 @@ MONTH_FILES = T.StructType([
     T.StructField("congestion_surcharge", T.DoubleType()),
     T.StructField("airport_fee", T.DoubleType()),
 ])
+
+# The lookups as their CSV files bring them: code first, then the name it stands for (a zone's after its borough).
+LOOKUPS = {
+    "taxi_zones": T.StructType([
+        T.StructField("LocationID", T.IntegerType()),
+        T.StructField("Borough", T.StringType()),
+        T.StructField("Zone", T.StringType()),
+        T.StructField("service_zone", T.StringType()),
+    ]),
+    "payment_types": T.StructType([
+        T.StructField("payment_type", T.IntegerType()),
+        T.StructField("description", T.StringType()),
+    ]),
+    "payment_methods": T.StructType([
+        T.StructField("payment_type_id", T.IntegerType()),
+        T.StructField("payment_type_name", T.StringType()),
+    ]),
+}

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.sources.layouts import file_layouts
+
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Parquet files, optionally only some columns (pruned from the read schema)."""
@@ -22,12 +24,14 @@ def scan_csv_typed(spark: SparkSession, paths: Sequence[str], schema: T.StructTy
 
     Fields are read as text (extra trailing fields are ignored, an empty
     field is NULL, text such as ``NA`` stays text) and then cast strictly,
-    so a value that does not fit its declared type fails the job.
+    so a value that does not fit its declared type fails the job.  Quoted
+    text may hold commas, doubled quotes and line breaks, so a file is read
+    by a single task.
     """
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.schema(text).option("header", "true").option("mode", "PERMISSIVE")
-           .option("nullValue", "").option("emptyValue", None).csv(list(paths)))
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+           .option("multiLine", "true").option("escape", '"').csv(list(paths)))
+    return raw.select(*[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def scan_csv_inferred(spark: SparkSession, paths: Sequence[str], infer: bool = True) -> DataFrame:
@@ -45,14 +49,16 @@ def scan_union_by_name(spark: SparkSession, paths: Sequence[str], file_format: s
     """Files whose columns drift: one scan per distinct layout, aligned by name, gaps NULL.
 
     Files are grouped by the schema their own metadata declares (for CSV,
-    the header), so years of monthly files become a handful of scans.
+    the header), which one Spark job reads from all of them, so years of
+    monthly files become a handful of scans.
     Unioning by name widens numeric types (a long and a double column give
     a double) where a merged Parquet schema would fail.
     """
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        schema = spark.read.format(file_format).option("header", "true").load(p).schema
-        groups.setdefault(schema.json(), []).append(p)
+    groups: dict[tuple | None, list[str]] = {}
+    for p, layout in file_layouts(spark, paths, file_format).items():
+        groups.setdefault(layout, []).append(p)
+    if None in groups:
+        raise FileNotFoundError(", ".join(groups[None]))
     out = None
     for group in groups.values():
         df = spark.read.format(file_format).option("header", "true").load(group)
@@ -91,14 +97,10 @@ def scan_months(spark: SparkSession, path_template: str, services: Sequence[str]
     A missing month is skipped, or raises with ``on_missing="error"``.  Files
     are aligned by column name and tagged with their base name.
     """
-    paths = []
-    for service in services:
-        for month in calendar_months(start, end):
-            p = path_template.format(service=service, month=month)
-            if _exists(spark, p, file_format):
-                paths.append(p)
-            elif on_missing == "error":
-                raise FileNotFoundError(p)
+    wanted = [path_template.format(service=service, month=month) for service in services for month in calendar_months(start, end)]
+    paths = [p for p, layout in file_layouts(spark, wanted, file_format).items() if layout is not None]
+    if on_missing == "error" and len(paths) < len(wanted):
+        raise FileNotFoundError(", ".join(sorted(set(wanted) - set(paths))))
     return scan_union_by_name(spark, paths, file_format, "filename")
 
 
@@ -124,7 +126,8 @@ def file_inventory(spark: SparkSession, folder: str, glob: str = "*.parquet") ->
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType, target: str) -> DataFrame:
     """Load a lookup CSV with declared types and store it as a Parquet table; returns the stored table."""
-    scan_csv_typed(spark, [path], schema).coalesce(1).write.mode("overwrite").parquet(target)
+    # All values are read before an earlier table is replaced, so a wrong one leaves it as it was.
+    scan_csv_typed(spark, [path], schema).coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -151,6 +154,7 @@ def csv_to_parquet(spark: SparkSession, months: dict[str, str], infer: bool = Tr
     for csv_path, folder in months.items():
         if _exists(spark, folder, "parquet"):
             continue
-        scan_csv_inferred(spark, [csv_path], infer).write.mode("ignore").parquet(folder)
+        # A folder without data is what a copy that died leaves behind.
+        scan_csv_inferred(spark, [csv_path], infer).write.mode("overwrite").parquet(folder)
         written.append(folder)
     return written

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.functions.columns import parse_timestamp_text, time_text, utc_as_wall_clock, wall_clock_as_utc
 from farebox.operators.lookups import MAX_BROADCAST_ROWS, bounded_broadcast
 from farebox.schemas import PARTITIONED_MESSAGE, RIDE_MESSAGE, TOPIC_MESSAGE
+from farebox.sinks.tables import table_exists
 from farebox.sinks.versions import commit, compact, version
 
 WATERMARK_DELAY = "5 seconds"
@@ -146,12 +147,16 @@ def publish_rides(trips: DataFrame, topic: Topic, pickup: str = "lpep_pickup_dat
                   dropoff: str = "lpep_dropoff_datetime") -> None:
     """Publish trips as ride messages, in pickup order so a 5 s watermark does not drop replayed history.
 
-    Offsets increase with pickup time; they are unique but not contiguous.
+    Offsets increase with pickup time and go on after those already in a folder topic; they are unique but not
+    contiguous.
     """
+    last = None
+    if topic.path and table_exists(trips.sparkSession, topic.path):
+        last = trips.sparkSession.read.parquet(topic.path).agg(F.max("msg_offset")).collect()[0][0]
     ordered = trips.orderBy(F.col(pickup).asc_nulls_last())
     rides = coerce_rides(ordered, pickup, dropoff)
     msgs = encode_rides(rides).select(
-        F.monotonically_increasing_id().alias("msg_offset"),
+        (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("msg_offset"),
         F.localtimestamp().alias("published_at"),
         F.col("value").alias("payload"))
     publish(msgs, topic)

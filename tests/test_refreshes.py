@@ -6,11 +6,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.plans import interval as iv
+from farebox.plans import monthly_fact as mf
 from farebox.plans import warehouse as wh
-from farebox.plans.month_files import load_month_files
-from farebox.schemas import NORMALIZED_TRIPS
+from farebox.plans.month_files import column_history, load_month_files
+from farebox.schemas import CLEANSED_AMOUNTS, NORMALIZED_TRIPS
+from farebox.sinks.tables import read_parquet_table
 from farebox.operators.staging import stage_green, stage_yellow, union_services
 from tests.test_warehouse_build import tables
 
@@ -92,3 +95,45 @@ def test_month_file_with_a_wrong_value_fails(spark, tmp_dir):
         f.write("VendorID\ntwo\n")
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         load_month_files(spark, f"{tmp_dir}/files", f"{tmp_dir}/raw")
+
+
+def test_staging_checks_count_each_failure(spark):
+    # Made-up cleansed trips: a good one, one that ends before it starts, one of 25 hours, one without a service and a negative fare.
+    rows = [("green", "2021-01-05 10:00:00", "2021-01-05 10:05:00", 5), ("green", "2021-01-05 10:00:00", "2021-01-05 09:00:00", 5),
+            ("green", "2021-01-05 10:00:00", "2021-01-06 11:00:00", 5), (None, "2021-01-05 10:00:00", "2021-01-05 10:05:00", -5)]
+    text = spark.createDataFrame(rows, "service_type string, pickup_datetime string, dropoff_datetime string, fare int")
+    trips = text.select(F.lit(1).alias("trip_id"), "service_type", *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("pickup_datetime", "dropoff_datetime")],
+                        *[F.col("fare").cast("decimal(18,3)").alias(c) for c in CLEANSED_AMOUNTS])
+    failures = {(r.check, r.column): r.failures for r in iv.staging_checks(trips).collect()}
+    assert failures == {("not_null", "trip_id"): 0, ("not_null", "service_type"): 1, ("not_null", "pickup_datetime"): 0,
+                        ("not_null", "dropoff_datetime"): 0, ("not_empty", None): 0, ("dropoff_after_pickup", None): 1,
+                        ("trip_duration", None): 1, ("non_negative_amounts", None): 1}
+
+
+def test_monthly_loads_equal_a_full_build_and_renew_touched_months_only(spark, tmp_dir):
+    green, yellow, _, zones, payments = tables(spark, pickup_zone=2)
+    fact, mart = f"{tmp_dir}/fact", f"{tmp_dir}/mart"
+    late = yellow.withColumn("tpep_dropoff_datetime", F.col("tpep_dropoff_datetime") - F.expr("interval 1 minute"))
+    loads = [(green, yellow.limit(0)), (green.limit(0), yellow), (green.limit(0), late), (green, yellow)]
+    changes = []
+    for i, (g, y) in enumerate(loads):
+        touched = mf.load_fact_files(spark, fact, g, y, zones, payments, dt.date(2021, 1 + i, 1))
+        changes.append([(r.service_type, r.zones, r.trips_change) for r in mf.renew_mart(spark, fact, mart, touched).collect()])
+    every = wh.fact_trips(wh.conformed_trips(union_services(stage_green(green), stage_yellow(yellow.union(late))), payments), zones)
+    assert sorted(map(str, wh.read_fact(spark, fact).collect())) == sorted(map(str, every.collect()))
+    assert changes[0] == [("Green", 1, 1)] and changes[1] == [("Yellow", 1, 1)] and changes[2:] == [[], []]
+    full = {(r.pickup_zone, r.service_type): r.revenue_monthly_total_amount for r in wh.monthly_zone_revenue(every).collect()}
+    assert {(r.pickup_zone, r.service_type): r.revenue_monthly_total_amount for r in read_parquet_table(spark, mart).collect()} == full
+    assert [(r.version, r.trips) for r in mf.fact_versions(spark, fact).orderBy("version").collect()] == [(1, 1), (2, 2), (3, 2), (4, 2)]
+
+
+def test_column_history_of_month_files(spark, tmp_dir):
+    # Made-up files: a column comes later, another differs in case, one value is empty.
+    for name, text in {"green_tripdata_2020-01": "a,b\n1,\n2,x\n", "green_tripdata_2020-03": "b,a,c\n1,2,3\n", "fhv_tripdata_2020-02": "A,a\n1,\n"}.items():
+        with open(f"{tmp_dir}/{name}.csv", "w") as f:
+            f.write(text)
+    got = sorted((r.service, r.column_name, r.files, r.files_without, str(r.first_month), str(r.last_month), r.filled_rows)
+                 for r in column_history(spark, tmp_dir).collect())
+    assert got == [("fhv", "A", 1, 0, "2020-02-01", "2020-02-01", 1), ("fhv", "a", 1, 0, "2020-02-01", "2020-02-01", 0),
+                   ("green", "a", 2, 0, "2020-01-01", "2020-03-01", 3), ("green", "b", 2, 0, "2020-01-01", "2020-03-01", 2),
+                   ("green", "c", 1, 1, "2020-03-01", "2020-03-01", 1)]

@@ -157,7 +157,7 @@ def test_month_copies_are_written_once(spark, tmp_dir):
     changed = spark.createDataFrame([(9, "green_tripdata_2021-01.csv"), (4, "green_tripdata_2021-03.csv")],
                                     "v int, source_file string")
     copy_new_months(spark, changed, folder)
-    got = sorted(tuple(r) for r in spark.read.parquet(folder).select("source_file", "v").collect())
+    got = sorted(tuple(r) for r in tables.read_parquet_table(spark, folder).select("source_file", "v").collect())
     assert got == [("green_tripdata_2021-01.csv", 1), ("green_tripdata_2021-01.csv", 2),
                    ("green_tripdata_2021-02.csv", 3), ("green_tripdata_2021-03.csv", 4)]
 

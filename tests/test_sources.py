@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.columns import calendar_parts, fill_default, safe_cast
+from farebox.plans.lookup_files import load_lookup_files
 from farebox.sources import files
+from farebox.sources.layouts import add_column_bytes
 
 
 def write(path: str, text: str, zipped: bool = False) -> str:
@@ -100,3 +102,29 @@ def test_missing_source_table_fails_the_not_empty_check(spark, tmp_dir):
     spark.createDataFrame([(1,)], "x int").write.parquet(f"{tmp_dir}/taxi_zones.parquet")
     got = {r["table_name"]: (r["row_count"], r["status"]) for r in checks.check_not_empty(spark, tmp_dir).collect()}
     assert got["taxi_zones"] == (1, "pass") and got["yellow_trips"] == (0, "fail")
+
+
+def test_lookup_text_comes_back_whole_and_a_wrong_code_fails(spark, tmp_dir):
+    # Made-up labels with all that CSV has to quote.
+    p = write(f"{tmp_dir}/types.csv", 'payment_type,description\n0," a, ""b"" \nc "\n1,NA\n2,""\n3,\n4,back\\slash\n')
+    got = {r.code: r.name for r in load_lookup_files(spark, {"payment_types": p}, f"{tmp_dir}/out").collect()}
+    assert got == {0: ' a, "b" \nc ', 1: "NA", 2: None, 3: None, 4: "back\\slash"}
+    bad = write(f"{tmp_dir}/bad.csv", "payment_type,description\none,x\n")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        load_lookup_files(spark, {"payment_types": bad}, f"{tmp_dir}/out")
+    assert spark.read.parquet(f"{tmp_dir}/out/payment_types").count() == 5
+
+
+def test_a_copy_that_died_is_made_again(spark, tmp_dir):
+    p = write(f"{tmp_dir}/green_2021-01.csv", "VendorID,fare\n1,2.5\n")
+    os.makedirs(f"{tmp_dir}/pq/_temporary")
+    assert files.csv_to_parquet(spark, {p: f"{tmp_dir}/pq"}) == [f"{tmp_dir}/pq"]
+    assert spark.read.parquet(f"{tmp_dir}/pq").count() == 1
+
+
+def test_two_columns_take_the_bytes_of_both(spark, tmp_dir):
+    spark.range(10_000).select("id", F.col("id").alias("same"), F.lit("x").alias("part")).write.partitionBy("part").parquet(f"{tmp_dir}/t")
+    paths = spark.read.parquet(f"{tmp_dir}/t").select(F.col("_metadata.file_path").alias("path")).distinct()
+    one, two = (add_column_bytes(paths.withColumn("columns", F.array(*map(F.lit, c)))).agg(F.sum("bytes")).collect()[0][0]
+                for c in (["id", "part"], ["id", "same"]))
+    assert 0 < one < two < 2.1 * one

@@ -248,6 +248,9 @@ def test_publish_orders_by_pickup_and_reads_back(spark, tmp_dir):
         rs.parse_payload(F.col("payload")).alias("r")).select("r.*").collect()
     assert [r["PULocationID"] for r in msgs] == [4, 2]
     assert msgs[0]["passenger_count"] == 2 and msgs[0]["tip_amount"] == 0.0
+    rs.publish_rides(trips, topic)
+    offsets = [r.msg_offset for r in spark.read.parquet(topic.path).collect()]
+    assert len(offsets) == len(set(offsets)) == 4
 
 
 def test_windows_do_not_depend_on_the_session_zone(spark, tmp_dir):
