@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.encoding import Encoded, PieceEncoder, offsets_of, ragged_take, slices
+from farebox.llm.encoding import Encoded, PieceEncoder, offsets_of, ragged_take
 
 _WHITE = r"\t-\r\x20\x85\p{Z}"
 _WORD = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
@@ -115,8 +115,7 @@ def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec(tokenizer)
         for batch in batches:
-            for a, b in slices(batch["text"]):
-                ids, offsets = codec.pieces.encode(batch["text"][a:b])
+            for a, b, ids, offsets in codec.pieces.encode_slices(batch["text"]):
                 at = pa.py_buffer((4 * offsets).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"][a:b], pa.array(np.diff(offsets)),

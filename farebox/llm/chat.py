@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, processors
 from farebox.llm.ordering import default_blocks
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
-_CONTROL = r"(\||/?s>|/?INST\]|/?SYS\])"
+_CONTROL = r"(\||/?s>|/?INST\]|/?SYS\]|</?SYS>>)"
 OUTPUT = "conv_id long, text string, ids array<int>, loss array<boolean>"
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import json
 from collections.abc import Callable, Iterator
-from itertools import chain, compress
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -79,29 +79,44 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Ids of all texts in a row, and each text's offsets in them; a null text is empty."""
-        if not len(texts):
-            return np.empty(0, np.uint32), np.zeros(1, np.int64)
-        texts = pc.cast(texts, pa.large_string()).fill_null("")
+        parts = [part for _, _, *part in self.encode_slices(texts, max(1, texts.nbytes), max(1, texts.nbytes))]
+        return parts[0] if parts else (np.empty(0, np.uint32), np.zeros(1, np.int64))
+
+    def encode_slices(self, texts: pa.Array, learn_bytes: int = 8 << 20, max_bytes: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(start, stop, ids, offsets) for row ranges of about ``max_bytes`` of text each.
+
+        New pieces are looked for in ``learn_bytes`` at a time: the more text, the less often each piece is looked up.
+        Ids, which take more room than text, are put together for one range only.
+        """
+        for begin, end in slices(texts, learn_bytes):
+            some = pc.cast(texts[begin:end], pa.large_string()).fill_null("")
+            heads, slot, pool, starts, lengths = self._slots_of(some)
+            for a, b in slices(some, max_bytes):
+                first, last = heads[a], heads[b] if b < len(heads) else len(slot)
+                mine = slot[first:last]
+                taken = lengths[mine]
+                yield begin + a, begin + b, ragged_take(pool, starts[mine], taken), offsets_of(np.add.reduceat(taken, heads[a:b] - first))
+
+    def _slots_of(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Where each text's pieces begin, each piece's slot, and the ids of all slots: pool, starts and lengths."""
         whole = pc.match_substring_regex(texts, _UNSAFE_SPACE)
         pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         heads = pieces.offsets.to_numpy()[:-1].astype(np.int64)
+        # The first piece of a text has no space before it; a text with unsafe spaces is one piece.
+        ids, lengths = self.encode_strings(pc.if_else(whole, texts, pieces.values.take(pa.array(heads))).to_pylist())
         coded = pieces.values.dictionary_encode()
         if len(self.slots) > self.limit:
             self._forget()
         words = coded.dictionary.to_pylist()
-        slot_of_code = np.fromiter((self.slots.get(w, -1) for w in words), np.int64, len(words))
+        slot_of_code = np.fromiter(map(self.slots.get, words, repeat(-1)), np.int32, len(words))
         if (missing := np.flatnonzero(slot_of_code < 0)).size:
             new = [words[i] for i in missing]
             self._learn(new)
-            slot_of_code[missing] = np.fromiter(map(self.slots.__getitem__, new), np.int64, len(new))
-        # The first piece of a text has no space before it; a text with unsafe spaces is one piece.
-        ids, lengths = self.encode_strings(pc.if_else(whole, texts, pieces.values.take(pa.array(heads))).to_pylist())
+            slot_of_code[missing] = np.fromiter(map(self.slots.__getitem__, new), np.int32, len(new))
         slot = slot_of_code[coded.indices.to_numpy()]
-        slot[heads] = len(self.slots) + np.arange(len(heads))
+        slot[heads] = len(self.slots) + np.arange(len(heads), dtype=np.int32)
         all_lengths = np.concatenate((self.lengths, lengths))
-        taken = all_lengths[slot]
-        flat = ragged_take(np.concatenate((self.pool, ids)), offsets_of(all_lengths)[slot], taken)
-        return flat, offsets_of(np.add.reduceat(taken, heads))
+        return heads, slot, np.concatenate((self.pool, ids)), offsets_of(all_lengths), all_lengths
 
 
 def library_encoder(path: str) -> PieceEncoder:

@@ -28,9 +28,8 @@ def token_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens; the place of every piece with its ids' checksum."""
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    pieces = stored(packing.cut_documents(documents, vocabulary(), 1024, end_id=2), "pieces")
-    checks = pieces.select("piece_id", F.crc32("ids").alias("ids_crc32"))
-    return packing.place_pieces(pieces, 1024).join(checks, "piece_id").select(
+    pieces = packing.cut_documents(documents, vocabulary(), 1024, end_id=2).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.place_pieces(stored(pieces, "pieces"), 1024).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.encoding import offsets_of, shared_encoder, slices
+from farebox.llm.encoding import offsets_of, shared_encoder
 
 PIECES = "part int, piece_id long, doc_id long, piece int, start long, length long, rank long, ids binary"
 
@@ -33,8 +33,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int, end_id: i
         encoder, part, made = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for a, b in slices(batch["text"]):
-                ids, offsets = encoder.encode(batch["text"][a:b])
+            for a, b, ids, offsets in encoder.encode_slices(batch["text"]):
                 ended, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 pieces = -(-sizes // capacity)
                 first = offsets_of(pieces)
@@ -100,8 +99,9 @@ def sweep(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Sequence and offset of every stored piece: piece_id, doc_id, piece, start, length, sequence_id, offset."""
+    """Sequence and offset of every stored piece: its columns but for ids, part and rank, then sequence_id and offset."""
     narrow = pieces.drop("ids")
+    carried = [f for f in pieces.schema.fields if f.name not in ("ids", "part", "rank")]
     # At most parts x capacity rows; the ranks of a part go on where those of the parts before it end.
     before = narrow.groupBy("length", "part").count().selectExpr(
         "length", "part", "count", "sum(count) over (partition by length order by part) - count as before")
@@ -118,13 +118,12 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             run = np.searchsorted(begins, base[size] + rank, side="right") - 1
             sequence, place = np.divmod(rank - first_rank[run], each[run])
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("piece_id", "doc_id", "piece", "start", "length")),
-                 pa.array(first[run] + sequence), pa.array(offset[run] + place * size)],
-                ["piece_id", "doc_id", "piece", "start", "length", "sequence_id", "offset"])
+                [*(batch[f.name] for f in carried), pa.array(first[run] + sequence), pa.array(offset[run] + place * size)],
+                [*(f.name for f in carried), "sequence_id", "offset"])
 
     ranked = narrow.join(before.drop("count"), ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
-    return ranked.select("piece_id", "doc_id", "piece", "start", "length", "rank").mapInArrow(
-        find, "piece_id long, doc_id long, piece int, start long, length long, sequence_id long, offset long")
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in carried)
+    return ranked.select(*(f"`{f.name}`" for f in carried), "rank").mapInArrow(find, f"{kept}, sequence_id long, offset long")
 
 
 def sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.eliasfano import EliasFano
-from farebox.llm.encoding import offsets_of, shared_encoder, slices
+from farebox.llm.encoding import offsets_of, shared_encoder
 from farebox.llm.files import new_file, read_buffer
 from farebox.llm.ordering import default_blocks, in_blocks
 
@@ -46,8 +46,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                 path, out = new_file(folder, f"ids-{block:06d}")
             nulls += batch["key"].null_count
             keys.append(batch["key"].drop_null().to_numpy())
-            for start, stop in slices(batch["text"]):
-                ids, offsets = encoder.encode(batch["text"][start:stop])
+            for _, _, ids, offsets in encoder.encode_slices(batch["text"]):
                 ended = np.insert(ids, offsets[1:], end_id)
                 out.write(ended.astype("<u2" if encoder.narrow else "<u4").tobytes())
                 lengths.append(np.diff(offsets) + 1)

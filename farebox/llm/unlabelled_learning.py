@@ -3,7 +3,7 @@
 The risk of a classifier is written with the trusted positives, all text as the unlabelled part, and the share of
 positives in it: the loss on negatives is the loss of all text taken as negative, less that of its positives.  This
 difference cannot be below zero for any true distribution, so it is cut off there and a model gains nothing from
-pushing it further: training ends there.
+pushing it further: a step that would cross zero is shortened.
 """
 
 from __future__ import annotations
@@ -70,26 +70,27 @@ def fit(rows: DataFrame, prior: float, steps: int = 12, ridge: float = 1e-3) ->
     """Weights that minimise the non-negative risk over all ``rows`` (features, positive), by Newton steps.
 
     ``prior`` is the share of positives in all text.  The last weight is the intercept.  Without any positive
-    row the weights are those of the prior alone.
+    row the weights are those of the prior alone.  At the weights returned the loss on negatives is not below zero.
     """
-    weights = np.empty(0)
+    weights = kept = step = np.empty(0)
     for _ in range(steps):
         sums = _sums(rows, weights)
         if not sums or not sums[True][0]:
             return np.array([np.log((prior + 1e-6) / (1 - prior + 1e-6))])
         d = _width(len(sums[True]))
         if not len(weights):
-            weights = np.zeros(d)
+            weights = kept = np.zeros(d)
         (_, _, bad_loss), good, bad, _ = _parts(sums[True], d)
         (_, _, all_loss), _, everything, curve = _parts(sums[False], d)
         if all_loss < prior * bad_loss:
-            break  # the loss on negatives is cut off at zero: going on would only fit chance differences
-        gradient = prior * (good - bad) + everything
-        step = np.linalg.solve(curve + ridge * np.eye(d), gradient + ridge * weights)
-        weights = weights - step
+            step = step / 2  # beyond zero only chance differences are left to fit
+        else:
+            kept, gradient = weights, prior * (good - bad) + everything
+            step = np.linalg.solve(curve + ridge * np.eye(d), gradient + ridge * weights)
         if np.abs(step).max() < 1e-3:
             break
-    return weights
+        weights = kept - step
+    return kept
 
 
 def _width(length: int) -> int:
@@ -115,7 +116,8 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, np.ndarra
 
     ``labels`` (doc_id, quality) holds the rows to learn from: those of quality 1 are the trusted positives, and
     their share among the labelled ones of ``documents`` estimates the share of positives in all.  Pass the whole
-    corpus: what a filter left of it may hold too few bad texts to learn from.  A null doc_id matches no label.
+    corpus: what a filter left of it may hold too few bad texts to learn from.  A null doc_id matches no label, and a
+    document labelled both ways counts as good.
     """
     rated = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     features = stored(document_features(documents), "features")

@@ -79,13 +79,13 @@ def write_archives(marked: DataFrame, folder: str, date: str = "2000-01-01T00:00
 
 def records(path: str, chunk: int = 1 << 20) -> Iterator[bytes]:
     """The whole records of an archive, inflated in one pass.  Several gzip members may follow each other."""
-    held, need = bytearray(), None
+    held, need, within = bytearray(), None, False  # within: a gzip member has begun and not ended
     unpack = zlib.decompressobj(GZIP)
     with open_input(path) as source:
         while data := source.read(chunk):
             while data:
                 held += unpack.decompress(data)
-                data = unpack.unused_data
+                data, within = unpack.unused_data, not unpack.eof
                 if unpack.eof:
                     unpack = zlib.decompressobj(GZIP)
             while True:
@@ -100,8 +100,8 @@ def records(path: str, chunk: int = 1 << 20) -> Iterator[bytes]:
                 yield bytes(held[:need])
                 del held[:need]
                 need = None
-    if held or need:
-        raise ValueError(f"{path} ends within a record")
+    if held or need or within:
+        raise ValueError(f"{path} is cut off")
 
 
 def normalise(archives: DataFrame, folder: str) -> DataFrame:

@@ -61,9 +61,10 @@ def signatures(texts: pa.Array, samples: int) -> np.ndarray:
 def add_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = 64) -> DataFrame:
     """Add a fingerprint column for each text column: ``{text column: new column}``; the text columns go.
 
-    A fingerprint is text of four hexadecimal digits per sample.  Null texts count as empty.
+    A fingerprint is text of four hexadecimal digits per sample.  Null texts count as empty.  A column that has the name
+    of a new one is replaced.
     """
-    kept = [f for f in df.schema.fields if f.name not in columns]
+    kept = [f for f in df.schema.fields if f.name not in columns and f.name not in columns.values()]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

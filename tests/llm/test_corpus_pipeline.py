@@ -11,7 +11,8 @@ from tests.llm.test_documents import corpus
 def test_near_duplicates_are_dropped_though_the_input_is_split_anew(spark, monkeypatch):
     # Made-up texts, each of them twice.
     texts = [f"{word} number {i} stands alone among {word} others" for i, word in enumerate(["river", "stone", "light", "cloud"] * 5)]
-    docs = stored(spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string").repartition(8), "documents")
+    docs = stored(spark.createDataFrame(list(enumerate(texts * 2)), "_row long, text string").selectExpr("_row as doc_id", "text", "_row", "1 as row")
+                  .repartition(8), "documents")
     want = simhash.near_duplicates(docs).select("component_id").distinct().count()
     find = simhash.near_duplicates
 
@@ -22,7 +23,9 @@ def test_near_duplicates_are_dropped_though_the_input_is_split_anew(spark, monke
 
     monkeypatch.setattr(simhash, "near_duplicates", find_then_lose_cores)
     try:
-        kept = [r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+        found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert found.columns == docs.columns
+        kept = [r.text for r in found.collect()]
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert len(kept) == len(set(kept)) == want

@@ -12,7 +12,7 @@ import pytest
 
 from farebox.llm import ngram_trie, quality_rules, simhash, unlabelled_learning
 from farebox.llm.components import connected_components
-from farebox.llm.weighted_sampling import signatures
+from farebox.llm.weighted_sampling import add_fingerprints, signatures
 
 
 def groups(pairs, nodes):
@@ -133,3 +133,18 @@ def test_language_model_matches_counts(spark, documents, tmp_dir):
         assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (n + v + 1)) for w in t))
         assert r.score == pytest.approx(sum(math.log10(p(h, w)) for h, w in zip(["", *t], t)), abs=1e-3 * len(t))
     assert ngram_trie.score(documents, *ngram_trie.train(documents.limit(0), f"{tmp_dir}/none")).count() == documents.count()
+
+
+def test_learning_stops_where_the_loss_on_negatives_reaches_zero(spark):
+    docs, labels = corpus(spark)
+    rows, weights = unlabelled_learning.train(docs, labels)
+    sums = unlabelled_learning._sums(rows, weights)
+    good, every = sums[True] / sums[True][0], sums[False] / sums[False][0]
+    prior = labels.where("quality = 1").count() / labels.count()
+    assert len(weights) > 1 and every[2] - prior * good[2] >= 0
+
+
+def test_fingerprints_replace_a_column_of_their_name(spark):
+    rows = spark.createDataFrame([(1, "a b", "old")], "doc_id long, text string, print string")
+    (row,) = add_fingerprints(rows, {"text": "print"}, 4).collect()
+    assert row.doc_id == 1 and len(row.print) == 16 and len(row) == 2

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import zlib
 
-from hypothesis import given
+import pytest
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from farebox.llm import chat, warc
 from farebox.llm.files import new_file, stored
 
 
-@given(st.text(st.sampled_from("<|[]\\/>sINSTendturnsay ")))
+@example("a <<SYS>> <\\<SYS>> <</SYS>>")
+@given(st.text(st.sampled_from("<|[]\\/>sINSTYendturnsay ")))
 def test_escaping_is_reversible_and_leaves_no_control_string(text):
     escaped = chat.escape(text)
     assert chat.unescape(escaped) == text
-    assert not any(mark in escaped for mark in (chat.TURN, chat.SAYS, chat.END, "</s>", "[INST]", "[/INST]"))
+    assert not any(mark in escaped for mark in (chat.TURN, chat.SAYS, chat.END, "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"))
 
 
 def test_loss_falls_on_assistant_texts_only(spark, vocabulary):
@@ -58,3 +61,16 @@ def test_the_normaliser_reads_archives_of_many_members(tmp_dir):
     out.write(gzip.compress(records[0]) + gzip.compress(b"".join(records[1:])))
     out.close()
     assert list(warc.records(path, chunk=7)) == records
+
+
+@pytest.mark.parametrize("cut", [-1, 200])
+def test_an_archive_that_was_cut_off_is_an_error(tmp_dir, cut):
+    pack = zlib.compressobj(0, zlib.DEFLATED, warc.GZIP)
+    first, second = (warc.record(i, "u", b"x" * 50, "d", None, "2000-01-01T00:00:00Z") for i in range(2))
+    # The second form ends right after a record, while its gzip stream goes on.
+    whole = pack.compress(first) + pack.flush(zlib.Z_FULL_FLUSH)
+    path, out = new_file(tmp_dir, "cut")
+    out.write(whole if cut == 200 else (whole + pack.compress(second) + pack.flush())[:cut])
+    out.close()
+    with pytest.raises(ValueError):
+        list(warc.records(path))
