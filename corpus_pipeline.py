@@ -38,10 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a number of their own, so repeated or null ids do no harm.  The numbers depend on how Spark
     splits the input, which can change between two reads, so they are stored once.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=3, bits=3)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(first, "_row", "left_semi").drop("_row")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), words=3, bits=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
