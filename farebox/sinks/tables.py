@@ -114,7 +114,7 @@ def _distinct_values(df: DataFrame, column: str) -> set[str | None]:
 
 
 def merge_upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
-                 partition_col: str, partition_follows_key: bool = False, merge_schema: bool = True) -> None:
+                 partition_col: str, partition_follows_key: bool = False) -> None:
     """Upsert ``source`` into a partitioned table on ``keys``.
 
     Each source row replaces the target row with its key or is inserted;
