@@ -1,19 +1,20 @@
-"""Language-model scores from a trie of words and word pairs in memory-mapped Elias-Fano levels.
+"""Language-model scores from a trie of words, pairs and triples in memory-mapped Elias-Fano levels.
 
-Words are known by a 64-bit hash and numbered in hash order.  Level one holds the sorted hashes, the running sums of
-the counts, and for each word the quantised weight of its back-off.  Level two holds each word's successors, sorted
-within their context, with quantised smoothed probabilities; monotone pointers of level one say where a context's
-successors lie.  Both levels are cut into files by hash range; a file is mapped, not loaded, and only the pages that a
-search touches are read.
+Words are known by a 64-bit hash and numbered in hash order.  Level one holds the sorted hashes and the running sums of
+the counts.  Level two holds each word's successors and level three each pair's, sorted within their context; monotone
+pointers say where a context's successors lie, and quantised logarithms stand beside them.  Levels are cut into files by
+the hash of the first word, or of the second where the first is so common that its pairs would fill one file.  A file is
+mapped, not loaded, and only the pages that a search touches are read.
 
-P(w | h) = max(c(h w) - D, 0) / c(h) + b(h) P(w), where b(h) is what the discounts D leave over and
-P(w) = (c(w) + 1) / (N + V + 1).  The mark that ends a text also precedes its first word.
+P(w | h) = max(c(h w) - D, 0) / c(h) + b(h) P(w | h without its first word), where b(h) is what the discounts D leave
+over, and P(w) = (c(w) + 1) / (N + V + 1).  The mark that ends a text also precedes its first word.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +30,8 @@ from farebox.llm.terms import words_of
 
 DISCOUNT = 0.75
 STEPS = 4096  # quantised logarithms are whole multiples of 1 / STEPS
-_HELD = 4 << 20  # distinct keys that a task holds before it passes their counts on
+_HELD = 2 << 20  # distinct keys that a task holds before it passes their counts on
+COMMON = 1000  # a word is common if it makes up more than this fraction of all tokens
 _SLICE = 4 << 20  # bytes of text per step: every step looks up its distinct words anew
 
 
@@ -40,7 +42,11 @@ class Tokens:
     codes: np.ndarray
     doc: np.ndarray
     hashes: np.ndarray
-    before: np.ndarray  # the code before each token: the end mark for a text's first
+    before: np.ndarray  # the code before each token: the end mark, whose code is 0, for a text's first
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs, as code before * number of codes + code, and the place in them of every token's pair."""
+        return np.unique(self.before * len(self.hashes) + self.codes, return_inverse=True)
 
 
 def tokens_of(texts: pa.Array) -> Tokens:
@@ -66,24 +72,23 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key[starts], np.add.reduceat(count[order], starts) if len(key) else count
 
 
-def _count(documents: DataFrame, keys_of, shard_of, shards: int) -> DataFrame:
-    """Count 64-bit keys over all texts: (shard, keys, counts), packed per task and key range."""
+def _count_words(documents: DataFrame, shards: int) -> DataFrame:
+    """Count word hashes over all texts: (shard, keys, counts), packed per task and hash range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> Iterator[pa.RecordBatch]:
             key, count = _merged(keys, counts)
-            cuts = np.searchsorted(shard_of(key), np.arange(shards + 1))
-            rows = [(s, EliasFano.encode(key[a:b]).to_bytes(), count[a:b].astype("<u4").tobytes())
-                    for s, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())) if a < b]
-            for i in range(0, len(rows), 64):
-                yield pa.RecordBatch.from_pydict(dict(zip(("shard", "keys", "counts"), zip(*rows[i:i + 64]))))
+            cuts = np.searchsorted(shard_of_hash(key, shards), np.arange(shards + 1))
+            yield from _rows(("shard", "keys", "counts"), (
+                (s, EliasFano.encode(key[a:b]).to_bytes(), count[a:b].astype("<u4").tobytes())
+                for s, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())) if a < b))
 
         keys, counts, held = [], [], 0
         for batch in batches:
             for a, b in slices(batch["text"], _SLICE):
-                found = np.unique(keys_of(tokens_of(batch["text"][a:b])), return_counts=True)
-                keys.append(found[0])
-                counts.append(found[1])
-                held += len(found[0])
+                t = tokens_of(batch["text"][a:b])
+                keys.append(t.hashes)
+                counts.append(np.bincount(t.codes, minlength=len(t.hashes)))
+                held += len(t.hashes)
                 if held > _HELD:
                     yield from packed()
                     keys, counts, held = [], [], 0
@@ -93,21 +98,87 @@ def _count(documents: DataFrame, keys_of, shard_of, shards: int) -> DataFrame:
     return documents.select("text").mapInArrow(run, "shard long, keys binary, counts binary")
 
 
+def _rows(names: tuple[str, ...], rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while some := list(itertools.islice(rows, 64)):
+        yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*some))))
+
+
+def _grouped(pairs: np.ndarray, after: np.ndarray, counts: np.ndarray, kinds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct sorted pairs, distinct sorted ``place of the pair * kinds + after``, and the summed counts of these."""
+    distinct, at = np.unique(pairs, return_inverse=True)
+    return distinct, *_merged([(at * kinds + after).astype(np.uint64)], [counts])
+
+
+def _count_triples(documents: DataFrame, words: Vocabulary) -> DataFrame:
+    """Count every token with the one before and the one after it: (shard, pairs, triples, counts), packed per task.
+
+    What follows a text's end mark is 0, any other word its number plus one, so each token counts for one pair.
+    """
+    v = words.size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> Iterator[pa.RecordBatch]:
+            shard, pair, after, count = (np.concatenate(c) for c in zip(*held))
+            order = np.argsort(shard, kind="stable")
+            cuts = np.searchsorted(shard[order], np.arange(words.shards + 1)).tolist()
+
+            def rows() -> Iterator[tuple]:
+                for s, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    if a < b:
+                        at = order[a:b]
+                        pairs, triples, counts = _grouped(pair[at], after[at], count[at], v + 1)
+                        yield (s, EliasFano.encode(pairs).to_bytes(), EliasFano.encode(triples).to_bytes(),
+                               counts.astype("<u4").tobytes())
+
+            yield from _rows(("shard", "pairs", "triples", "counts"), rows())
+
+        held, size = [], 0
+        for batch in batches:
+            for a, b in slices(batch["text"], _SLICE):
+                t = tokens_of(batch["text"][a:b])
+                kinds, number = len(t.hashes) + 1, words.numbers(t.hashes)
+                pair, at = t.pairs()
+                after = np.where(t.codes == 0, 0, np.append(t.codes[1:], 0) + 1)
+                triple, count = np.unique(at * kinds + after, return_counts=True)
+                at, after = np.divmod(triple, kinds)
+                first, second = np.divmod(pair, len(t.hashes))
+                held.append((words.pair_shards(t.hashes, number, first, second)[at],
+                             (number[first] * v + number[second]).astype(np.uint64)[at],
+                             np.concatenate(([0], number + 1))[after], count))
+                size += len(triple)
+                if size > _HELD:
+                    yield from packed()
+                    held, size = [], 0
+        if size:
+            yield from packed()
+
+    return documents.select("text").mapInArrow(run, "shard long, pairs binary, triples binary, counts binary")
+
+
 def _build(packed: DataFrame, shards: int, write_shard, schema: str) -> DataFrame:
-    """Merge the packed counts of each shard and hand them to ``write_shard``, which returns one row."""
+    """Hand all packed rows of each shard to ``write_shard``, which returns one row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
         for batch in batches:
-            for shard, keys, counts in zip(*(batch[c] for c in ("shard", "keys", "counts"))):
-                sequence, _ = EliasFano.from_buffer(keys.as_py())
-                held.setdefault(shard.as_py(), []).append(
-                    (sequence.select(np.arange(len(sequence))), np.frombuffer(counts.as_py(), "<u4").astype(np.int64)))
-        for shard, parts in held.items():
-            yield pa.RecordBatch.from_pydict({k: [v] for k, v in write_shard(shard, *_merged(*zip(*parts))).items()})
+            for shard, *parts in zip(*(c.to_pylist() for c in batch.columns)):
+                held.setdefault(shard, []).append(parts)
+        for shard in list(held):
+            row = write_shard(shard, held.pop(shard))
+            yield pa.RecordBatch.from_pydict({k: [v] for k, v in row.items()})
 
     return packed.repartitionById(shards, F.col("shard").cast("int")).mapInArrow(run, schema)
 
 
+def _values(packed: bytes) -> np.ndarray:
+    sequence, _ = EliasFano.from_buffer(packed)
+    return sequence.select(np.arange(len(sequence)))
+
+
+def _counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, "<u4").astype(np.int64)
+
+
 class Level:
     """One file: Elias-Fano sequences, then an array of quantised logarithms."""
 
@@ -141,10 +212,19 @@ class Vocabulary:
     paths: dict[int, str]
     first: np.ndarray  # number of the first word of each shard, and the number of all words
     tokens: int
+    common: np.ndarray  # sorted numbers of the common words, fewer than COMMON
+
+    @property
+    def size(self) -> int:
+        return max(int(self.first[-1]), 1)
 
     def shard(self, hashes: np.ndarray) -> np.ndarray:
         return shard_of_hash(hashes, self.shards)
 
+    def pair_shards(self, hashes: np.ndarray, numbers: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The shard of each pair of places in ``hashes``: that of its first word, or of its second if the first is common."""
+        return self.shard(hashes)[np.where(np.isin(numbers, self.common)[first], second, first)]
+
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Word numbers of sorted hashes; -1 for a word that training did not have."""
         out = np.full(len(hashes), -1, np.int64)
@@ -177,69 +257,139 @@ def shard_of_hash(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def train(documents: DataFrame, folder: str) -> tuple[Vocabulary, dict[int, str]]:
-    """Count all words and word pairs of ``documents`` and write both levels; returns them as lists of files."""
+@dataclass
+class Contexts:
+    """Levels two and three: a file per shard, and the back-off logarithms of the common words, which lie in many."""
+
+    paths: dict[int, str]
+    common_back_off: np.ndarray
+
+
+def _back_off(kinds: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """log10 of the share that discounts leave to shorter contexts; all of it where nothing ever followed."""
+    return np.log10(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0))
+
+
+def train(documents: DataFrame, folder: str) -> tuple[Vocabulary, Contexts]:
+    """Count all words, pairs and triples of ``documents`` and write the levels, whose files the result lists.
+
+    Pairs are numbered in 64 bits, which is enough for 4 billion distinct words; more raise an error.
+    """
     shards = default_blocks(documents)
 
-    def write_words(shard: int, hashes: np.ndarray, counts: np.ndarray) -> dict:
+    def write_words(shard: int, parts: list) -> dict:
+        hashes, counts = _merged([_values(k) for k, _ in parts], [_counts(c) for _, c in parts])
         path = Level.write(folder, f"words-{shard}", [hashes, np.concatenate(([0], np.cumsum(counts)))], np.empty(0, "<u2"))
-        return {"shard": shard, "path": path, "words": len(hashes), "tokens": int(counts.sum())}
-
-    counted = _count(documents, lambda t: t.hashes[t.codes], functools.partial(shard_of_hash, shards=shards), shards)
-    files = stored(_build(counted, shards, write_words, "shard long, path string, words long, tokens long"), "words").collect()
-    sizes = np.zeros(shards, np.int64)
-    sizes[[f.shard for f in files]] = [f.words for f in files]
-    words = Vocabulary(shards, {f.shard: f.path for f in files}, np.concatenate(([0], np.cumsum(sizes))), sum(f.tokens for f in files))
-    v = max(int(words.first[-1]), 1)
-
-    def pair_keys(t: Tokens) -> np.ndarray:
-        number = words.numbers(t.hashes)
-        return (number[t.before] * v + number[t.codes]).astype(np.uint64)
-
-    def pair_shards(keys: np.ndarray) -> np.ndarray:
-        return np.searchsorted(words.first, (keys // np.uint64(v)).astype(np.int64), side="right") - 1
-
-    def write_pairs(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-        context, word = np.divmod(keys.astype(np.int64), v)
-        context -= words.first[shard]
-        size = int(words.first[shard + 1] - words.first[shard])
-        total, kinds = np.bincount(context, counts, size), np.bincount(context, minlength=size)
-        back_off = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        seen, at = np.unique(word, return_inverse=True)
-        alone = 10 ** words.log_probability(words.counts(seen))[at]
-        value = np.log10((counts - DISCOUNT) / total[context] + back_off[context] * alone)
-        pointers = np.concatenate(([0], np.cumsum(kinds)))
-        path = Level.write(folder, f"pairs-{shard}", [pointers, context * v + word],
-                           np.concatenate((_quantised(np.log10(back_off)), _quantised(value))))
-        return {"shard": shard, "path": path}
-
-    counted = _count(documents, pair_keys, pair_shards, shards)
-    pairs = stored(_build(counted, shards, write_pairs, "shard long, path string"), "pairs").collect()
-    return words, {p.shard: p.path for p in pairs}
-
-
-def pair_logarithms(words: Vocabulary, pairs: dict[int, str], context: np.ndarray, word: np.ndarray, alone: np.ndarray) -> np.ndarray:
-    """log10 P(word | context) for pairs sorted by context; ``alone`` is log10 P(word), -1 an unknown word."""
-    v, out = max(int(words.first[-1]), 1), alone.copy()
-    cuts = np.searchsorted(context, words.first)
-    for s, path in pairs.items():
-        a, b = cuts[s], cuts[s + 1]
-        if a == b:
-            continue
-        level, at = _level(path, 2), context[a:b] - words.first[s]
-        pointers, successors = level.sequences
-        start, stop = pointers.select(at).astype(np.int64), pointers.select(at + 1).astype(np.int64)
-        target = (at * v + np.maximum(word[a:b], 0)).astype(np.uint64)
-        place = successors.successor(target, start, stop)
-        hit = (place < stop) & (word[a:b] >= 0)
-        hit[hit] = successors.select(place[hit]) == target[hit]
-        back_off = level.values[:len(pointers) - 1][at] / -STEPS
-        out[a:b] += back_off
-        out[a:b][hit] = level.values[len(pointers) - 1 + place[hit]] / -STEPS
+        often = np.flatnonzero(counts * COMMON > counts.sum())
+        return {"shard": shard, "path": path, "words": len(hashes), "tokens": int(counts.sum()),
+                "often": [{"place": p, "count": c} for p, c in zip(often.tolist(), counts[often].tolist())]}
+
+    files = stored(_build(_count_words(documents, shards), shards, write_words, "shard long, path string, words long, "
+                          "tokens long, often array<struct<place:long,count:long>>"), "words")
+    listed = files.drop("often").collect()
+    sizes, tokens = np.zeros(shards, np.int64), sum(f.tokens for f in listed)
+    sizes[[f.shard for f in listed]] = [f.words for f in listed]
+    first = np.concatenate(([0], np.cumsum(sizes)))
+    if first[-1] >= 1 << 32:
+        raise ValueError(f"{first[-1]} distinct words are too many to number their pairs in 64 bits")
+    often = files.select("shard", F.explode("often").alias("word")).where(F.col("word.count") * COMMON > tokens)
+    common = np.array(sorted(int(first[r.shard]) + r.place for r in often.select("shard", "word.place").collect()), np.int64)
+    words = Vocabulary(shards, {f.shard: f.path for f in listed}, first, tokens, common)
+    v = words.size
+
+    def write_contexts(shard: int, parts: list) -> dict:
+        pairs = [_values(p) for p, _, _ in parts]
+        starts = np.cumsum([0, *map(len, pairs)])
+        place, after = np.divmod(np.concatenate([_values(t) for _, t, _ in parts]).astype(np.int64), v + 1)
+        place += np.repeat(starts[:-1], [len(c) // 4 for _, _, c in parts])
+        pair, triple, counts = _grouped(np.concatenate(pairs)[place], after, np.concatenate([_counts(c) for *_, c in parts]), v + 1)
+        at, after = np.divmod(triple.astype(np.int64), v + 1)
+        word, second = np.divmod(pair.astype(np.int64), v)
+        context, word_at, kinds = np.unique(word, return_inverse=True, return_counts=True)
+        total, pair_count = words.counts(context), np.bincount(at, counts, len(pair))
+        followed = after > 0
+        at, after, counts = at[followed], after[followed] - 1, counts[followed]
+        next_total, next_kinds = np.bincount(at, counts, len(pair)), np.bincount(at, minlength=len(pair))
+        path = Level.write(folder, f"contexts-{shard}", [
+            context, np.concatenate(([0], np.cumsum(kinds))), word_at * v + second,
+            np.concatenate(([0], np.cumsum(next_kinds))), at * v + after,
+        ], _quantised(np.concatenate((
+            _back_off(kinds, total), np.log10((pair_count - DISCOUNT) / total[word_at]),
+            _back_off(next_kinds, next_total), np.log10((counts - DISCOUNT) / next_total[at])))))
+        shared = np.isin(context, common)
+        return {"shard": shard, "path": path,
+                "kinds": [{"word": w, "kinds": k} for w, k in zip(context[shared].tolist(), kinds[shared].tolist())]}
+
+    files = stored(_build(_count_triples(documents, words), shards, write_contexts,
+                          "shard long, path string, kinds array<struct<word:long,kinds:long>>"), "contexts")
+    kinds = dict(files.select(F.explode("kinds").alias("k")).groupBy("k.word").agg(F.sum("k.kinds")).collect())
+    back_off = _back_off(np.array([kinds[w] for w in common.tolist()], np.int64), words.counts(common))
+    return words, Contexts({f.shard: f.path for f in files.select("shard", "path").collect()}, back_off)
+
+
+def _find(sequence: EliasFano, targets: np.ndarray, start: np.ndarray | int = 0, stop: np.ndarray | None = None) -> np.ndarray:
+    """Index of each target within its own range of the sequence; -1 where it is missing."""
+    at = sequence.successor(targets, start, stop)
+    inside = np.flatnonzero(at < (len(sequence) if stop is None else stop))
+    out = np.full(len(targets), -1, np.int64)
+    hit = inside[sequence.select(at[inside]) == targets[inside].astype(np.uint64)]
+    out[hit] = at[hit]
     return out
 
 
-def score(documents: DataFrame, words: Vocabulary, pairs: dict[int, str]) -> DataFrame:
+def _powers(level: Level, first: int, places: np.ndarray) -> np.ndarray:
+    return 10 ** (level.values[first + places] / -STEPS)
+
+
+def probabilities(t: Tokens, words: Vocabulary, contexts: Contexts, number: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """P(token | the two before it) of all tokens.  ``number`` and ``alone``, P(word), go with the distinct words."""
+    v, kinds = words.size, len(t.hashes)
+    pair, pair_at = t.pairs()
+    # A text's first token has only the end mark before it; its triple is marked by a pair that does not exist.
+    context = np.where(t.before == 0, len(pair), np.concatenate(([0], pair_at[:-1]))[:len(pair_at)])
+    triple, triple_at = np.unique(context * kinds + t.codes, return_inverse=True)
+    first, second = np.divmod(pair, kinds)
+    shard = words.pair_shards(t.hashes, number, first, second)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(words.shards + 1))
+    context, word = np.divmod(triple, kinds)
+    triple_order = np.argsort(np.append(shard, words.shards)[context], kind="stable")
+    triple_cuts = np.searchsorted(np.append(shard, words.shards)[context[triple_order]], np.arange(words.shards + 1))
+    seen, left = np.zeros(len(pair)), np.ones(len(pair))  # the discounted share of a pair, and its first word's back-off
+    seen_next, left_next = np.zeros(len(triple)), np.ones(len(pair) + 1)
+    found = np.full(len(pair), -1, np.int64)
+    for s, path in contexts.paths.items():
+        at = order[cuts[s]:cuts[s + 1]]
+        at = at[number[first[at]] >= 0]
+        if not len(at):
+            continue
+        level = _level(path, 5)
+        known, pointers, pairs, next_pointers, triples = level.sequences
+        # Pairs are sorted by their first word, so each of these is looked up once.
+        heads, head_at = np.unique(number[first[at]], return_inverse=True)
+        place = _find(known, heads)[head_at]
+        at, place = at[place >= 0], place[place >= 0]
+        left[at] = _powers(level, 0, place)
+        at, place = at[number[second[at]] >= 0], place[number[second[at]] >= 0]
+        index = _find(pairs, place * v + number[second[at]], pointers.select(place).astype(np.int64),
+                      pointers.select(place + 1).astype(np.int64))
+        at, index = at[index >= 0], index[index >= 0]
+        found[at] = index
+        seen[at] = _powers(level, len(known), index)
+        left_next[at] = _powers(level, len(known) + len(pairs), index)
+        at = triple_order[triple_cuts[s]:triple_cuts[s + 1]]
+        at = at[(found[context[at]] >= 0) & (number[word[at]] >= 0)]
+        index = found[context[at]]
+        place = _find(triples, index * v + number[word[at]], next_pointers.select(index).astype(np.int64),
+                      next_pointers.select(index + 1).astype(np.int64))
+        seen_next[at[place >= 0]] = _powers(level, len(known) + 2 * len(pairs), place[place >= 0])
+    shared = np.flatnonzero(np.isin(number, words.common)[first])
+    left[shared] = 10 ** contexts.common_back_off[np.searchsorted(words.common, number[first[shared]])]
+    by_pair = seen + left * alone[second]
+    return seen_next[triple_at] + left_next[context][triple_at] * by_pair[pair_at]
+
+
+def score(documents: DataFrame, words: Vocabulary, contexts: Contexts) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score (words alone) and score (words in context), in log10.
 
     A null text is empty: its only token is the end mark.
@@ -253,15 +403,9 @@ def score(documents: DataFrame, words: Vocabulary, pairs: dict[int, str]) -> Dat
                 counts = np.empty(len(number), np.int64)
                 counts[order] = words.counts(number[order])
                 alone = words.log_probability(counts)
-                size = len(number)
-                # Word numbers grow with the codes of known words, so sorting by number sorts the contexts.
-                place = np.empty(size, np.int64)
-                place[order] = np.arange(size)
-                pair, at = np.unique(place[t.before] * size + place[t.codes], return_inverse=True)
-                context, word = order[pair // size], order[pair % size]
-                value = pair_logarithms(words, pairs, number[context], number[word], alone[word])
+                value = np.log10(probabilities(t, words, contexts, number, 10 ** alone))
                 columns = [np.bincount(t.doc, minlength=n), np.bincount(t.doc, counts[t.codes] > 0, n).astype(np.int64),
-                           np.full(n, words.tokens), np.bincount(t.doc, alone[t.codes], n), np.bincount(t.doc, value[at], n)]
+                           np.full(n, words.tokens), np.bincount(t.doc, alone[t.codes], n), np.bincount(t.doc, value, n)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], *map(pa.array, columns)],
                                                  ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

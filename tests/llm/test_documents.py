@@ -114,7 +114,10 @@ def test_classifier_needs_only_positive_labels_and_a_prior(spark, documents):
     assert unlabelled_learning.classify(documents.limit(0), labels).count() == 0
 
 
-def test_language_model_matches_counts(spark, documents, tmp_dir):
+@pytest.mark.parametrize("common", [1, 1000])
+def test_language_model_matches_counts(spark, documents, tmp_dir, monkeypatch, common):
+    # No word makes up all tokens, and every word of these short texts makes up a thousandth.
+    monkeypatch.setattr(ngram_trie, "COMMON", common)
     texts = {0: "a b a b c", 1: "A b", 2: "c  c", 3: "new words a b", 4: None}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     model = ngram_trie.train(docs.where("doc_id < 3"), tmp_dir)
@@ -123,15 +126,23 @@ def test_language_model_matches_counts(spark, documents, tmp_dir):
     pairs = Counter(p for k in range(3) for p in zip(["", *tokens[k]], tokens[k]))
     n, v = sum(words.values()), len(words)
 
+    triples = Counter(p for k in range(3) for p in zip(["", *tokens[k]], tokens[k], tokens[k][1:]))
+
     def p(h, w):
         alone, kinds = (words[w] + 1) / (n + v + 1), sum(a == h for a, _ in pairs)
         return max(pairs[h, w] - 0.75, 0) / words[h] + 0.75 * kinds / words[h] * alone if words[h] else alone
 
+    def p2(g, h, w):
+        after = {c: k for (a, b, c), k in triples.items() if (a, b) == (g, h)}
+        total = sum(after.values())
+        return max(after.get(w, 0) - 0.75, 0) / total + 0.75 * len(after) / total * p(h, w) if total else p(h, w)
+
     for r in ngram_trie.score(docs, *model).collect():
         t = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in words for w in t), n)
         assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (n + v + 1)) for w in t))
-        assert r.score == pytest.approx(sum(math.log10(p(h, w)) for h, w in zip(["", *t], t)), abs=1e-3 * len(t))
+        want = [p("", t[0]), *(p2(*three) for three in zip(["", *t], t, t[1:]))]
+        assert r.score == pytest.approx(sum(map(math.log10, want)), abs=1e-3 * len(t))
     assert ngram_trie.score(documents, *ngram_trie.train(documents.limit(0), f"{tmp_dir}/none")).count() == documents.count()
 
 
