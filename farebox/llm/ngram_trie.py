@@ -86,9 +86,10 @@ def _count_words(documents: DataFrame, shards: int) -> DataFrame:
         for batch in batches:
             for a, b in slices(batch["text"], _SLICE):
                 t = tokens_of(batch["text"][a:b])
-                keys.append(t.hashes)
-                counts.append(np.bincount(t.codes, minlength=len(t.hashes)))
-                held += len(t.hashes)
+                count = np.bincount(t.codes, minlength=len(t.hashes))
+                keys.append(t.hashes[count > 0])  # the dictionary may hold an empty word that no token has
+                counts.append(count[count > 0])
+                held += len(keys[-1])
                 if held > _HELD:
                     yield from packed()
                     keys, counts, held = [], [], 0
@@ -282,18 +283,18 @@ def train(documents: DataFrame, folder: str) -> tuple[Vocabulary, Contexts]:
         path = Level.write(folder, f"words-{shard}", [hashes, np.concatenate(([0], np.cumsum(counts)))], np.empty(0, "<u2"))
         often = np.flatnonzero(counts * COMMON > counts.sum())
         return {"shard": shard, "path": path, "words": len(hashes), "tokens": int(counts.sum()),
-                "often": [{"place": p, "count": c} for p, c in zip(often.tolist(), counts[often].tolist())]}
+                "places": often.tolist(), "counts": counts[often].tolist()}
 
     files = stored(_build(_count_words(documents, shards), shards, write_words, "shard long, path string, words long, "
-                          "tokens long, often array<struct<place:long,count:long>>"), "words")
-    listed = files.drop("often").collect()
+                          "tokens long, places array<long>, counts array<long>"), "words")
+    listed = files.drop("places", "counts").collect()
     sizes, tokens = np.zeros(shards, np.int64), sum(f.tokens for f in listed)
     sizes[[f.shard for f in listed]] = [f.words for f in listed]
     first = np.concatenate(([0], np.cumsum(sizes)))
     if first[-1] >= 1 << 32:
         raise ValueError(f"{first[-1]} distinct words are too many to number their pairs in 64 bits")
-    often = files.select("shard", F.explode("often").alias("word")).where(F.col("word.count") * COMMON > tokens)
-    common = np.array(sorted(int(first[r.shard]) + r.place for r in often.select("shard", "word.place").collect()), np.int64)
+    often = files.select("shard", F.explode(F.arrays_zip("places", "counts")).alias("word")).where(F.col("word.counts") * COMMON > tokens)
+    common = np.array(sorted(int(first[r.shard]) + r.places for r in often.select("shard", "word.places").collect()), np.int64)
     words = Vocabulary(shards, {f.shard: f.path for f in listed}, first, tokens, common)
     v = words.size
 
@@ -317,12 +318,12 @@ def train(documents: DataFrame, folder: str) -> tuple[Vocabulary, Contexts]:
             _back_off(kinds, total), np.log10((pair_count - DISCOUNT) / total[word_at]),
             _back_off(next_kinds, next_total), np.log10((counts - DISCOUNT) / next_total[at])))))
         shared = np.isin(context, common)
-        return {"shard": shard, "path": path,
-                "kinds": [{"word": w, "kinds": k} for w, k in zip(context[shared].tolist(), kinds[shared].tolist())]}
+        return {"shard": shard, "path": path, "words": context[shared].tolist(), "kinds": kinds[shared].tolist()}
 
     files = stored(_build(_count_triples(documents, words), shards, write_contexts,
-                          "shard long, path string, kinds array<struct<word:long,kinds:long>>"), "contexts")
-    kinds = dict(files.select(F.explode("kinds").alias("k")).groupBy("k.word").agg(F.sum("k.kinds")).collect())
+                          "shard long, path string, words array<long>, kinds array<long>"), "contexts")
+    found = files.select(F.explode(F.arrays_zip("words", "kinds")).alias("word"))
+    kinds = dict(found.groupBy("word.words").agg(F.sum("word.kinds")).collect())
     back_off = _back_off(np.array([kinds[w] for w in common.tolist()], np.int64), words.counts(common))
     return words, Contexts({f.shard: f.path for f in files.select("shard", "path").collect()}, back_off)
 
