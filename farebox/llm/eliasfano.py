@@ -7,15 +7,21 @@ import numpy as np
 _HEADER = 5  # count, low bits, length of each array
 
 
+_EACH_BYTE = np.uint64(0x0101010101010101)
+_TOP_BITS = _EACH_BYTE << np.uint64(7)
+# Positions of the set bits of every byte, lowest first, then those of the clear ones.
+_SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8).ravel()
+
+
 def _select_in_word(words: np.ndarray, k: np.ndarray) -> np.ndarray:
     """Position of the k-th set bit (from 0) of each 64-bit word."""
-    at, k = np.zeros(len(words), np.uint64), k.astype(np.int64)
-    for step in (32, 16, 8, 4, 2, 1):
-        ones = np.bitwise_count((words >> at) & np.uint64((1 << step) - 1)).astype(np.int64)
-        beyond = k >= ones
-        k -= ones * beyond
-        at += np.uint64(step) * beyond.astype(np.uint64)
-    return at.astype(np.int64)
+    k = k.astype(np.uint64)
+    # Byte i of ``upto`` is the number of set bits in bytes 0 to i.
+    upto = np.bitwise_count(words.view(np.uint8)).view(np.uint64) * _EACH_BYTE
+    beyond = ((upto | _TOP_BITS) - (k + np.uint64(1)) * _EACH_BYTE) & _TOP_BITS
+    shift = (np.uint8(8) - np.bitwise_count(beyond)).astype(np.uint64) << np.uint64(3)
+    k -= (upto << np.uint64(8)) >> shift & np.uint64(255)
+    return shift.astype(np.int64) + _SET_BITS[(words >> shift & np.uint64(255)) << np.uint64(3) | k]
 
 
 class EliasFano:
@@ -75,11 +81,15 @@ class EliasFano:
         b = np.where(bucket + 1 >= len(self.hints), self.n if stop is None else stop, b)
         a = np.minimum(a, self.n if stop is None else stop)
         b = np.maximum(a, b)
-        while (open_ := np.flatnonzero(a < b)).size:
-            middle = (a[open_] + b[open_]) >> 1
-            less = self.select(middle) < targets[open_]
-            a[open_[less]] = middle[less] + 1
-            b[open_[~less]] = middle[~less]
+        open_ = np.flatnonzero(a < b)
+        low, high, wanted = a[open_], b[open_], targets[open_]
+        while open_.size:
+            middle = (low + high) >> 1
+            less = self.select(middle) < wanted
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+            a[open_] = low
+            more = low < high
+            open_, low, high, wanted = open_[more], low[more], high[more], wanted[more]
         return a
 
     def to_bytes(self) -> bytes:
