@@ -8,19 +8,59 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.dedupe import dedupe_first
-from farebox.operators.quality import assert_contract
+from farebox.operators.lookups import bounded_broadcast
 from farebox.operators.staging import stage_green, stage_yellow, union_services
-from farebox.plans.warehouse import FACT_PARTITION, conformed_trips, fact_trips, monthly_zone_revenue, with_partition
-from farebox.schemas import FACT_TRIPS, STAGED_GREEN_COLUMNS, TRIP_KEY
-from farebox.sinks.versions import commit, read_version, version, versions
+from farebox.plans.warehouse import FACT_PARTITION, conformed_trips, fact_by_month, monthly_zone_revenue, with_partition
+from farebox.schemas import STAGED_GREEN_COLUMNS, TRIP_KEY
+from farebox.sinks.versions import Version, commit, read_version, version, versions
 
 MART_KEY = ["pickup_zone", "revenue_month", "service_type"]
 MEANS = ["avg_monthly_passenger_count", "avg_monthly_trip_distance"]
+TIES = [c for c in STAGED_GREEN_COLUMNS if c not in TRIP_KEY and c != "dropoff_datetime"] + ["payment_type_description"]
+
+
+def _among(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """Trip keys to join with, and the condition that a trip has one of them."""
+    return (keys.select(*[F.col(k).alias(f"_{k}") for k in TRIP_KEY]),
+            reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in TRIP_KEY]))
+
+
+def _met_again(stored: DataFrame, trips: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Keys of the stored trips that come again; ``is_new`` tells whether the row that came now takes their place."""
+    # Few trips come again, so their keys are found first and only their rows are compared.
+    again = stored.select(*TRIP_KEY).join(*_among(trips), "left_semi").checkpoint(eager=True)
+    keys, same = _among(again)
+    keys = bounded_broadcast(keys)
+    old = stored.join(keys, same, "left_semi").select(*TRIP_KEY, "dropoff_datetime", *TIES, F.lit(False).alias("is_new"))
+    new = conformed_trips(trips.join(keys, same, "left_semi"), payment_types).select(
+        *TRIP_KEY, "dropoff_datetime", *TIES, F.lit(True).alias("is_new"))
+    # Of two equal rows the stored one stays.
+    first = dedupe_first(old.unionByName(new), TRIP_KEY, ["dropoff_datetime"], [*TIES, "is_new"])
+    return with_partition(first).select(*TRIP_KEY, FACT_PARTITION, "is_new").checkpoint(eager=True)
+
+
+def _without_stored(spark: SparkSession, path: str, before: Version, known: set[str | None], trips: DataFrame,
+                    payment_types: DataFrame) -> tuple[DataFrame, DataFrame | None, set[str | None]]:
+    """The trips that the fact lacks or that replace a stored one, what stays of the months with replaced trips, and these months."""
+    month = F.trunc(F.col("pickup_datetime").cast("date"), "month").cast("string")
+    met = _met_again(read_version(spark, path, before, known), trips.where(reduce(or_, map(month.eqNullSafe, known))), payment_types)
+    renewed = {r[0] for r in met.where("is_new").select(F.col(FACT_PARTITION).cast("string")).distinct().collect()}
+    keys, same = _among(met.where("NOT is_new"))
+    new = trips.join(bounded_broadcast(keys), same, "left_anti")
+    if not renewed:
+        return new, None, renewed
+    keys, same = _among(met.where("is_new"))
+    few = bounded_broadcast(keys)
+    kept = read_version(spark, path, before, renewed).join(few, same, "left_anti")
+    # Rows that a join with many keys has mixed are dealt out by month again.
+    return new, kept if few is not keys else kept.hint("rebalance", FACT_PARTITION), renewed
 
 
 def load_fact_files(spark: SparkSession, path: str, green: DataFrame, yellow: DataFrame, zones: DataFrame,
@@ -28,18 +68,21 @@ def load_fact_files(spark: SparkSession, path: str, green: DataFrame, yellow: Da
     """Add the trips of a month's files to the fact at ``path``; returns the pickup months that they touch.
 
     Afterwards the fact equals ``fact_trips`` over all files loaded so far: of a trip that came before, the row with the
-    earliest drop-off is kept.  Loading files again changes no trip.  The version notes the files' month.
+    earliest drop-off is kept.  Loading files again changes no trip.  The version notes the files' month.  Stored months
+    gain their late trips as further files; one is written anew only if a stored trip of it is replaced.
     """
-    trips = union_services(stage_green(green), stage_yellow(yellow))
-    months = trips.select(F.trunc(F.col("pickup_datetime").cast("date"), "month").cast("string")).distinct()
-    touched = {r[0] for r in months.collect()}
-    new = fact_trips(conformed_trips(trips, payment_types), zones)
-    assert_contract(new, FACT_TRIPS, "fact_trips")
-    new, before = with_partition(new), version(spark, path)
-    if before:
-        ties = [c for c in STAGED_GREEN_COLUMNS if c not in TRIP_KEY and c != "dropoff_datetime"] + ["payment_type_description"]
-        new = dedupe_first(read_version(spark, path, before, touched).unionByName(new), TRIP_KEY, ["dropoff_datetime"], ties)
-    commit(path, new, [FACT_PARTITION], before, touched, {"month": month.isoformat()})
+    trips = union_services(stage_green(green), stage_yellow(yellow)).persist()  # used several times below
+    try:
+        months = trips.select(F.trunc(F.col("pickup_datetime").cast("date"), "month").cast("string")).distinct()
+        touched = {r[0] for r in months.collect()}
+        before = version(spark, path)
+        known = touched & before.values() if before else set()
+        new, kept, renewed = _without_stored(spark, path, before, known, trips, payment_types) if known else (trips, None, set())
+        rows = fact_by_month(conformed_trips(new, payment_types), zones)
+        commit(path, rows if kept is None else kept.unionByName(rows), [FACT_PARTITION], before, renewed, {"month": month.isoformat()},
+               dealt=True)
+    finally:
+        trips.unpersist()
     return touched
 
 

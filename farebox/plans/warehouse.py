@@ -227,7 +227,7 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
 
     def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         path = f"{out_dir}/{name}"
-        replace_table(df, path, partition_by)
+        replace_table(df, path, partition_by, dealt=True)
         stored = read_parquet_table(spark, path)
         result.models.append((name, "success", stored.count()))
         return stored
@@ -240,10 +240,8 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
     unioned = union_services(stage_green(spark.read.parquet(raw["green"])),
                              stage_yellow(spark.read.parquet(raw["yellow"])))
     conformed = write("conformed_trips", conformed_trips(unioned, payment_types))
-    fact_frame = fact_trips(conformed, zones)
-    assert_contract(fact_frame, FACT_TRIPS, "fact_trips")
     # Stored as refresh_fact_trips keeps it, so that later runs can merge into it.
-    fact = write("fact_trips", with_partition(fact_frame), (FACT_PARTITION,)).drop(FACT_PARTITION)
+    fact = write("fact_trips", fact_by_month(conformed, zones), (FACT_PARTITION,)).drop(FACT_PARTITION)
     tests = fact_tests(fact, zones_t).cache()
     result.tests.append(tests)
     fact_ok = tests.where(F.col("status") != "pass").limit(1).count() == 0
@@ -268,6 +266,17 @@ def with_partition(fact: DataFrame) -> DataFrame:
     return fact.withColumn(FACT_PARTITION, F.trunc(F.col("pickup_datetime").cast("date"), "month"))
 
 
+def fact_by_month(conformed: DataFrame, zones: DataFrame) -> DataFrame:
+    """The fact with its partition column, checked against its contract and dealt out by pickup month, ready to be stored.
+
+    Trips move before they get their id, zones and boroughs, which would be more than half of what is shuffled.
+    """
+    dealt = with_partition(conformed.drop("trip_id")).hint("rebalance", FACT_PARTITION)
+    fact = fact_trips(dealt.withColumn("trip_id", surrogate_key(*TRIP_KEY)), zones)
+    assert_contract(fact, FACT_TRIPS, "fact_trips")
+    return with_partition(fact)
+
+
 def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zones: DataFrame,
                        look_back: str | None = None) -> None:
     """Keep the fact table at ``path`` current.
@@ -284,9 +293,7 @@ def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zon
     if existing is not None and existing.limit(1).count() == 0:
         existing = None
     if existing is None:
-        fact = fact_trips(conformed, zones)
-        assert_contract(fact, FACT_TRIPS, "fact_trips")
-        replace_table(with_partition(fact), path, [FACT_PARTITION])
+        replace_table(fact_by_month(conformed, zones), path, [FACT_PARTITION], dealt=True)
         return
     mark = high_water_mark(spark, path, "pickup_datetime", FACT_PARTITION)
     source = conformed
@@ -295,10 +302,8 @@ def refresh_fact_trips(spark: SparkSession, path: str, conformed: DataFrame, zon
         if look_back:
             bound = bound - F.expr(f"INTERVAL {look_back}")
         source = conformed.where(F.col("pickup_datetime") > bound)
-    fact = fact_trips(source, zones)
-    assert_contract(fact, FACT_TRIPS, "fact_trips")
     # trip_id is a key of (vendor, pickup, location, service), so a trip never changes month.
-    merge_upsert(spark, path, with_partition(fact), ["trip_id"], FACT_PARTITION, partition_follows_key=True)
+    merge_upsert(spark, path, fact_by_month(source, zones), ["trip_id"], FACT_PARTITION, partition_follows_key=True, dealt=True)
 
 
 def backfill_late_trips(spark: SparkSession, path: str, conformed: DataFrame, zones: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from farebox.plans import warehouse as wh
 from farebox.plans.month_files import column_history, load_month_files
 from farebox.schemas import CLEANSED_AMOUNTS, NORMALIZED_TRIPS
 from farebox.sinks.tables import read_parquet_table
+from farebox.sinks.versions import version
 from farebox.operators.staging import stage_green, stage_yellow, union_services
 from tests.test_warehouse_build import tables
 
@@ -137,3 +138,13 @@ def test_column_history_of_month_files(spark, tmp_dir):
     assert got == [("fhv", "A", 1, 0, "2020-02-01", "2020-02-01", 1), ("fhv", "a", 1, 0, "2020-02-01", "2020-02-01", 0),
                    ("green", "a", 2, 0, "2020-01-01", "2020-03-01", 3), ("green", "b", 2, 0, "2020-01-01", "2020-03-01", 2),
                    ("green", "c", 1, 1, "2020-03-01", "2020-03-01", 1)]
+
+
+def test_monthly_load_adds_late_trips_without_writing_their_month_anew(spark, tmp_dir):
+    green, yellow, _, zones, payments = tables(spark, pickup_zone=2)
+    fact = f"{tmp_dir}/fact"
+    mf.load_fact_files(spark, fact, green, yellow.limit(0), zones, payments, dt.date(2021, 1, 1))
+    mf.load_fact_files(spark, fact, green, yellow, zones, payments, dt.date(2021, 2, 1))
+    first, second = version(spark, fact, 1), version(spark, fact, 2)
+    assert first.values() == second.values() and first.folders.items() < second.folders.items()
+    assert sorted(r.service_type for r in wh.read_fact(spark, fact).collect()) == ["Green", "Yellow"]

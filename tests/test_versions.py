@@ -104,3 +104,12 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_partition(spark, tmp_dir)
     assert set(versions.version(spark, path).folders.values()) == {1} and len(versions.version(spark, path).folders) == 2
     versions.compact(spark, path)
     assert list(versions.versions(spark, path)) == [1, 2, 3, 4, 5]
+
+
+def test_rows_that_lie_by_partition_are_written_where_they_are(spark, tmp_dir):
+    path = f"{tmp_dir}/t"
+    two = spark.range(0, 4, 1, 2).select(F.col("id").cast("string").alias("key"), F.lit(DAYS[0]).alias("day"), F.lit(1).alias("n"))
+    tables.replace_table(two, path, ["day"], dealt=True)
+    tables.merge_upsert(spark, path, two.where("key <> '0'").withColumn("n", F.lit(2)), ["key"], "day", partition_follows_key=True, dealt=True)
+    assert list(versions.version(spark, path, 1).folders.values()) == [2]
+    assert read(spark, path) == [("0", 0, 1), ("1", 0, 2), ("2", 0, 2), ("3", 0, 2)]
