@@ -38,6 +38,7 @@ from farebox.sinks.tables import (
     replace_table,
     table_exists,
 )
+from farebox.sinks.versions import read_last_load, version
 
 CONFORMED_COLUMNS = ["trip_id", "vendor_id", "service_type", *[c for c in STAGED_GREEN_COLUMNS if c != "vendor_id"],
                      "payment_type_description"]
@@ -314,11 +315,9 @@ def backfill_late_trips(spark: SparkSession, path: str, conformed: DataFrame, zo
     """
     known = read_parquet_table(spark, path, merge_schema=False).select(*[F.col(k).alias(f"_{k}") for k in TRIP_KEY])
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in TRIP_KEY])
-    fact = fact_trips(conformed.join(known, same, "left_anti"), zones)
-    assert_contract(fact, FACT_TRIPS, "fact_trips")
-    added = with_partition(fact).checkpoint(eager=True)  # fixed before the table that it depends on changes
-    append_table(added, path, [FACT_PARTITION])
-    return added.drop(FACT_PARTITION)
+    late = conformed.drop("trip_id").join(known, same, "left_anti")
+    append_table(fact_by_month(late, zones), path, [FACT_PARTITION], dealt=True)
+    return read_last_load(spark, path, version(spark, path)).drop(FACT_PARTITION)
 
 
 def refresh_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataFrame, zones: DataFrame,
